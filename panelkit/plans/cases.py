@@ -24,6 +24,7 @@ from panelkit.functions.text import decode_measure_sql
 from panelkit.operators.enrich import join_top_groups
 from panelkit.operators.ordering import with_position
 from panelkit.operators.reshape import melt_decoded
+from panelkit.operators.sketches import heavy_hitters
 from panelkit.operators.summarize import stacked_bands, top_k, top_k_per_group
 from panelkit.sources.tables import read_table
 
@@ -337,3 +338,33 @@ FROM ({_COUNTRY_YEAR_SQL}) a JOIN ({_COUNTRY_YEAR_SQL}) b
   ON a.country = b.country AND b.year BETWEEN a.year - 2 AND a.year
 GROUP BY 1, 2, 3
 """
+
+
+def approx_top_case_countries(
+    spark: SparkSession, folder: str, share: float = 0.05, error: float = 0.01
+) -> DataFrame:
+    """Countries carrying at least ``share`` of all cases, found with bounded memory.
+
+    Each wide row is reduced to its case total (tidy rules: country and
+    year present, at least one count), then weighted Misra-Gries summaries
+    are built per task and merged.  No country with less than
+    ``share - error`` of all cases is returned.
+    """
+    wide = load_cases(spark, folder)
+    _, _, measures = _positions(wide)
+    total = " + ".join(f"coalesce({quote(m)}, 0)" for m in measures)
+    cells = " + ".join(f"CASE WHEN {quote(m)} IS NULL THEN 0 ELSE 1 END" for m in measures)
+    rows = wide.where("country IS NOT NULL AND year IS NOT NULL").selectExpr(
+        "country", f"CAST({total} AS BIGINT) AS cases", f"{cells} AS n_cells"
+    ).where("n_cells > 0")
+    found = heavy_hitters(rows, "country", "cases", share, error)
+    return found.select(
+        "country",
+        F.col("estimate").cast("long").alias("approx_cases"),
+        (F.col("estimate") / F.col("total")).alias("share"),
+    )
+
+# Country totals only, as kept by the streaming job.
+COUNTRY_CASE_TOTALS_CASES_SQL = f"""
+SELECT country, cases FROM ({COUNTRY_CASE_TOTALS_SQL})
+"""

@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.functions.names import quote
 from panelkit.plans.cases import load_cases
@@ -56,7 +57,7 @@ def case_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalised_name(names: pd.Series) -> pd.Series:
     # NFC, then white space stripped at both ends (case kept)
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip())

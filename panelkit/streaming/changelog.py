@@ -1,0 +1,79 @@
+"""Keyed result tables maintained by streaming queries.
+
+A streaming aggregation in update mode emits, in each micro-batch, the
+current value of every key that changed.  The sink writes that batch as its
+own folder ``batch=<id>`` of a change-log table, overwriting the folder if
+the batch is replayed after a failure, so a batch lands exactly once.  The
+current table is the row of the latest batch per key.  Progress (offsets
+and aggregation state) lives in the query's checkpoint folder, so a stopped
+query resumes where it left off without losing or recounting records.
+
+This needs nothing beyond Spark and Parquet.  With a table format that
+supports ``MERGE`` the same batches can be merged in place instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH = "batch"
+
+
+def changelog_writer(table: str):
+    """``foreachBatch`` function appending each micro-batch to a change log.
+
+    Replaying a batch id overwrites that batch's folder only.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
+
+    return write
+
+
+def current_rows(spark: SparkSession, table: str, keys: Sequence[str], schema) -> DataFrame:
+    """The latest row per key across all batches of a change log.
+
+    Reads only the change log (one shuffle on the keys); an empty or absent
+    log gives an empty table of ``schema``.
+    """
+    try:
+        log = spark.read.schema(_with_batch(schema)).parquet(table)
+        log.schema
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_row")
+    )
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def run_available(
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    output_mode: str = "update",
+    name: str | None = None,
+) -> None:
+    """Process everything available now into the change log, then stop.
+
+    Uses ``trigger(availableNow=True)``: all pending input is processed in
+    one or more micro-batches (``maxFilesPerTrigger`` still applies) and the
+    query ends.  Run it again later, or on a schedule, to pick up new files.
+    """
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    query = writer.foreachBatch(changelog_writer(table)).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def _with_batch(schema):
+    from pyspark.sql import types as T
+
+    return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])

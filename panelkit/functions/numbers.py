@@ -57,4 +57,4 @@ def format_metric(value: Column, decimals: int, thousands: bool) -> Column:
     if thousands:
         return F.format_number(value, decimals)
     pattern = "0." + "0" * decimals if decimals > 0 else "0"
-    return F.format_number(value, pattern)
+    return F.call_function("format_number", value, F.lit(pattern))

@@ -38,7 +38,13 @@ def heavy_hitter_summaries(df: DataFrame, key: str, weight: str, k: int) -> Data
                 # keep at most k counters: subtract the (k+1)-th largest, drop the rest
                 cut = sorted(counters.values(), reverse=True)[k]
                 counters = {name: c - cut for name, c in counters.items() if c > cut}
-        yield pd.DataFrame({key: list(counters.keys()), "estimate": list(counters.values())})
+        if counters:
+            yield pd.DataFrame(
+                {
+                    key: pd.Series(list(counters.keys()), dtype=object),
+                    "estimate": pd.Series(list(counters.values()), dtype="int64"),
+                }
+            )
 
     return df.select(key, weight).mapInPandas(summarize, out_schema)
 

@@ -76,7 +76,7 @@ def test_matches_reference_sql(spark, folder, con, name, job, sql):
 
 
 def test_load_economy_dim_checks_its_key(spark, folder, con):
-    repeated = con.execute("SELECT COUNT(*) - COUNT(DISTINCT id) + COUNT(*) - COUNT(id) FROM economy_meta").fetchone()[0]
+    repeated = con.execute("SELECT COUNT(*) - COUNT(DISTINCT id) + COUNT(*) - COUNT(id) FROM economy_meta").fetchall()[0][0]
     df = loading.load_economy_dim(spark, folder)
     if repeated:
         with pytest.raises(Exception):

@@ -340,6 +340,20 @@ GROUP BY 1, 2, 3
 """
 
 
+def case_age_pyramid(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases per country, year, sex and age band with the band's share of the country-year.
+
+    The data behind a population pyramid; types are summed.  The share
+    window covers one country and year, at most one row per sex and band.
+    """
+    cells = cell_totals(load_cases(spark, folder))
+    bands = cells.groupBy("country", "year", "sex", "age").agg(F.sum("cases").alias("cases"))
+    total = F.sum("cases").over(Window.partitionBy("country", "year"))
+    return bands.select(
+        "country", "year", "sex", "age", "cases", F.when(total != 0, F.col("cases") / total).alias("share")
+    )
+
+
 def approx_top_case_countries(
     spark: SparkSession, folder: str, share: float = 0.05, error: float = 0.01
 ) -> DataFrame:
@@ -368,3 +382,10 @@ def approx_top_case_countries(
 COUNTRY_CASE_TOTALS_CASES_SQL = f"""
 SELECT country, cases FROM ({COUNTRY_CASE_TOTALS_SQL})
 """
+
+CASE_AGE_PYRAMID_SQL = f"""
+SELECT country, year, sex, age, CAST(SUM(cases) AS BIGINT) AS cases,
+       CASE WHEN SUM(SUM(cases)) OVER (PARTITION BY country, year) = 0 THEN NULL
+            ELSE SUM(cases) / SUM(SUM(cases)) OVER (PARTITION BY country, year) END AS share
+FROM ({TIDY_CASES_SQL}) GROUP BY 1, 2, 3, 4
+"""

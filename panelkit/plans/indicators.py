@@ -22,9 +22,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.functions.names import quote
 from panelkit.functions.text import sql_literal
+from panelkit.operators.columns import conform_schema, rename_columns
 from panelkit.operators.enrich import decode_dimension
 from panelkit.operators.reshape import pivot_mean
 from panelkit.sources import schemas
@@ -112,18 +114,11 @@ def assemble_panel(values: DataFrame, dimension: DataFrame, metrics: Sequence[st
     joined = values.join(dimension, values["economy"] == dimension["id"], "left").where(
         ~F.coalesce(dimension["aggregate"], F.lit(False))
     )
-    metric_cols = [
-        (F.col(quote(m)) if m in values.columns else F.lit(None)).cast("double").alias(m)
-        for m in metrics
-    ]
-    return joined.select(
-        F.col("economy").alias("ISO3"),
-        F.col("name").alias("Country"),
-        "Region",
-        "IncomeGroup",
-        F.col("Year").cast("int").alias("Year"),
-        *metric_cols,
+    named = rename_columns(joined, {"economy": "ISO3", "name": "Country"})
+    schema = T.StructType(
+        schemas.PANEL.fields[:5] + [T.StructField(m, T.DoubleType()) for m in metrics]
     )
+    return conform_schema(named, schema)
 
 
 def build_panel(

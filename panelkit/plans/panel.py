@@ -32,6 +32,17 @@ from panelkit.plans.indicators import INDICATOR_PANEL_SQL, build_panel
 
 METRICS = ("CO2_Total", "CO2_PerCapita")
 
+# Dashboard labels of the two metrics and the panel column each one selects.
+METRIC_OPTIONS = {
+    "Total Emissions (Mt)": "CO2_Total",
+    "Emissions Per Capita (metric tons)": "CO2_PerCapita",
+}
+
+
+def select_metric(choice: str) -> str:
+    """Panel column for a metric given by its dashboard label or column name."""
+    return _metric(METRIC_OPTIONS.get(choice, choice))
+
 
 def _metric(metric: str) -> str:
     if metric not in METRICS:
@@ -422,6 +433,33 @@ def approx_metric_quantiles(
     )
 
 
+ROLLUP_LEVELS = {0: "region_income", 1: "region", 2: "income", 3: "all"}
+
+
+def region_income_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: totals by region and income group, by region, by income group and overall.
+
+    One grouping-sets aggregate (each row is expanded once per level before
+    the partial aggregation).  ``level`` tells the levels apart, so a null
+    Region of unknown economies is not confused with the all-regions total.
+    """
+    rows = build_panel(spark, folder)
+    sets = [["Year", "Region", "IncomeGroup"], ["Year", "Region"], ["Year", "IncomeGroup"], ["Year"]]
+    level = F.grouping_id("Year", "Region", "IncomeGroup")
+    names = F.create_map(*[x for k, v in ROLLUP_LEVELS.items() for x in (F.lit(k), F.lit(v))])
+    agg = rows.groupingSets(sets, "Year", "Region", "IncomeGroup").agg(
+        level.alias("_level"),
+        F.sum("CO2_Total").alias("total"),
+        F.avg("CO2_PerCapita").alias("mean_per_capita"),
+        F.count("CO2_Total").alias("n_total"),
+        F.count("CO2_PerCapita").alias("n_per_capita"),
+    )
+    return agg.select(
+        "Year", names[F.col("_level")].alias("level"), "Region", "IncomeGroup",
+        "total", "mean_per_capita", "n_total", "n_per_capita",
+    )
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _PANEL = f"({INDICATOR_PANEL_SQL})"
@@ -561,3 +599,13 @@ SELECT ISO3, COUNT(*) AS n, MIN(Year) AS first_year, MAX(Year) AS last_year,
        regr_slope(CO2_Total, Year) AS slope, regr_intercept(CO2_Total, Year) AS intercept
 FROM {_PANEL} WHERE CO2_Total IS NOT NULL GROUP BY ISO3 HAVING MIN(Year) < MAX(Year)
 """
+
+REGION_INCOME_ROLLUP_SQL = f"""
+SELECT Year,
+       CASE GROUPING(Region, IncomeGroup) WHEN 0 THEN 'region_income' WHEN 1 THEN 'region'
+            WHEN 2 THEN 'income' ELSE 'all' END AS level,
+       Region, IncomeGroup, SUM(CO2_Total) AS total, AVG(CO2_PerCapita) AS mean_per_capita,
+       COUNT(CO2_Total) AS n_total, COUNT(CO2_PerCapita) AS n_per_capita
+FROM {_PANEL}
+GROUP BY GROUPING SETS ((Year, Region, IncomeGroup), (Year, Region), (Year, IncomeGroup), (Year))
+"""

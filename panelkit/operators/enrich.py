@@ -1,10 +1,11 @@
 """Lookups against dimension tables.
 
-Joins to growing dimensions carry no broadcast hint: Spark broadcasts a side
-only when its estimated (or, with adaptive execution, measured) size is
-under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise falls back to a
-sort-merge join.  Explicit ``broadcast`` is used only for sides whose size is
-bounded by construction, such as a top-k result or a fixed label table.
+Joins to dimension and label tables carry no broadcast hint: Spark
+broadcasts a side only when its estimated (or, with adaptive execution,
+measured) size is under ``spark.sql.autoBroadcastJoinThreshold`` and
+otherwise falls back to a sort-merge join.  Explicit ``broadcast`` is used
+only for sides whose size is bounded by construction, such as a top-k
+result.
 """
 
 from __future__ import annotations
@@ -53,9 +54,10 @@ def decode_with_fallback(
     """Code to label via a ``(code, label)`` table.
 
     An unknown code stays as the code, a blank code stays blank and a null
-    code stays null.  Label tables are small and fixed, so they are broadcast.
+    code stays null.  No broadcast hint: label tables are tiny, so Spark's
+    size check broadcasts them, and a large one would still join correctly.
     """
-    side = F.broadcast(labels.select(F.col("code").alias("_code"), F.col("label").alias("_label")))
+    side = labels.select(F.col("code").alias("_code"), F.col("label").alias("_label"))
     joined = df.join(side, col(code) == F.col("_code"), "left")
     decoded = (
         F.when(col(code) == F.lit(blank), F.lit(blank))

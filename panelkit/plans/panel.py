@@ -113,8 +113,9 @@ def top_in_year(
 def trends(panel: DataFrame, metric: str, names: DataFrame | Sequence[str] | None) -> DataFrame:
     """Every year of ``metric`` for economies whose Country is among ``names``.
 
-    ``names`` is a list, a one-column DataFrame of names (kept distributed)
-    or None for every named economy.  Null metric values stay.
+    ``names`` is a list, a one-column DataFrame of names (kept distributed,
+    joined as a semi join that Spark broadcasts when it is small) or None for
+    every named economy.  Null metric values stay.
     """
     m = _metric(metric)
     rows = panel.select("Country", "ISO3", "Year", F.col(m).alias("value"))
@@ -122,7 +123,7 @@ def trends(panel: DataFrame, metric: str, names: DataFrame | Sequence[str] | Non
         return rows.where(F.col("Country").isNotNull())
     if isinstance(names, DataFrame):
         chosen = names.select(F.col(names.columns[0]).alias("_name")).distinct()
-        return rows.join(F.broadcast(chosen), F.col("Country") == F.col("_name"), "left_semi")
+        return rows.join(chosen, F.col("Country") == F.col("_name"), "left_semi")
     return rows.where(F.col("Country").isin(list(names)))
 
 

@@ -196,8 +196,8 @@ def economy_dim_checks(spark: SparkSession, folder: str) -> DataFrame:
     income = read_table(spark, folder, "income_label", schemas.CODE_LABEL)
     real = ~F.coalesce(F.col("aggregate"), F.lit(False))
     flagged = (
-        dim.join(F.broadcast(region.select(F.col("code").alias("_rc"))), F.col("region") == F.col("_rc"), "left")
-        .join(F.broadcast(income.select(F.col("code").alias("_ic"))), F.col("incomeLevel") == F.col("_ic"), "left")
+        dim.join(region.select(F.col("code").alias("_rc")), F.col("region") == F.col("_rc"), "left")
+        .join(income.select(F.col("code").alias("_ic")), F.col("incomeLevel") == F.col("_ic"), "left")
     )
     row_checks = flagged.agg(
         F.count_if(F.col("aggregate").isNull()).alias("null_aggregate"),

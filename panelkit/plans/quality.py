@@ -29,15 +29,29 @@ from panelkit.sources.tables import read_table
 # ---------------------------------------------------------------- case table
 
 
-def case_duplicate_returns(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the wide case table occurring more than once, equal in every column.
-
-    Null equals null.  Grouping on every column aggregates partially before
-    the shuffle, so even one row copied many times costs one row per task.
+def repeated_rows(df: DataFrame, count: str = "copies") -> DataFrame:
+    """Distinct rows of ``df`` that occur more than once, with their count (null equals null).
+
+    Two passes keep the shuffle small.  The first shuffles only a 64-bit
+    fingerprint of each row (partially aggregated) to find fingerprints seen
+    twice; the second groups, on every column, only the rows carrying such a
+    fingerprint.  Rows that merely share a fingerprint are told apart by the
+    exact grouping, so the result is exact.
     """
-    wide = load_cases(spark, folder)
-    copies = wide.groupBy(*[F.col(quote(c)) for c in wide.columns]).agg(F.count(F.lit(1)).alias("copies"))
-    return copies.where("copies > 1").select("country", "iso3", F.col("year").cast("int"), "copies")
+    columns = [F.col(quote(c)) for c in df.columns]
+    fingerprint = F.xxhash64(*columns)
+    seen_twice = (
+        df.select(fingerprint.alias("_fp")).groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    )
+    candidates = df.join(seen_twice, fingerprint == F.col("_fp"), "left_semi")
+    exact = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias(count))
+    return exact.where(F.col(count) > 1)
+
+
+def case_duplicate_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the wide case table occurring more than once, equal in every column."""
+    copies = repeated_rows(load_cases(spark, folder))
+    return copies.select("country", "iso3", F.col("year").cast("int"), "copies")
 
 
 def case_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,11 +108,14 @@ def extract_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """(economy, series) pairs with several rows, and whether the copies agree.
 
     Rows are compared on every year column with null equal to null and NaN
-    equal to NaN (Spark's grouping semantics).  Distinct versions are
-    counted by a first aggregate on all columns, then rolled up per pair.
+    equal to NaN (Spark's grouping semantics).  Pairs with several rows are
+    found by a count per pair first (a small shuffle); only their rows are
+    then grouped on all columns into versions and rolled up per pair.
     """
     ext = load_extract(spark, folder)
-    versions = ext.groupBy(*[F.col(quote(c)) for c in ext.columns]).agg(F.count(F.lit(1)).alias("n"))
+    keys = ext.groupBy("economy", "series").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
+    repeated = ext.join(keys.select("economy", "series"), ["economy", "series"], "left_semi")
+    versions = repeated.groupBy(*[F.col(quote(c)) for c in ext.columns]).agg(F.count(F.lit(1)).alias("n"))
     per_key = versions.groupBy("economy", "series").agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("distinct_versions")
     )

@@ -75,3 +75,15 @@ def test_detail_sums_equal_country_totals(spark, data_root):
     df = top_group_breakdown(spark, f"{data_root}/sf0.001")
     per_country = df.groupBy("country").agg(F.sum("agg_sum").alias("s"), F.max("cases").alias("c"))
     assert all(r["s"] == r["c"] for r in per_country.collect())
+
+
+def test_repeated_rows_is_exact_despite_shared_fingerprints(spark):
+    from collections import Counter
+
+    from panelkit.plans.quality import repeated_rows
+
+    # (1, null) and (null, 1) share a fingerprint, as xxhash64 skips nulls, but are different rows
+    data = [(1, None), (None, 1), (2, 3), (2, 3), (2, 3), (None, None), (None, None), (3, 2)]
+    df = spark.createDataFrame(data, "a int, b int").repartition(3)
+    expected = [(*row, n) for row, n in Counter(data).items() if n > 1]
+    assert_same_rows(rows(repeated_rows(df)), expected)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.numbers import nan_to_null, try_parse_period
+from panelkit.operators.repeats import repeated_rows
 from panelkit.sources import schemas
 from panelkit.sources.tables import read_table
 
@@ -78,6 +79,27 @@ def release_day(released: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(released) / F.lit(_DAY_MICROS)).cast("int"))
 
 
+def repeat_extras(records: DataFrame, keys: list[str], flags: dict[str, Column] | None = None) -> DataFrame:
+    """Per group, how many rows are extra copies of an identical row.
+
+    Counting a group's rows and subtracting its extra copies gives the count
+    of distinct rows without shuffling every row: only fingerprints, then
+    the rows that repeat, are shuffled (see ``repeated_rows``).  ``flags``
+    adds, per flag, the extra copies among rows where the flag holds.
+    """
+    flags = flags or {}
+    reps = repeated_rows(records, "_copies")
+    extra = F.col("_copies") - 1
+    return reps.groupBy(*keys).agg(
+        F.sum(extra).alias("_extra"),
+        *[F.sum(F.when(flag, extra).otherwise(0)).alias(f"_extra_{name}") for name, flag in flags.items()],
+    )
+
+
+def _less(df: DataFrame, extras: DataFrame, keys: list[str]) -> DataFrame:
+    return df.join(extras, keys, "left")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -88,16 +110,17 @@ def latest_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def observation_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """How often each value was revised and how the first and latest releases compare."""
-    distinct = clean_records(load_records(spark, folder)).dropDuplicates()
-    per_key = distinct.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_records"),
+    records = clean_records(load_records(spark, folder))
+    per_key = records.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("_n"),
         F.countDistinct("last_updated").alias("n_releases"),
         F.min(release_order()).alias("first"),
         F.max(release_order()).alias("latest"),
     )
-    return per_key.select(
+    counted = _less(per_key, repeat_extras(records, KEY), KEY)
+    return counted.select(
         *KEY,
-        "n_records",
+        (F.col("_n") - F.coalesce("_extra", F.lit(0))).cast("long").alias("n_records"),
         "n_releases",
         F.col("first.value").alias("first_value"),
         F.col("latest.value").alias("latest_value"),
@@ -107,12 +130,19 @@ def observation_revision_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_record_report(spark: SparkSession, folder: str, days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per series: records, records arriving more than ``days`` after release, longest delay."""
-    distinct = load_records(spark, folder).dropDuplicates()
-    loaded, released = F.col("loaded_at"), F.col("last_updated")
-    return distinct.groupBy("series").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_if(is_late(loaded, released, days)).alias("n_late"),
-        F.max(delay_days(loaded, released)).alias("max_delay_days"),
+    records = load_records(spark, folder)
+    late = is_late(F.col("loaded_at"), F.col("last_updated"), days)
+    totals = records.groupBy("series").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(late).alias("_late"),
+        F.max(delay_days(F.col("loaded_at"), F.col("last_updated"))).alias("max_delay_days"),
+    )
+    counted = _less(totals, repeat_extras(records, ["series"], {"late": late}), ["series"])
+    return counted.select(
+        "series",
+        (F.col("_n") - F.coalesce("_extra", F.lit(0))).cast("long").alias("n_records"),
+        (F.col("_late") - F.coalesce("_extra_late", F.lit(0))).cast("long").alias("n_late"),
+        "max_delay_days",
     )
 
 
@@ -126,7 +156,18 @@ def release_counts(records: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame
 
 def release_counts_by_day_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form of the per-day release counts (exact repeats once)."""
-    return release_counts(load_records(spark, folder).dropDuplicates())
+    records = load_records(spark, folder).withColumn("day", release_day(F.col("last_updated")))
+    late = is_late(F.col("loaded_at"), F.col("last_updated"))
+    totals = records.groupBy("series", "day").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(late).alias("_late")
+    )
+    counted = _less(totals, repeat_extras(records, ["series", "day"], {"late": late}), ["series", "day"])
+    return counted.select(
+        "series",
+        "day",
+        (F.col("_n") - F.coalesce("_extra", F.lit(0))).cast("long").alias("n_records"),
+        (F.col("_late") - F.coalesce("_extra_late", F.lit(0))).cast("long").alias("n_late"),
+    )
 
 
 def approx_reporting_economies(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:

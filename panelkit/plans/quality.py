@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.functions.names import quote
+from panelkit.operators.repeats import repeated_rows
 from panelkit.plans.cases import load_cases
 from panelkit.plans.indicators import (
     DECODED_DIMENSION_SQL,
@@ -29,25 +30,6 @@ from panelkit.sources.tables import read_table
 # ---------------------------------------------------------------- case table
 
 
-def repeated_rows(df: DataFrame, count: str = "copies") -> DataFrame:
-    """Distinct rows of ``df`` that occur more than once, with their count (null equals null).
-
-    Two passes keep the shuffle small.  The first shuffles only a 64-bit
-    fingerprint of each row (partially aggregated) to find fingerprints seen
-    twice; the second groups, on every column, only the rows carrying such a
-    fingerprint.  Rows that merely share a fingerprint are told apart by the
-    exact grouping, so the result is exact.
-    """
-    columns = [F.col(quote(c)) for c in df.columns]
-    fingerprint = F.xxhash64(*columns)
-    seen_twice = (
-        df.select(fingerprint.alias("_fp")).groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    )
-    candidates = df.join(seen_twice, fingerprint == F.col("_fp"), "left_semi")
-    exact = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias(count))
-    return exact.where(F.col(count) > 1)
-
-
 def case_duplicate_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the wide case table occurring more than once, equal in every column."""
     copies = repeated_rows(load_cases(spark, folder))

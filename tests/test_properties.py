@@ -80,7 +80,7 @@ def test_detail_sums_equal_country_totals(spark, data_root):
 def test_repeated_rows_is_exact_despite_shared_fingerprints(spark):
     from collections import Counter
 
-    from panelkit.plans.quality import repeated_rows
+    from panelkit.operators.repeats import repeated_rows
 
     # (1, null) and (null, 1) share a fingerprint, as xxhash64 skips nulls, but are different rows
     data = [(1, None), (None, 1), (2, 3), (2, 3), (2, 3), (None, None), (None, None), (3, 2)]

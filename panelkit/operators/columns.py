@@ -29,7 +29,7 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types.
 
     Columns missing from ``df`` are added as typed nulls, so a result keeps
-    its contract even when an input series is absent; extra columns are
+    its declared columns even when an input series is absent; extra columns are
     dropped.
     """
     present = set(df.columns)

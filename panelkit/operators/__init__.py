@@ -1,0 +1 @@
+"""Reusable ``DataFrame -> DataFrame`` steps."""

@@ -1,0 +1 @@
+"""End-to-end jobs: each takes ``(spark, folder, ...)`` and returns a DataFrame."""

@@ -145,6 +145,38 @@ def cluster_trajectories(features: DataFrame, k: int = 4, seed: int = 7) -> Data
     return model.transform(features).drop("_raw", "_features")
 
 
+def backtest(panel: DataFrame, holdout: int = 3, metric: str = "CO2_Total") -> DataFrame:
+    """Held-out accuracy of the linear-trend forecast per economy.
+
+    Each economy's last ``holdout`` reported years are held out; the line is
+    fitted on the earlier ones (two distinct years at least) and scored on
+    the held-out ones.  Columns ``ISO3, n_train, n_test, mae, mape, bias``;
+    ``mape`` skips actual values of 0 and is null if none remain.
+    """
+    known = panel.where(F.col(metric).isNotNull()).select("ISO3", "Year", F.col(metric).alias("y"))
+    recent = F.row_number().over(Window.partitionBy("ISO3").orderBy(F.col("Year").desc()))
+    split = known.withColumn("_recent", recent)
+    train = split.where(F.col("_recent") > holdout)
+    test = split.where(F.col("_recent") <= holdout)
+    x = F.col("Year").cast("double")
+    fits = train.groupBy("ISO3").agg(
+        F.count(F.lit(1)).alias("n_train"),
+        F.regr_slope("y", x).alias("slope"),
+        F.regr_intercept("y", x).alias("intercept"),
+        F.countDistinct("Year").alias("_years"),
+    ).where(F.col("_years") >= 2)
+    scored = test.join(fits, "ISO3").select(
+        "ISO3", "n_train", "y", (F.col("intercept") + F.col("slope") * x - F.col("y")).alias("err")
+    )
+    return scored.groupBy("ISO3").agg(
+        F.max("n_train").alias("n_train"),
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg(F.abs("err")).alias("mae"),
+        F.avg(F.when(F.col("y") != 0, F.abs(F.col("err") / F.col("y")))).alias("mape"),
+        F.avg("err").alias("bias"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -158,6 +190,11 @@ def emission_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> Dat
     return forecast(build_panel(spark, folder), horizon, "CO2_Total")
 
 
+def emission_forecast_backtest(spark: SparkSession, folder: str, holdout: int = 3) -> DataFrame:
+    """Accuracy of the trend forecast on each economy's last reported years."""
+    return backtest(build_panel(spark, folder), holdout, "CO2_Total")
+
+
 def trajectory_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     """Economies grouped by the shape of their per-capita emission trajectories."""
     features = trajectory_features(build_panel(spark, folder), "CO2_PerCapita")
@@ -186,3 +223,20 @@ SELECT ISO3, Year,
        v IS NULL AS filled
 FROM w
 """
+
+EMISSION_FORECAST_BACKTEST_SQL = f"""
+WITH k AS (
+  SELECT ISO3, Year, CO2_Total AS y,
+         ROW_NUMBER() OVER (PARTITION BY ISO3 ORDER BY Year DESC) AS recent
+  FROM ({INDICATOR_PANEL_SQL}) WHERE CO2_Total IS NOT NULL
+), fits AS (
+  SELECT ISO3, COUNT(*) AS n_train, regr_slope(y, Year) AS slope, regr_intercept(y, Year) AS intercept
+  FROM k WHERE recent > 3 GROUP BY ISO3 HAVING COUNT(DISTINCT Year) >= 2
+), scored AS (
+  SELECT k.ISO3, f.n_train, k.y, f.intercept + f.slope * k.Year - k.y AS err
+  FROM k JOIN fits f ON f.ISO3 = k.ISO3 WHERE k.recent <= 3
+)
+SELECT ISO3, MAX(n_train) AS n_train, COUNT(*) AS n_test, AVG(abs(err)) AS mae,
+       AVG(CASE WHEN y <> 0 THEN abs(err / y) END) AS mape, AVG(err) AS bias
+FROM scored GROUP BY ISO3
+"""

@@ -11,7 +11,7 @@ key gives an estimate that is never above the true weight and at most
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,46 +19,59 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def heavy_hitter_summaries(df: DataFrame, key: str, weight: str, k: int) -> DataFrame:
+def heavy_hitter_summaries(df: DataFrame, key: str, weights: Sequence[str], k: int) -> DataFrame:
     """Per-task weighted Misra-Gries summaries: ``(key, estimate)``, at most ``k`` rows per task.
 
-    ``weight`` must be non-negative.  Summed over tasks per key, the
-    estimates undercount each key's weight by at most ``W / (k + 1)``.
+    A row's weight is the sum of its non-null ``weights`` columns (computed
+    on the Arrow batch in the task); rows whose weights are all null, or
+    whose key is null, are skipped.  Weights must be non-negative.  Each
+    task also emits one row with a null key holding the exact total weight
+    it saw.  Summed over tasks per key, the estimates undercount each key's
+    weight by at most ``W / (k + 1)``.
     """
     key_type = df.schema[key].dataType
     out_schema = T.StructType([T.StructField(key, key_type), T.StructField("estimate", T.LongType())])
+    weight_columns = list(weights)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # self-contained, so the task needs nothing of this package
         counters: dict = {}
+        total = 0
         for batch in batches:
-            for name, w in batch.groupby(key, sort=False)[weight].sum().items():
-                counters[name] = counters.get(name, 0) + int(w)
+            w = batch[weight_columns].sum(axis=1, min_count=1)
+            keep = w.notna() & batch[key].notna()
+            if not keep.any():
+                continue
+            part = pd.DataFrame({"k": batch[key][keep], "w": w[keep].astype("int64")})
+            total += int(part["w"].sum())
+            for name, value in part.groupby("k", sort=False)["w"].sum().items():
+                counters[name] = counters.get(name, 0) + int(value)
             if len(counters) > k:
                 # keep at most k counters: subtract the (k+1)-th largest, drop the rest
                 cut = sorted(counters.values(), reverse=True)[k]
                 counters = {name: c - cut for name, c in counters.items() if c > cut}
-        if counters:
-            yield pd.DataFrame(
-                {
-                    key: pd.Series(list(counters.keys()), dtype=object),
-                    "estimate": pd.Series(list(counters.values()), dtype="int64"),
-                }
-            )
+        yield pd.DataFrame(
+            {
+                key: pd.Series([*counters.keys(), None], dtype=object),
+                "estimate": pd.Series([*counters.values(), total], dtype="int64"),
+            }
+        )
 
-    return df.select(key, weight).mapInPandas(summarize, out_schema)
+    return df.select(key, *weight_columns).mapInPandas(summarize, out_schema)
 
 
-def heavy_hitters(df: DataFrame, key: str, weight: str, share: float, error: float) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, weights: Sequence[str], share: float, error: float) -> DataFrame:
     """Keys whose weight is at least ``share`` of the total, found with bounded memory.
 
     Every key with at least ``share`` of the total is returned and no key
     with less than ``share - error``; the estimate is within ``error`` of
-    the total from the true weight.  Columns ``key, estimate, total``.
+    the total from the true weight.  The exact total comes from the same
+    pass (the per-task totals).  Columns ``key, estimate, total``.
     """
     k = int(2 / error) + 1
-    summaries = heavy_hitter_summaries(df.where(F.col(key).isNotNull()), key, weight, k)
-    merged = summaries.groupBy(key).agg(F.sum("estimate").alias("estimate"))
-    total = df.select(F.sum(weight)).scalar()
-    cut = (F.lit(share - error / 2) * total)
-    return merged.where(F.col("estimate") >= cut).select(key, "estimate", total.alias("total"))
+    merged = heavy_hitter_summaries(df, key, weights, k).groupBy(key).agg(F.sum("estimate").alias("estimate"))
+    total = merged.where(F.col(key).isNull()).select(F.sum("estimate")).scalar()
+    cut = F.lit(share - error / 2) * total
+    return merged.where(F.col(key).isNotNull() & (F.col("estimate") >= cut)).select(
+        key, "estimate", total.alias("total")
+    )

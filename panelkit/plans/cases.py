@@ -242,6 +242,43 @@ def case_rolling_mean_3yr(spark: SparkSession, folder: str, span: int = 3) -> Da
     )
 
 
+def case_age_pyramid(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases per country, year, sex and age band with the band's share of the country-year.
+
+    The data behind a population pyramid; types are summed.  The share
+    window covers one country and year, at most one row per sex and band.
+    """
+    cells = cell_totals(load_cases(spark, folder))
+    bands = cells.groupBy("country", "year", "sex", "age").agg(F.sum("cases").alias("cases"))
+    total = F.sum("cases").over(Window.partitionBy("country", "year"))
+    return bands.select(
+        "country", "year", "sex", "age", "cases", F.when(total != 0, F.col("cases") / total).alias("share")
+    )
+
+
+def approx_top_case_countries(
+    spark: SparkSession, folder: str, share: float = 0.05, error: float = 0.01
+) -> DataFrame:
+    """Countries carrying at least ``share`` of all cases, found with bounded memory.
+
+    Rows follow the tidy rules (country and year present, at least one
+    count); each task keeps a weighted Misra-Gries summary of the rows'
+    case totals and the summaries are merged.  No country with less than
+    ``share - error`` of all cases is returned.
+    """
+    wide = load_cases(spark, folder)
+    country, year, measures = _positions(wide)
+    rows = wide.where(col(country).isNotNull() & col(year).isNotNull()).select(
+        col(country).alias("country"), *[col(m) for m in measures]
+    )
+    found = heavy_hitters(rows, "country", measures, share, error)
+    return found.select(
+        "country",
+        F.col("estimate").cast("long").alias("approx_cases"),
+        (F.col("estimate") / F.col("total")).alias("share"),
+    )
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 # Tidy rows over the wide table; the other statements build on it.
@@ -340,44 +377,6 @@ GROUP BY 1, 2, 3
 """
 
 
-def case_age_pyramid(spark: SparkSession, folder: str) -> DataFrame:
-    """Cases per country, year, sex and age band with the band's share of the country-year.
-
-    The data behind a population pyramid; types are summed.  The share
-    window covers one country and year, at most one row per sex and band.
-    """
-    cells = cell_totals(load_cases(spark, folder))
-    bands = cells.groupBy("country", "year", "sex", "age").agg(F.sum("cases").alias("cases"))
-    total = F.sum("cases").over(Window.partitionBy("country", "year"))
-    return bands.select(
-        "country", "year", "sex", "age", "cases", F.when(total != 0, F.col("cases") / total).alias("share")
-    )
-
-
-def approx_top_case_countries(
-    spark: SparkSession, folder: str, share: float = 0.05, error: float = 0.01
-) -> DataFrame:
-    """Countries carrying at least ``share`` of all cases, found with bounded memory.
-
-    Each wide row is reduced to its case total (tidy rules: country and
-    year present, at least one count), then weighted Misra-Gries summaries
-    are built per task and merged.  No country with less than
-    ``share - error`` of all cases is returned.
-    """
-    wide = load_cases(spark, folder)
-    _, _, measures = _positions(wide)
-    total = " + ".join(f"coalesce({quote(m)}, 0)" for m in measures)
-    cells = " + ".join(f"CASE WHEN {quote(m)} IS NULL THEN 0 ELSE 1 END" for m in measures)
-    rows = wide.where("country IS NOT NULL AND year IS NOT NULL").selectExpr(
-        "country", f"CAST({total} AS BIGINT) AS cases", f"{cells} AS n_cells"
-    ).where("n_cells > 0")
-    found = heavy_hitters(rows, "country", "cases", share, error)
-    return found.select(
-        "country",
-        F.col("estimate").cast("long").alias("approx_cases"),
-        (F.col("estimate") / F.col("total")).alias("share"),
-    )
-
 # Country totals only, as kept by the streaming job.
 COUNTRY_CASE_TOTALS_CASES_SQL = f"""
 SELECT country, cases FROM ({COUNTRY_CASE_TOTALS_SQL})

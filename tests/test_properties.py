@@ -49,7 +49,7 @@ def test_heavy_hitters_against_exact_totals(spark):
     exact = {}
     for k, w in data:
         exact[k] = exact.get(k, 0) + w
-    found = {r[0]: r[1] for r in rows(heavy_hitters(df, "key", "w", 0.05, 0.01))}
+    found = {r[0]: r[1] for r in rows(heavy_hitters(df, "key", ["w"], 0.05, 0.01))}
     for k, w in exact.items():
         if w >= 0.05 * total:
             assert k in found

@@ -268,10 +268,12 @@ def approx_top_case_countries(
     """
     wide = load_cases(spark, folder)
     country, year, measures = _positions(wide)
-    rows = wide.where(col(country).isNotNull() & col(year).isNotNull()).select(
-        col(country).alias("country"), *[col(m) for m in measures]
-    )
-    found = heavy_hitters(rows, "country", measures, share, error)
+    quoted = [quote(m) for m in measures]
+    total = " + ".join(f"coalesce({q}, 0)" for q in quoted)
+    rows = wide.where(col(country).isNotNull() & col(year).isNotNull()).where(
+        f"coalesce({', '.join(quoted)}) IS NOT NULL"
+    ).selectExpr(f"{quote(country)} AS country", f"CAST({total} AS BIGINT) AS cases")
+    found = heavy_hitters(rows, "country", ["cases"], share, error)
     return found.select(
         "country",
         F.col("estimate").cast("long").alias("approx_cases"),

@@ -26,13 +26,14 @@ def country_totals_stream(returns: DataFrame) -> DataFrame:
     reduced to its row total first, so the state holds one number per
     country.
     """
-    measures = returns.columns[4:]
-    total = " + ".join(f"coalesce({quote(m)}, 0)" for m in measures)
-    cells = " + ".join(f"CASE WHEN {quote(m)} IS NULL THEN 0 ELSE 1 END" for m in measures)
-    rows = returns.where("country IS NOT NULL AND year IS NOT NULL").selectExpr(
-        "country", f"CAST({total} AS BIGINT) AS row_cases", f"{cells} AS n_cells"
+    quoted = [quote(m) for m in returns.columns[4:]]
+    total = " + ".join(f"coalesce({q}, 0)" for q in quoted)
+    rows = (
+        returns.where("country IS NOT NULL AND year IS NOT NULL")
+        .where(f"coalesce({', '.join(quoted)}) IS NOT NULL")
+        .selectExpr("country", f"CAST({total} AS BIGINT) AS row_cases")
     )
-    return rows.where("n_cells > 0").groupBy("country").agg(F.sum("row_cases").cast("long").alias("cases"))
+    return rows.groupBy("country").agg(F.sum("row_cases").cast("long").alias("cases"))
 
 
 def case_totals_stream(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.plans.indicators import INDICATOR_PANEL_SQL, build_panel
+from panelkit.session import shared_folder
 
 
 def gap_fill(panel: DataFrame, metric: str = "CO2_Total") -> DataFrame:
@@ -196,8 +197,14 @@ def emission_forecast_backtest(spark: SparkSession, folder: str, holdout: int =
 
 
 def trajectory_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
-    """Economies grouped by the shape of their per-capita emission trajectories."""
-    features = trajectory_features(build_panel(spark, folder), "CO2_PerCapita")
+    """Economies grouped by the shape of their per-capita emission trajectories.
+
+    The feature table (one row per economy) is checkpointed to the shared
+    folder first, so the several passes of fitting read it instead of
+    rebuilding the panel each time.
+    """
+    shared_folder(spark)
+    features = trajectory_features(build_panel(spark, folder), "CO2_PerCapita").checkpoint(eager=True)
     clustered = cluster_trajectories(features, k)
     return clustered.select(
         "ISO3", "Country", F.col("cluster").cast("int"), "n_years", "mean_value", *FEATURES

@@ -133,6 +133,20 @@ def build_panel(
     return assemble_panel(values, decoded_dimension(spark, folder), list(series.values()))
 
 
+def series_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series of the extract side by side: one row per economy and year.
+
+    One column per series id (sorted), holding the mean of that economy's
+    valued cells for the year; economies and years with no value in any
+    series are absent.  The series are discovered from the data by Spark's
+    pivot (one small distinct job, capped at ``spark.sql.pivotMaxValues``),
+    and rows are aggregated partially before the shuffle.
+    """
+    long = long_values(load_extract(spark, folder))
+    wide = long.groupBy("economy", F.col("year").alias("Year")).pivot("series").agg(F.avg("value"))
+    return wide
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _SERIES_IN = ", ".join(sql_literal(s) for s in schemas.CO2_SERIES)
@@ -164,3 +178,14 @@ SELECT w.economy AS ISO3, d.name AS Country, d.Region, d.IncomeGroup,
 FROM wide w LEFT JOIN dim d ON d.id = w.economy
 WHERE d.aggregate IS NOT TRUE
 """
+
+SERIES_PANEL_SQL = """
+WITH long AS (
+  UNPIVOT (SELECT * FROM indicator_extract) ON COLUMNS(* EXCLUDE (economy, series))
+  INTO NAME label VALUE value
+), vals AS (
+  SELECT economy, series, CAST(replace(label, 'YR', '') AS INTEGER) AS Year, value
+  FROM long WHERE NOT isnan(value)
+)
+PIVOT vals ON series USING AVG(value) GROUP BY economy, Year
+"""

@@ -9,8 +9,8 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck, rows
-from panelkit.plans import cases, catalog, ingest, loading, observations, panel, quality, trends, upsert
-from panelkit.plans.indicators import DECODED_DIMENSION_SQL, INDICATOR_PANEL_SQL, decoded_dimension
+from panelkit.plans import cases, catalog, indicators, ingest, loading, observations, panel, quality, trends, upsert
+from panelkit.plans.indicators import INDICATOR_PANEL_SQL
 from panelkit.streaming import cases as stream_cases
 from panelkit.streaming import observations as stream_observations
 
@@ -35,12 +35,12 @@ CASES = (
     + _pairs(trends)
     + _pairs(loading, skip=("load_economy_dim",))
     + _pairs(upsert)
+    + _pairs(indicators)
     + [
         ("indicator_panel", ingest.indicator_panel, INDICATOR_PANEL_SQL),
         ("materialized_panel", ingest.materialized_panel, INDICATOR_PANEL_SQL),
         ("ingest_case_wide", ingest.ingest_case_wide, cases.TIDY_CASES_SQL),
         ("ingest_indicator_extract", ingest.ingest_indicator_extract, ingest.INGEST_INDICATOR_EXTRACT_SQL),
-        ("decoded_dimension", decoded_dimension, DECODED_DIMENSION_SQL),
         ("release_counts_by_day_batch", observations.release_counts_by_day_batch, observations.RELEASE_COUNTS_BY_DAY_SQL),
         ("latest_observations_stream", stream_observations.latest_observations_stream, observations.LATEST_OBSERVATIONS_SQL),
         ("release_counts_by_day", stream_observations.release_counts_by_day, observations.RELEASE_COUNTS_BY_DAY_SQL),

@@ -4,7 +4,9 @@ A streaming aggregation in update mode emits, in each micro-batch, the
 current value of every key that changed.  The sink writes that batch as its
 own folder ``batch=<id>`` of a change-log table, overwriting the folder if
 the batch is replayed after a failure, so a batch lands exactly once.  The
-current table is the row of the latest batch per key.  Progress (offsets
+current table is the row of the latest batch per key; :func:`compact` folds
+the log into a snapshot, after which readers skip the batches it covers.
+Progress (offsets
 and aggregation state) lives in the query's checkpoint folder, so a stopped
 query resumes where it left off without losing or recounting records.
 
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch"
+UPTO = "upto"
 
 
 def changelog_writer(table: str):
@@ -35,24 +38,64 @@ def changelog_writer(table: str):
     return write
 
 
+def _snapshots(table: str) -> str:
+    return f"{table}_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """Batch id covered by the newest compacted snapshot, or None."""
+    try:
+        snaps = spark.read.parquet(_snapshots(table))
+        return snaps.select(F.max(UPTO)).first()[0]
+    except AnalysisException:
+        return None
+
+
 def current_rows(spark: SparkSession, table: str, keys: Sequence[str], schema) -> DataFrame:
-    """The latest row per key across all batches of a change log.
+    """The latest row per key: the newest snapshot plus the batches after it.
 
-    Reads only the change log (one shuffle on the keys); an empty or absent
-    log gives an empty table of ``schema``.
+    Batches already folded into the snapshot are pruned by their partition
+    folder, so reading stays proportional to the snapshot and the recent
+    batches.  An empty or absent log gives an empty table of ``schema``.
     """
+    values = [c for c in schema.fieldNames() if c not in keys]
+    upto = latest_snapshot(spark, table)
+    parts = []
     try:
         log = spark.read.schema(_with_batch(schema)).parquet(table)
         log.schema
+        parts.append(log if upto is None else log.where(F.col(BATCH) > upto))
     except AnalysisException:
+        pass
+    if upto is not None:
+        snap = spark.read.schema(_with_column(schema, UPTO)).parquet(_snapshots(table))
+        parts.append(snap.where(F.col(UPTO) == upto).withColumnRenamed(UPTO, BATCH))
+    if not parts:
         return spark.createDataFrame([], schema)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = log.groupBy(*keys).agg(
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_row")
     )
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, table: str, keys: Sequence[str], schema) -> int | None:
+    """Fold the change log into a snapshot of the current rows; return the batch id it covers.
+
+    The snapshot is written as a new folder ``upto=<batch id>`` next to the
+    log (overwritten if that id is compacted again); nothing is deleted.
+    """
+    try:
+        newest = spark.read.schema(_with_batch(schema)).parquet(table).select(F.max(BATCH)).first()[0]
+    except AnalysisException:
+        return None
+    if newest is None or newest == latest_snapshot(spark, table):
+        return newest
+    current = current_rows(spark, table, keys, schema)
+    current.write.mode("overwrite").parquet(f"{_snapshots(table)}/{UPTO}={newest}")
+    return newest
+
+
 def run_available(
     stream: DataFrame,
     table: str,
@@ -74,6 +117,10 @@ def run_available(
 
 
 def _with_batch(schema):
+    return _with_column(schema, BATCH)
+
+
+def _with_column(schema, name):
     from pyspark.sql import types as T
 
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+    return T.StructType(list(schema.fields) + [T.StructField(name, T.LongType())])

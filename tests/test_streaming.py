@@ -73,3 +73,20 @@ def test_case_totals_stream_matches_batch(spark, scratch, data_root):
     batch = country_case_totals(spark, landing).select("country", "cases")
     assert_same_rows(rows(streamed), rows(batch))
     assert streamed.agg(F.sum("cases")).first()[0] == batch.agg(F.sum("cases")).first()[0]
+
+
+def test_compacted_log_gives_the_same_table(spark, scratch):
+    from panelkit.streaming.changelog import compact, current_rows
+    from panelkit.streaming.observations import LATEST_SCHEMA
+
+    data = _records()
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    _land(spark, landing, "indicator_obs", data, schemas.INDICATOR_OBS, 0, 4)
+    latest_observations_stream(spark, landing, state=state, max_files_per_trigger=1)
+    keys = ["economy", "series", "year"]
+    assert compact(spark, f"{state}/table", keys, LATEST_SCHEMA) is not None
+    _land(spark, landing, "indicator_obs", data, schemas.INDICATOR_OBS, 4, len(data))
+    streamed = latest_observations_stream(spark, landing, state=state, max_files_per_trigger=1)
+    assert_same_rows(rows(streamed), rows(latest_observations(spark, landing)))
+    compact(spark, f"{state}/table", keys, LATEST_SCHEMA)
+    assert_same_rows(rows(current_rows(spark, f"{state}/table", keys, LATEST_SCHEMA)), rows(latest_observations(spark, landing)))

@@ -55,3 +55,34 @@ def test_clusters_group_trajectories_by_shape(spark):
         by_cluster.setdefault(c, set()).add(truth[iso])
     assert len(clustered) == 90
     assert all(len(shapes) == 1 for shapes in by_cluster.values())
+
+
+def test_gap_fill_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    data, known = [], {}
+    for e in range(6):
+        iso = f"E{e}"
+        for y in range(2000, 2015):
+            roll = rnd.random()
+            if roll < 0.4:
+                continue
+            value = None if roll < 0.55 else round(rnd.uniform(0, 100), 3)
+            data.append((iso, y, value, None))
+            if value is not None:
+                known.setdefault(iso, {})[y] = value
+    expected = {}
+    for iso, points in known.items():
+        ys = sorted(points)
+        for y in range(ys[0], ys[-1] + 1):
+            if y in points:
+                expected[(iso, y)] = (points[y], False)
+            else:
+                lo = max(k for k in ys if k < y)
+                hi = min(k for k in ys if k > y)
+                expected[(iso, y)] = (points[lo] + (points[hi] - points[lo]) * (y - lo) / (hi - lo), True)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in rows(gap_fill(_panel(spark, data)))}
+    assert got.keys() == expected.keys()
+    for k, (v, filled) in expected.items():
+        assert got[k][1] == filled and got[k][0] == pytest.approx(v)

@@ -41,13 +41,15 @@ METRIC_OPTIONS = {
 
 def select_metric(choice: str) -> str:
     """Panel column for a metric given by its dashboard label or column name."""
-    return _metric(METRIC_OPTIONS.get(choice, choice))
+    return _metric(choice)
 
 
 def _metric(metric: str) -> str:
-    if metric not in METRICS:
-        raise ValueError(f"metric must be one of {METRICS}, got {metric!r}")
-    return metric
+    """Panel column for a metric given by column name or dashboard label."""
+    column = METRIC_OPTIONS.get(metric, metric)
+    if column not in METRICS:
+        raise ValueError(f"metric must be one of {METRICS} or {list(METRIC_OPTIONS)}, got {metric!r}")
+    return column
 
 
 def in_scope(panel: DataFrame, regions: Sequence[str] = (), income_groups: Sequence[str] = ()) -> DataFrame:
@@ -210,8 +212,9 @@ def choropleth_layer(
     income_groups: Sequence[str] = (),
 ) -> DataFrame:
     """Economy code, name and metric of every reporting country in scope for the map."""
-    snap = snapshot(build_panel(spark, folder), metric, year, regions, income_groups)
-    return snap.select("ISO3", "Country", F.col(metric).alias("value"))
+    m = _metric(metric)
+    snap = snapshot(build_panel(spark, folder), m, year, regions, income_groups)
+    return snap.select("ISO3", "Country", F.col(m).alias("value"))
 
 
 def top_emitters(
@@ -237,9 +240,10 @@ def top_reporting_ranked(
     k: int = 10,
 ) -> DataFrame:
     """The ``k`` largest reporting countries with their bar order by ascending total."""
-    snap = snapshot(build_panel(spark, folder), metric, year, regions, income_groups)
+    m = _metric(metric)
+    snap = snapshot(build_panel(spark, folder), m, year, regions, income_groups)
     ranked = top_k(
-        snap.select("ISO3", "Country", F.col(metric).alias("value")),
+        snap.select("ISO3", "Country", F.col(m).alias("value")),
         [F.col("value").desc(), F.col("ISO3").asc()],
         k,
     )

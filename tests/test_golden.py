@@ -148,3 +148,10 @@ def test_panel_questions(spark, panel_folder):
     assert rows(panel.entity_trends(spark, panel_folder, "CO2_Total", [])) == []
     comparison = rows(panel.default_comparison(spark, panel_folder, "CO2_Total", regions=["North"]))
     assert sorted((r[0], r[2], r[3]) for r in comparison) == [("Alpha", 2020, 100.0), ("Alpha", 2021, 110.0)]
+
+
+def test_metric_labels_select_columns(spark, panel_folder):
+    by_label = rows(panel.kpi_summary(spark, panel_folder, "Emissions Per Capita (metric tons)", 2020))
+    assert by_label == [("Global", 2020, "CO2_PerCapita", 6.0, "6.00", 2)]
+    with pytest.raises(ValueError):
+        panel.select_metric("CO2_Unknown")

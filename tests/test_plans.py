@@ -40,3 +40,14 @@ def test_no_cartesian_product_or_python(spark, folder, job):
 def test_top_k_is_planned_as_partial_top_k(spark, folder):
     df = cases.load_cases(spark, folder).orderBy("country").limit(5)
     assert "TakeOrderedAndProject" in plan(df)
+
+
+def test_measure_names_are_decoded_at_planning_time(spark, folder):
+    p = plan(cases.tidy_cases(spark, folder))
+    assert "Generate" in p
+    assert "regexp_replace" not in p and "split(" not in p
+
+
+def test_partial_aggregation_before_the_case_shuffle(spark, folder):
+    p = plan(cases.case_sex_share(spark, folder))
+    assert "partial_sum" in p

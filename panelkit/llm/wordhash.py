@@ -88,6 +88,11 @@ def range_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
+def gram_hashes(sums: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` bytes from every place."""
+    return mix((sums[n:] - sums[:-n]) * _powers(_INVERSE, len(sums) - n))
+
+
 class Words:
     """Words of a block: byte ranges, hashes, and how many each text has."""
 

@@ -34,6 +34,7 @@ from panelkit.llm.wordhash import TextBlock, blocks, gram_hashes, range_hash
 
 LENGTH = 100
 PIECE = 50
+BLOCK_BYTES = 6 << 20
 _RUN = np.dtype([("gram", "<u8"), ("run", "<u8"), ("doc", "<i8"), ("row", "<i4"), ("start", "<i4"), ("n", "<i4")])
 _SPAN = np.dtype([("row", "<i4"), ("start", "<i4"), ("n", "<i4")])
 _LAST = np.iinfo(np.int64).max
@@ -248,7 +249,7 @@ def _remove(length: int, texts_too: bool) -> Callable[[pa.Table, pa.Table], pa.T
     return run
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, texts_too: bool = True, block_bytes: int = exchange.BLOCK_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, texts_too: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per document how many bytes in how many runs were removed, the SHA-256 of the rest and, with ``texts_too``, the rest (``kept``).
 
     Earlier means a smaller document id (null last) or an earlier place in the

@@ -37,7 +37,9 @@ def _sweep(text: np.ndarray, moves: np.ndarray, seeds: list[np.ndarray], rising:
             found[symbols[a]].append(before[a:b])
 
     for symbol in range(size) if rising else range(size - 1, -1, -1):
-        for wave in found[symbol]:  # grows while it is read
+        read = 0
+        while read < len(found[symbol]):  # a wave may add to its own symbol
+            wave, read = np.concatenate(found[symbol][read:]), len(found[symbol])
             spread(wave)
         spread(seeds[symbol] if rising else seeds[symbol][::-1])
     empty = np.empty(0, np.int64)

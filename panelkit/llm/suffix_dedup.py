@@ -35,6 +35,7 @@ from panelkit.llm.wordhash import TextBlock, blocks, gram_hashes, range_hash
 LENGTH = 100
 PIECE = 50
 BLOCK_BYTES = 6 << 20
+BLOCKS_A_SHARD = 3
 _RUN = np.dtype([("gram", "<u8"), ("run", "<u8"), ("doc", "<i8"), ("row", "<i4"), ("start", "<i4"), ("n", "<i4")])
 _SPAN = np.dtype([("row", "<i4"), ("start", "<i4"), ("n", "<i4")])
 _LAST = np.iinfo(np.int64).max
@@ -226,14 +227,17 @@ def _remove(length: int, texts_too: bool) -> Callable[[pa.Table, pa.Table], pa.T
         block = TextBlock(texts.column("text").combine_chunks())
         spans = np.frombuffer(b"".join(x.as_py() for x in found.column("repeats")), _SPAN)
         begin = block.bounds[spans["row"]] + spans["start"]
-        edges = np.bincount(begin, minlength=len(block.data) + 1) - np.bincount(begin + spans["n"] + length - 1, minlength=len(block.data) + 1)
-        gone = np.cumsum(edges)[:-1] > 0
-        removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[block.bounds])
+        edges = np.zeros(len(block.data) + 1, np.int32)
+        np.add.at(edges, begin, 1)
+        np.add.at(edges, begin + spans["n"] + length - 1, -1)
+        gone = np.cumsum(edges, dtype=np.int32)[:-1] > 0
+        count = lambda marks: np.diff(np.insert(np.cumsum(marks, dtype=np.int32), 0, 0)[block.bounds])
+        removed = count(gone)
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]
         heads = block.bounds[:-1][np.diff(block.bounds) > 0]
         opens[heads] = gone[heads]
-        n_spans = np.diff(np.concatenate([[0], np.cumsum(opens)])[block.bounds])
+        n_spans = count(opens)
         rest = block.data[~gone].tobytes()
         sizes = np.diff(block.bounds)
         ends = np.cumsum(sizes - removed)
@@ -261,8 +265,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, t
     texts = texts.withColumn("key", F.xxhash64("text"))
     by_block = texts.groupBy("block")
     answers = exchange.added_up(by_block.applyInArrow(_count_anchors(length, piece, n), exchange.SENT))
-    place = "block int, bucket int"
-    runs = by_block.cogroup(answers.groupBy("block")).applyInArrow(_repeated_runs(length, piece, n), f"{place}, runs binary, repeats binary")
+    place, shards = "block int, bucket int", n // BLOCKS_A_SHARD + 1
+    runs = by_block.cogroup(answers.groupBy("block")).applyInArrow(_repeated_runs(length, piece, shards), f"{place}, runs binary, repeats binary")
     compared = runs.groupBy("bucket").applyInArrow(_compare_runs, f"{place}, repeats binary, wanted binary")
     cut = by_block.cogroup(compared.groupBy("block")).applyInArrow(_cut_out(length), f"{place}, runs binary, bytes binary")
     shared = cut.groupBy("bucket").applyInArrow(_shared_strings(length), f"{place}, repeats binary")

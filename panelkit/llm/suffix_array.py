@@ -22,7 +22,7 @@ def _sweep(text: np.ndarray, moves: np.ndarray, seeds: list[np.ndarray], rising:
     size = len(seeds)
     found: list[list[np.ndarray]] = [[] for _ in range(size)]
     if not rising:
-        found[0].append(np.array([len(text) - 1]))  # the end itself has nothing to induce it
+        found[0].append(np.array([len(text) - 1], np.int32))  # the end itself has nothing to induce it
 
     def spread(wave: np.ndarray) -> None:
         before = wave[wave > 0] - 1
@@ -42,7 +42,7 @@ def _sweep(text: np.ndarray, moves: np.ndarray, seeds: list[np.ndarray], rising:
             wave, read = np.concatenate(found[symbol][read:]), len(found[symbol])
             spread(wave)
         spread(seeds[symbol] if rising else seeds[symbol][::-1])
-    empty = np.empty(0, np.int64)
+    empty = np.empty(0, np.int32)
     joined = [np.concatenate(parts) if parts else empty for parts in found]
     return joined if rising else [part[::-1] for part in joined]
 
@@ -61,15 +61,15 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     """Start of every suffix in sorted order.  ``text`` holds small integers above 0, and 0 only at its end."""
     n, size = len(text), int(text.max()) + 1
     text = text.astype(np.int16)
-    step = np.sign(np.diff(text.astype(np.int32), append=-1))
-    differs = np.flatnonzero(step)
-    following = differs[np.searchsorted(differs, np.arange(n))]
+    step = np.diff(text, append=np.int16(-1))
+    following = np.where(step != 0, np.arange(n, dtype=np.int32), np.int32(n))
+    following = np.minimum.accumulate(following[::-1])[::-1]  # where the next different symbol is compared
     smaller = step[following] > 0
     smaller[-1] = True
     is_lms = smaller.copy()
     is_lms[0] = False
     is_lms[1:] &= ~smaller[:-1]
-    lms = np.flatnonzero(is_lms)
+    lms = np.flatnonzero(is_lms).astype(np.int32)
     if len(lms) > 1:
         first = _induce(text, smaller, lms, size)
         sorted_lms = first[is_lms[first]]
@@ -115,11 +115,11 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     suffixes are preceded by different symbols; only those are compared.
     """
     n = len(text)
-    before = np.full(n, -1, np.int64)
+    before = np.full(n, -1, np.int32)
     before[order[1:]] = order[:-1]
-    start = np.flatnonzero((before <= 0) | (text[np.arange(n) - 1] != text[before - 1]))
+    start = np.flatnonzero((before <= 0) | (np.roll(text, 1) != text[before - 1])).astype(np.int32)
     start = start[before[start] >= 0]
-    shared = np.zeros(len(start), np.int64)
+    shared = np.zeros(len(start), np.int32)
     going = np.arange(len(start))
     while len(going):
         a, b = start[going] + shared[going], before[start[going]] + shared[going]
@@ -127,6 +127,6 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
         going, a, b = going[inside], a[inside], b[inside]
         going = going[text[a] == text[b]]
         shared[going] += 1
-    reach = np.zeros(n, np.int64)
+    reach = np.zeros(n, np.int32)
     reach[start] = start + shared
-    return np.maximum(np.maximum.accumulate(reach) - np.arange(n), 0)
+    return np.maximum(np.maximum.accumulate(reach) - np.arange(n, dtype=np.int32), 0)

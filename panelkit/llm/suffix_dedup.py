@@ -35,7 +35,6 @@ from panelkit.llm.wordhash import TextBlock, blocks, gram_hashes, range_hash
 LENGTH = 100
 PIECE = 50
 BLOCK_BYTES = 6 << 20
-BLOCKS_A_SHARD = 3
 _RUN = np.dtype([("gram", "<u8"), ("run", "<u8"), ("doc", "<i8"), ("row", "<i4"), ("start", "<i4"), ("n", "<i4")])
 _SPAN = np.dtype([("row", "<i4"), ("start", "<i4"), ("n", "<i4")])
 _LAST = np.iinfo(np.int64).max
@@ -193,8 +192,8 @@ def _shared_strings(length: int) -> Callable[[pa.Table], pa.Table]:
         starts = np.cumsum(sizes + 1) - sizes - 1
         text = np.ones(int((sizes + 1).sum()) + 1, np.int16)  # 1 ends a run, 0 the shard
         text[-1] = 0
-        of = np.repeat(np.arange(len(runs)), sizes)
-        offset = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        of = np.repeat(np.arange(len(runs), dtype=np.int32), sizes)
+        offset = np.arange(len(of), dtype=np.int32) - np.repeat((np.cumsum(sizes) - sizes).astype(np.int32), sizes)
         text[starts[of] + offset] = np.frombuffer(b"".join(x.as_py() for x in table.column("bytes")), np.uint8).astype(np.int16) + 2
         rank = np.empty(len(runs), np.int64)
         rank[np.lexsort((runs["start"], runs["row"], block, runs["doc"]))] = np.arange(len(runs))
@@ -265,8 +264,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, t
     texts = texts.withColumn("key", F.xxhash64("text"))
     by_block = texts.groupBy("block")
     answers = exchange.added_up(by_block.applyInArrow(_count_anchors(length, piece, n), exchange.SENT))
-    place, shards = "block int, bucket int", n // BLOCKS_A_SHARD + 1
-    runs = by_block.cogroup(answers.groupBy("block")).applyInArrow(_repeated_runs(length, piece, shards), f"{place}, runs binary, repeats binary")
+    place = "block int, bucket int"
+    runs = by_block.cogroup(answers.groupBy("block")).applyInArrow(_repeated_runs(length, piece, n), f"{place}, runs binary, repeats binary")
     compared = runs.groupBy("bucket").applyInArrow(_compare_runs, f"{place}, repeats binary, wanted binary")
     cut = by_block.cogroup(compared.groupBy("block")).applyInArrow(_cut_out(length), f"{place}, runs binary, bytes binary")
     shared = cut.groupBy("bucket").applyInArrow(_shared_strings(length), f"{place}, repeats binary")

@@ -213,7 +213,8 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(rows, schema=_RECORDS)
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return index.select("bundle").distinct().mapInArrow(run, schema)
+    bundles = kept(index.select("bundle").distinct())
+    return bundles.repartition(max(1, bundles.count())).mapInArrow(run, schema)  # a bundle is a task's work
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

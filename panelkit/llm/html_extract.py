@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.sizes import kept
+
 SAMPLE_PAGES = 300
 EPOCHS = 12
 
@@ -247,8 +249,10 @@ def compose_pages(texts: list[str], count: int, seed: int = 0) -> list[tuple[lis
 
 def train_field(pages: DataFrame, sample: int = SAMPLE_PAGES, seed: int = 0) -> BlockField:
     """Field trained on ``sample`` composed pages with texts of at most as many pages of the collection."""
-    chosen = pages.where("html IS NOT NULL").orderBy(F.xxhash64(F.lit(seed), "page_id"), "page_id").limit(sample)
-    texts = [text for row in chosen.select("html").collect() for text, _, _ in leaf_blocks(row["html"])]
+    ids = pages.where("html IS NOT NULL AND page_id IS NOT NULL").select("page_id").distinct()
+    chosen = kept(ids.orderBy(F.xxhash64(F.lit(seed), "page_id"), "page_id").limit(sample))
+    found = pages.join(F.broadcast(chosen), "page_id", "left_semi").select("html").limit(sample)
+    texts = [text for row in found.collect() for text, _, _ in leaf_blocks(row["html"] or "")]
     field = BlockField()
     field.train(compose_pages(sorted(set(texts)), sample, seed))
     field.weights = dict(field.weights)

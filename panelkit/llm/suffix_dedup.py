@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm import exchange
 from panelkit.llm.suffix_array import permuted_common_prefixes, suffix_array
-from panelkit.llm.wordhash import TextBlock, blocks, gram_hashes, range_hash
+from panelkit.llm.wordhash import TextBlock, blocks, gram_hashes, mix, range_hash
 
 LENGTH = 100
 PIECE = 50
@@ -86,7 +86,7 @@ def _part_runs(block: TextBlock, length: int, piece: int) -> Iterator[np.ndarray
     n = np.diff(np.append(first, len(start)))
     runs = np.empty(len(first), _RUN)
     begin = start[first]
-    runs["gram"] = hashes[anchor[first]]
+    runs["gram"] = mix(~hashes[anchor[first]])  # least hashes lie close together; spread them over the buckets
     runs["run"] = range_hash(sums, begin, begin + n + length - 1) + (anchor[first] - begin).astype(np.uint64)
     runs["row"], runs["start"], runs["n"] = row[first], begin - block.bounds[row[first]], n
     yield runs

@@ -37,6 +37,7 @@ QUERY_WORDS, QUERY_PERCENT = 4, 85
 WORDS, PERCENT = 5, 80
 FRAGMENTS = 4
 CHUNK = 512
+BLOCK_BYTES = 8 << 20
 _UNITS_A_TASK = 2000
 _JUDGED = "doc_id long, n_shingles long, set_id long, prefix array<long>, shingles binary"
 
@@ -223,7 +224,7 @@ def _linked_sets(judged: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, block_bytes: int = exchange.BLOCK_BYTES) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per document ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest document id reachable over links, and

@@ -53,10 +53,12 @@ def decode_with_fallback(
 ) -> DataFrame:
     """Code to label via a ``(code, label)`` table.
 
-    An unknown code stays as the code, a blank code stays blank and a null
-    code stays null.  No broadcast hint: label tables are tiny, so Spark's
+    An unknown code stays as the code, a blank code stays blank, a null code
+    stays null and a table without the code column gets blanks.  No broadcast hint: label tables are tiny, so Spark's
     size check broadcasts them, and a large one would still join correctly.
     """
+    if code not in df.columns:
+        return df.withColumn(out, F.lit(blank))
     side = labels.select(F.col("code").alias("_code"), F.col("label").alias("_label"))
     joined = df.join(side, col(code) == F.col("_code"), "left")
     decoded = (

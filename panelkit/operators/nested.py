@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def child_count(arr: Column) -> Column:
     """Number of elements; a null array counts 0."""
-    return F.coalesce(F.size(arr), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(arr), F.lit(0)).cast("int")
 
 
 def array_preview(arr: Column, n: int, sep: str) -> Column:

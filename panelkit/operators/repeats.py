@@ -1,4 +1,4 @@
-"""Exact repeated rows found with a small shuffle."""
+"""Exact repeated rows."""
 
 from __future__ import annotations
 
@@ -11,17 +11,8 @@ from panelkit.functions.names import quote
 def repeated_rows(df: DataFrame, count: str = "copies") -> DataFrame:
     """Distinct rows of ``df`` that occur more than once, with their count (null equals null).
 
-    Two passes keep the shuffle small.  The first shuffles only a 64-bit
-    fingerprint of each row (partially aggregated) to find fingerprints seen
-    twice; the second groups, on every column, only the rows carrying such a
-    fingerprint.  Rows that merely share a fingerprint are told apart by the
-    exact grouping, so the result is exact.
+    One scan and one grouping on every column; copies in the same task are
+    counted before the shuffle, so many copies of one row cost no more than one.
     """
     columns = [F.col(quote(c)) for c in df.columns]
-    fingerprint = F.xxhash64(*columns)
-    seen_twice = (
-        df.select(fingerprint.alias("_fp")).groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    )
-    candidates = df.join(seen_twice, fingerprint == F.col("_fp"), "left_semi")
-    exact = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias(count))
-    return exact.where(F.col(count) > 1)
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(count)).where(F.col(count) > 1)

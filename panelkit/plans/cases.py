@@ -277,7 +277,7 @@ def approx_top_case_countries(
     return found.select(
         "country",
         F.col("estimate").cast("long").alias("approx_cases"),
-        (F.col("estimate") / F.col("total")).alias("share"),
+        F.try_divide("estimate", "total").alias("share"),
     )
 
 

@@ -55,7 +55,8 @@ def ingest_case_wide(spark: SparkSession, folder: str, output: str | None = None
     output = output or job_folder(spark, "ingest_case_wide", folder)
     wide = read_table(spark, folder, "case_wide", schemas.CASE_WIDE)
     quarantine_cases(wide).write.mode("overwrite").parquet(f"{output}/quarantine")
-    write_partitioned(tidy(wide), f"{output}/tidy", "year")
+    by_year = wide.hint("rebalance", "year")  # few files per year; heavy years are split
+    write_partitioned(tidy(by_year), f"{output}/tidy", "year")
     stored = spark.read.schema(schemas.TIDY_CASES).parquet(f"{output}/tidy")
     return stored.select(*schemas.TIDY_CASES.fieldNames())
 
@@ -72,7 +73,7 @@ def ingest_indicator_extract(
     missing.  Only the chosen series are read from storage.
     """
     output = output or job_folder(spark, "ingest_indicator_extract", folder)
-    long = long_values(load_extract(spark, folder, list(series)))
+    long = long_values(load_extract(spark, folder, list(series)).hint("rebalance", "series"))
     write_partitioned(long.select("economy", "series", F.col("year").cast("int"), "value"), output, "series")
     return spark.read.parquet(output).select("economy", "series", F.col("year").cast("int"), "value")
 

@@ -94,31 +94,31 @@ def forecast(panel: DataFrame, horizon: int = 3, metric: str = "CO2_Total", z: f
 def trajectory_features(panel: DataFrame, metric: str = "CO2_PerCapita", min_points: int = 5) -> DataFrame:
     """Scale-free shape of each economy's trajectory.
 
-    Per economy with ``min_points`` known values and a positive mean:
-    ``rel_slope`` (trend per year as a share of the mean), ``cv``
+    One row per economy of the panel.  With ``min_points`` known values and a
+    positive mean it has ``rel_slope`` (trend per year as a share of the mean), ``cv``
     (standard deviation over mean) and ``rel_change`` (last minus first
-    value over the mean).
+    value over the mean); otherwise these are null.
     """
-    rows = panel.where(F.col(metric).isNotNull())
     y, x = F.col(metric), F.col("Year").cast("double")
-    per = rows.groupBy("ISO3").agg(
+    reported = F.when(y.isNotNull(), F.col("Year"))
+    per = panel.groupBy("ISO3").agg(
         F.max("Country").alias("Country"),
-        F.count(F.lit(1)).alias("n_years"),
+        F.count(y).alias("n_years"),
         F.avg(y).alias("mean"),
         F.stddev_pop(y).alias("sd"),
         F.regr_slope(y, x).alias("slope"),
-        F.min_by(y, F.col("Year")).alias("first"),
-        F.max_by(y, F.col("Year")).alias("last"),
+        F.min_by(y, reported).alias("first"),
+        F.max_by(y, reported).alias("last"),
     )
-    usable = per.where((F.col("n_years") >= min_points) & (F.col("mean") > 0))
-    return usable.select(
+    mean = F.when((F.col("n_years") >= min_points) & (F.col("mean") > 0), F.col("mean"))
+    return per.select(
         "ISO3",
         "Country",
         "n_years",
         F.col("mean").alias("mean_value"),
-        (F.col("slope") / F.col("mean")).alias("rel_slope"),
-        (F.col("sd") / F.col("mean")).alias("cv"),
-        ((F.col("last") - F.col("first")) / F.col("mean")).alias("rel_change"),
+        (F.col("slope") / mean).alias("rel_slope"),
+        (F.col("sd") / mean).alias("cv"),
+        ((F.col("last") - F.col("first")) / mean).alias("rel_change"),
     )
 
 
@@ -128,7 +128,7 @@ FEATURES = ["rel_slope", "cv", "rel_change"]
 def cluster_trajectories(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means (Spark MLlib, distributed) on standardised trajectory features.
 
-    Adds ``cluster`` (0 .. k-1).  Economies with the same shape, whatever
+    Adds ``cluster`` (0 .. k-1), null for economies without a shape.  Economies with the same shape, whatever
     their level, fall in the same cluster.
     """
     from pyspark.ml import Pipeline
@@ -142,8 +142,10 @@ def cluster_trajectories(features: DataFrame, k: int = 4, seed: int = 7) -> Data
             KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed),
         ]
     )
-    model = pipeline.fit(features)
-    return model.transform(features).drop("_raw", "_features")
+    shaped = features.dropna(subset=FEATURES)
+    clustered = pipeline.fit(shaped).transform(shaped).drop("_raw", "_features")
+    shapeless = features.where(" OR ".join(f"{name} IS NULL" for name in FEATURES))
+    return clustered.unionByName(shapeless.withColumn("cluster", F.lit(None).cast("int")))
 
 
 def backtest(panel: DataFrame, holdout: int = 3, metric: str = "CO2_Total") -> DataFrame:

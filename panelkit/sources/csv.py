@@ -64,14 +64,15 @@ def scan_csv(
 ) -> DataFrame:
     """Read headed CSV into ``schema``: tokens become null, then cells are cast.
 
-    Columns are taken by position from the declared schema, which must list
+    Quoted text may hold line breaks, so a file is read by one task; land large
+    tables as many part files.  Columns are taken by position from the declared schema, which must list
     them in header order.  Text other than the tokens is kept exactly,
     white space included.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
     raw = (
         spark.read.options(**_DIALECT)
-        .option("mode", "FAILFAST")
+        .option("multiLine", "true").option("mode", "FAILFAST")
         .schema(text_schema)
         .csv(path)
     )
@@ -87,7 +88,7 @@ def scan_csv_inferred(spark: SparkSession, path: str, tokens: list[str] = NA_TOK
     given the narrowest of int, bigint, double or string that holds all its
     remaining cells.  The type choice costs one extra pass over the file.
     """
-    raw = spark.read.options(**_DIALECT).option("mode", "FAILFAST").option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**_DIALECT).option("multiLine", "true").option("mode", "FAILFAST").option("inferSchema", "false").csv(path)
     cleaned = raw.select([null_tokens(col(c), tokens).alias(c) for c in raw.columns])
     checks = []
     for c in raw.columns:

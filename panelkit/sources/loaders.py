@@ -1,15 +1,16 @@
 """Guarded loads: typed empty tables on failure, both-or-neither label tables.
 
-Spark is lazy, so these guards catch only the errors raised while a path
-or schema is resolved (a missing path, an unreadable footer).  Errors raised
-later, while rows are read, still fail the job that reads them.
+The guards resolve a table's own schema before the declared one is applied,
+which opens a file and so finds a missing path or an unreadable footer.  Errors
+raised later, while rows are read, still fail the job that reads them.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +20,7 @@ from panelkit.sources.tables import read_table
 
 log = logging.getLogger("panelkit.sources")
 
-_LOAD_ERRORS = (AnalysisException, OSError)
+_LOAD_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -37,11 +38,11 @@ def load_or_empty(
     declared shape instead of a failed job.
     """
     try:
+        spark.read.format(fmt).load(path).schema  # opens a file, so a bad one fails here
         df = spark.read.format(fmt).schema(schema).load(path)
-        df.schema  # resolve now, so a bad path fails here
         return df.select([F.col(f"`{f.name}`") for f in schema])
     except _LOAD_ERRORS as err:
-        log.error("could not load %s: %s", path, err)
+        log.error("could not load %s: %s", path, str(err)[:500])
         return empty_table(spark, schema)
 
 
@@ -61,11 +62,11 @@ def load_code_labels(
     parts = []
     try:
         for kind, name in tables.items():
+            read_table(spark, folder, name).schema  # opens a file, so a bad one fails here
             t = read_table(spark, folder, name, schemas.CODE_LABEL)
-            t.schema
             parts.append(t.select(F.lit(kind).alias("kind"), "code", "label"))
     except _LOAD_ERRORS as err:
-        log.error("code labels unavailable, decoding falls back to codes: %s", err)
+        log.error("code labels unavailable, decoding falls back to codes: %s", str(err)[:500])
         return empty_table(spark, schemas.CODE_LABELS)
     out = parts[0]
     for p in parts[1:]:

@@ -29,6 +29,10 @@ def read_table(
     return reader.parquet(table_path(folder, name))
 
 
+# Spark would otherwise skip files whose modification time lies a week behind the newest one's.
+_ANY_AGE = "36500d"
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
@@ -45,7 +49,7 @@ def stream_table(
     """
     path = table_path(folder, name)
     glob = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(glob)
@@ -55,7 +59,7 @@ def stream_folder(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Open a landing folder of Parquet files as a stream."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

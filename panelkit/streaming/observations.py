@@ -55,17 +55,14 @@ def latest_values_stream(records: DataFrame) -> DataFrame:
     return latest.select(*KEY, F.col("w.value").alias("value"), F.col("w.last_updated").alias("last_updated"))
 
 
-def day_counts_stream(records: DataFrame, dedupe_within: str = "2 days") -> DataFrame:
+def day_counts_stream(records: DataFrame) -> DataFrame:
     """Streaming record and late-record counts per series and UTC release day.
 
-    Exact repeats are dropped by a streaming deduplication on every column.
-    Repeats carry the same ``loaded_at``, so a watermark on ``loaded_at``
-    bounds the deduplication state: a record is remembered for
-    ``dedupe_within`` of arrival time.  Records are expected in arrival
-    order; one arriving more than ``dedupe_within`` behind the newest seen
-    would be discarded by the watermark.
+    Exact repeats count once and no record is ever too late, so there is no
+    watermark: the state keeps a 128-bit fingerprint of every record seen.
     """
-    distinct = records.withWatermark("loaded_at", dedupe_within).dropDuplicates(records.columns)
+    fingerprint = {f"_print{seed}": F.xxhash64(F.lit(seed), *records.columns) for seed in (1, 2)}
+    distinct = records.withColumns(fingerprint).dropDuplicates(list(fingerprint))
     return distinct.groupBy("series", release_day(F.col("last_updated")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_if(is_late(F.col("loaded_at"), F.col("last_updated"))).alias("n_late"),

@@ -59,6 +59,12 @@ def year_of_label_sql(label: str) -> str:
     return f"CAST(replace({sql_literal(label)}, 'YR', '') AS INT)"
 
 
+def of_year(extract: DataFrame, year: int) -> DataFrame:
+    """The extract with one year's column only, so that a scan reads no other; no rows if it has no such year."""
+    chosen = [c for c in year_columns(extract) if c.replace("YR", "") == str(year)]
+    return extract.select(*ID_COLUMNS, *map(quote, chosen)) if chosen else extract.where("false")
+
+
 def long_values(extract: DataFrame) -> DataFrame:
     """One row per extract row and year cell holding a value (not null, not NaN).
 
@@ -126,9 +132,12 @@ def build_panel(
     folder: str,
     series: Mapping[str, str] = schemas.CO2_SERIES,
     extract: DataFrame | None = None,
+    year: int | None = None,
 ) -> DataFrame:
-    """The annual panel of real economies (lazy; nothing is written)."""
+    """The annual panel of real economies (lazy; nothing is written), or just one ``year`` of it."""
     ext = extract if extract is not None else load_extract(spark, folder, list(series))
+    if year is not None:
+        ext = of_year(ext, year)
     values = series_values(ext, series)
     return assemble_panel(values, decoded_dimension(spark, folder), list(series.values()))
 

@@ -168,7 +168,7 @@ def period_snapshot(
     income_groups: Sequence[str] = (),
 ) -> DataFrame:
     """Panel rows in scope that report the metric in one year."""
-    return snapshot(build_panel(spark, folder), metric, year, regions, income_groups)
+    return snapshot(build_panel(spark, folder, year=year), metric, year, regions, income_groups)
 
 
 def kpi_summary(
@@ -186,7 +186,7 @@ def kpi_summary(
     with two decimals.  An empty snapshot gives no row.
     """
     m = _metric(metric)
-    snap = snapshot(build_panel(spark, folder), m, year, regions, income_groups)
+    snap = snapshot(build_panel(spark, folder, year=year), m, year, regions, income_groups)
     reducer = F.sum(m) if m == "CO2_Total" else F.avg(m)
     scope = "Filtered" if (regions or income_groups) else "Global"
     summary = snap.agg(
@@ -213,7 +213,7 @@ def choropleth_layer(
 ) -> DataFrame:
     """Economy code, name and metric of every reporting country in scope for the map."""
     m = _metric(metric)
-    snap = snapshot(build_panel(spark, folder), m, year, regions, income_groups)
+    snap = snapshot(build_panel(spark, folder, year=year), m, year, regions, income_groups)
     return snap.select("ISO3", "Country", F.col(m).alias("value"))
 
 
@@ -227,7 +227,7 @@ def top_emitters(
     k: int = 5,
 ) -> DataFrame:
     """The ``k`` largest countries in scope for a year by the metric: the default comparison set."""
-    return top_in_year(build_panel(spark, folder), metric, year, regions, income_groups, k)
+    return top_in_year(build_panel(spark, folder, year=year), metric, year, regions, income_groups, k)
 
 
 def top_reporting_ranked(
@@ -241,7 +241,7 @@ def top_reporting_ranked(
 ) -> DataFrame:
     """The ``k`` largest reporting countries with their bar order by ascending total."""
     m = _metric(metric)
-    snap = snapshot(build_panel(spark, folder), m, year, regions, income_groups)
+    snap = snapshot(build_panel(spark, folder, year=year), m, year, regions, income_groups)
     ranked = top_k(
         snap.select("ISO3", "Country", F.col(m).alias("value")),
         [F.col("value").desc(), F.col("ISO3").asc()],

@@ -51,3 +51,17 @@ def test_measure_names_are_decoded_at_planning_time(spark, folder):
 def test_partial_aggregation_before_the_case_shuffle(spark, folder):
     p = plan(cases.case_sex_share(spark, folder))
     assert "partial_sum" in p
+
+
+@pytest.mark.parametrize(
+    "question", [panel.period_snapshot, panel.kpi_summary, panel.choropleth_layer, panel.top_emitters, panel.top_reporting_ranked]
+)
+def test_a_given_year_reads_one_year_column(spark, folder, question):
+    scan = plan(question(spark, folder, year=2019))
+    assert "YR2019" in scan and "YR2018" not in scan
+
+
+def test_a_given_year_gives_the_same_rows(spark, folder):
+    whole = panel.snapshot(build_panel(spark, folder), "CO2_Total", 2010).collect()
+    assert whole and sorted(panel.period_snapshot(spark, folder, year=2010).collect()) == sorted(whole)
+    assert panel.period_snapshot(spark, folder, year=1800).collect() == []

@@ -42,7 +42,7 @@ def sent(block: int, kinds: list[tuple[np.ndarray, np.ndarray]], buckets: int) -
             "block": pa.array([block] * len(rows), pa.int32()), "n": pa.array(n, pa.int32()), "bucket": pa.array(bucket, pa.int32()),
             "hashes": pa.array(hashes, pa.binary()), "counts": pa.array(counts, pa.binary()),
         }
-    )
+    )
 
 
 def _add_up(table: pa.Table) -> pa.Table:
@@ -59,7 +59,7 @@ def _add_up(table: pa.Table) -> pa.Table:
             "known": pa.array([int((total > 0).sum())] * len(parts), pa.int64()),
             "total": pa.array([int(total.sum())] * len(parts), pa.int64()),
         }
-    )
+    )
 
 
 def added_up(rows: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def _walk(order: int, backoff: float) -> Callable[[pa.Table, pa.Table], pa.Table
                 "train_tokens": pa.array(np.full(len(tokens.counts), n_tokens, np.int64)),
                 "base_score": pa.array(add(base)), "score": pa.array(add(np.log10(chance))),
             }
-        )
+        )
 
     return run
 

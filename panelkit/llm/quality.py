@@ -76,7 +76,7 @@ class PassageNet:
             "encode": new(N_FEATURES, hidden), "encode_0": np.zeros(hidden, np.float32),
             "look": new(hidden, hidden), "gate": new(hidden, hidden), "attend": new(hidden), "score": new(hidden),
             "score_0": np.zeros(1, np.float32),
-        }
+        }
 
     def forward(self, features: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, tuple]:
         """Score of each document, whose passages start at ``first``."""
@@ -107,7 +107,7 @@ class PassageNet:
             "encode": x.T @ to_encoded, "encode_0": to_encoded.sum(axis=0),
             "look": encoded.T @ to_look, "gate": encoded.T @ to_gate, "attend": (look * gate).T @ to_logit,
             "score": pooled.T @ gap, "score_0": gap.sum(keepdims=True),
-        }
+        }
 
     def train(self, features: list[np.ndarray], labels: np.ndarray, epochs: int = 25, batch: int = 64, seed: int = 0) -> None:
         """Fit document labels by Adam with some weight decay."""

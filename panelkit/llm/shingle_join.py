@@ -103,7 +103,7 @@ def _judge(n: int, percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 "doc_id": texts.column("doc_id"), "n_shingles": pa.array(sets.counts.astype(np.int64)), "set_id": pa.array(ids.view(np.int64)),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())), "shingles": pa.array(shingles, pa.binary()),
             }
-        )
+        )
 
     return run
 
@@ -156,7 +156,7 @@ def _partial_overlaps(table: pa.Table) -> pa.Table:
             "task": pa.array([task] * len(rows), pa.int64()), "unit": pa.array(unit, pa.int64()),
             "fragment": pa.array([fragment] * len(rows), pa.int32()), "overlap": pa.array(overlap, pa.binary()),
         }
-    )
+    )
 
 
 def _link(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:

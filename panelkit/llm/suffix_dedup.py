@@ -246,7 +246,7 @@ def _remove(length: int, texts_too: bool) -> Callable[[pa.Table, pa.Table], pa.T
                 "doc_id": texts.column("doc_id"), "n_bytes": pa.array(sizes.astype(np.int64)), "n_removed": pa.array(removed.astype(np.int64)),
                 "n_spans": pa.array(n_spans.astype(np.int64)), "kept_sha256": pa.array([hashlib.sha256(k).hexdigest() for k in kept]),
             }
-        )
+        )
         return out.append_column("kept", pa.array(kept, pa.binary())) if texts_too else out
 
     return run

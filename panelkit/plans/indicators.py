@@ -98,11 +98,11 @@ def decoded_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns ``id, name, aggregate, Region, IncomeGroup``.  A code with a
     label becomes the label, an unknown code stays the code, ``''`` stays
-    ``''``.  If either label table cannot be read, all codes stay codes.
+    ``''``, and a code column that the table lacks reads as ``''``.  If either
+    label table cannot be read, all codes stay codes.
     """
-    dim = read_table(spark, folder, ECONOMY_TABLE, schemas.ECONOMY_META).select(
-        "id", "name", "aggregate", "region", "incomeLevel"
-    )
+    dim = read_table(spark, folder, ECONOMY_TABLE)
+    dim = dim.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ECONOMY_DIM if f.name in dim.columns])
     labels = load_code_labels(spark, folder)
     decoded = decode_dimension(
         dim, labels, {"Region": ("region", "region"), "IncomeGroup": ("incomeLevel", "income")}

@@ -1,9 +1,9 @@
 """Questions asked of the emissions panel.
 
-Each job builds the panel lazily from the folder's tables (see
-:mod:`panelkit.plans.indicators`) and answers one dashboard question:
-scope options, the default year, a year's snapshot, KPIs, rankings and
-trends.  Scalars that depend on the data (the default year, a row count)
+Each job answers one dashboard question: scope options, the default year, a
+year's snapshot, KPIs, rankings and trends.  It asks the panel given as
+``stored`` (see :func:`panelkit.plans.ingest.stored_panel`), or else builds
+one lazily from the folder's tables.  Scalars that depend on the data (the default year, a row count)
 enter the plan as scalar subqueries, never as values collected by the
 caller.
 
@@ -11,9 +11,8 @@ Scope filters follow the dashboard: an empty region or income-group list
 means no filter on that column; a non-empty list keeps only rows whose
 value is in it, so a null never matches.
 
-Windows partitioned by economy hold at most one row per year, and windows
-partitioned by year at most one row per economy, so no window group grows
-with the number of records.
+Windows partitioned by economy hold at most one row per year.  Ranks within a
+year are computed in several tasks, as a year has a row for every economy.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from panelkit.functions.names import col
 from panelkit.functions.numbers import default_period, format_metric
 from panelkit.operators.filters import filter_optional
 from panelkit.operators.ordering import with_position
+from panelkit.operators.sorted_groups import BEFORE, WHOLE, split_groups, within_part
 from panelkit.operators.summarize import bar_order, top_k
 from panelkit.plans.indicators import INDICATOR_PANEL_SQL, build_panel
 
@@ -132,30 +132,30 @@ def trends(panel: DataFrame, metric: str, names: DataFrame | Sequence[str] | Non
 # ---------------------------------------------------------------- jobs
 
 
-def indicator_panel_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The panel as a lazy view (see :func:`panelkit.plans.ingest.indicator_panel` for the written table)."""
-    return build_panel(spark, folder)
+def panel_of(spark: SparkSession, folder: str, stored: DataFrame | None, year: int | None = None) -> DataFrame:
+    """The stored panel when there is one, else a panel built from the folder's tables (only ``year`` if given)."""
+    return build_panel(spark, folder, year=year) if stored is None else stored
 
 
-def panel_scope_options(spark: SparkSession, folder: str) -> DataFrame:
+def panel_scope_options(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Region and income-group choices without null or blank values, sorted."""
-    panel = build_panel(spark, folder)
+    panel = panel_of(spark, folder, stored)
     return panel.agg(
         F.sort_array(F.collect_set(F.when(F.col("Region") != "", F.col("Region")))).alias("regions"),
         F.sort_array(F.collect_set(F.when(F.col("IncomeGroup") != "", F.col("IncomeGroup")))).alias("income_groups"),
     )
 
 
-def default_year(spark: SparkSession, folder: str, cutoff: int = 2020, lag: int = 3) -> DataFrame:
+def default_year(spark: SparkSession, folder: str, cutoff: int = 2020, lag: int = 3, stored: DataFrame | None = None) -> DataFrame:
     """Year bounds of the whole panel and the default year allowing for reporting lag."""
-    return year_bounds(build_panel(spark, folder), cutoff, lag)
+    return year_bounds(panel_of(spark, folder, stored), cutoff, lag)
 
 
 def scope_country_options(
-    spark: SparkSession, folder: str, regions: Sequence[str] = (), income_groups: Sequence[str] = ()
+    spark: SparkSession, folder: str, regions: Sequence[str] = (), income_groups: Sequence[str] = (), stored: DataFrame | None = None
 ) -> DataFrame:
     """Sorted distinct country names in scope, null last, with their position."""
-    names = in_scope(build_panel(spark, folder), regions, income_groups).select("Country").distinct()
+    names = in_scope(panel_of(spark, folder, stored), regions, income_groups).select("Country").distinct()
     return with_position(names, [F.col("Country").asc_nulls_last()]).select("position", "Country")
 
 
@@ -166,9 +166,10 @@ def period_snapshot(
     year: int | None = None,
     regions: Sequence[str] = (),
     income_groups: Sequence[str] = (),
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Panel rows in scope that report the metric in one year."""
-    return snapshot(build_panel(spark, folder, year=year), metric, year, regions, income_groups)
+    return snapshot(panel_of(spark, folder, stored, year=year), metric, year, regions, income_groups)
 
 
 def kpi_summary(
@@ -178,6 +179,7 @@ def kpi_summary(
     year: int | None = None,
     regions: Sequence[str] = (),
     income_groups: Sequence[str] = (),
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Headline figure of a snapshot: total or plain mean, its text and the reporting count.
 
@@ -186,7 +188,7 @@ def kpi_summary(
     with two decimals.  An empty snapshot gives no row.
     """
     m = _metric(metric)
-    snap = snapshot(build_panel(spark, folder, year=year), m, year, regions, income_groups)
+    snap = snapshot(panel_of(spark, folder, stored, year=year), m, year, regions, income_groups)
     reducer = F.sum(m) if m == "CO2_Total" else F.avg(m)
     scope = "Filtered" if (regions or income_groups) else "Global"
     summary = snap.agg(
@@ -210,10 +212,11 @@ def choropleth_layer(
     year: int | None = None,
     regions: Sequence[str] = (),
     income_groups: Sequence[str] = (),
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Economy code, name and metric of every reporting country in scope for the map."""
     m = _metric(metric)
-    snap = snapshot(build_panel(spark, folder, year=year), m, year, regions, income_groups)
+    snap = snapshot(panel_of(spark, folder, stored, year=year), m, year, regions, income_groups)
     return snap.select("ISO3", "Country", F.col(m).alias("value"))
 
 
@@ -225,9 +228,10 @@ def top_emitters(
     regions: Sequence[str] = (),
     income_groups: Sequence[str] = (),
     k: int = 5,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` largest countries in scope for a year by the metric: the default comparison set."""
-    return top_in_year(build_panel(spark, folder, year=year), metric, year, regions, income_groups, k)
+    return top_in_year(panel_of(spark, folder, stored, year=year), metric, year, regions, income_groups, k)
 
 
 def top_reporting_ranked(
@@ -238,10 +242,11 @@ def top_reporting_ranked(
     regions: Sequence[str] = (),
     income_groups: Sequence[str] = (),
     k: int = 10,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` largest reporting countries with their bar order by ascending total."""
     m = _metric(metric)
-    snap = snapshot(build_panel(spark, folder, year=year), m, year, regions, income_groups)
+    snap = snapshot(panel_of(spark, folder, stored, year=year), m, year, regions, income_groups)
     ranked = top_k(
         snap.select("ISO3", "Country", F.col(m).alias("value")),
         [F.col("value").desc(), F.col("ISO3").asc()],
@@ -254,13 +259,13 @@ def top_reporting_ranked(
 
 
 def entity_trends(
-    spark: SparkSession, folder: str, metric: str = "CO2_Total", names: Sequence[str] | None = None
+    spark: SparkSession, folder: str, metric: str = "CO2_Total", names: Sequence[str] | None = None, stored: DataFrame | None = None
 ) -> DataFrame:
     """All years of the metric for the named countries from the unfiltered panel.
 
     ``names=None`` shows every named economy; an empty list shows none.
     """
-    return trends(build_panel(spark, folder), metric, names)
+    return trends(panel_of(spark, folder, stored), metric, names)
 
 
 def default_comparison(
@@ -269,16 +274,17 @@ def default_comparison(
     metric: str = "CO2_Total",
     regions: Sequence[str] = (),
     income_groups: Sequence[str] = (),
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Trends of the five top countries in scope at the panel's default year."""
-    panel = build_panel(spark, folder)
+    panel = panel_of(spark, folder, stored)
     top = top_in_year(panel, metric, None, regions, income_groups, 5).select("Country")
     return trends(panel, metric, top)
 
 
-def panel_smoke_report(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+def panel_smoke_report(spark: SparkSession, folder: str, n: int = 5, stored: DataFrame | None = None) -> DataFrame:
     """First rows in name and year order with the panel's row and column counts."""
-    panel = build_panel(spark, folder)
+    panel = panel_of(spark, folder, stored)
     first = top_k(
         panel,
         [F.col("Country").asc_nulls_last(), F.col("Year").asc(), F.col("ISO3").asc()],
@@ -294,9 +300,9 @@ def panel_smoke_report(spark: SparkSession, folder: str, n: int = 5) -> DataFram
     )
 
 
-def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def panel_coverage(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Reporting counts per metric for every year of the panel's span, gaps included."""
-    panel = build_panel(spark, folder)
+    panel = panel_of(spark, folder, stored)
     per_year = panel.groupBy("Year").agg(
         F.count("CO2_Total").alias("n_total"), F.count("CO2_PerCapita").alias("n_per_capita")
     )
@@ -319,19 +325,19 @@ def _group_year_summary(panel: DataFrame, group: str) -> DataFrame:
     )
 
 
-def region_year_totals(spark: SparkSession, folder: str) -> DataFrame:
+def region_year_totals(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Per region and year: total, unweighted mean per capita and reporting counts."""
-    return _group_year_summary(build_panel(spark, folder), "Region")
+    return _group_year_summary(panel_of(spark, folder, stored), "Region")
 
 
-def income_group_year_summary(spark: SparkSession, folder: str) -> DataFrame:
+def income_group_year_summary(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Per income group and year: total, unweighted mean per capita and reporting counts."""
-    return _group_year_summary(build_panel(spark, folder), "IncomeGroup")
+    return _group_year_summary(panel_of(spark, folder, stored), "IncomeGroup")
 
 
-def region_share_of_total(spark: SparkSession, folder: str) -> DataFrame:
+def region_share_of_total(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Each region's share of the year's summed total emissions."""
-    rows = build_panel(spark, folder).where(F.col("CO2_Total").isNotNull())
+    rows = panel_of(spark, folder, stored).where(F.col("CO2_Total").isNotNull())
     totals = rows.groupBy("Region", "Year").agg(F.sum("CO2_Total").alias("total"))
     year_sum = F.sum("total").over(Window.partitionBy("Year"))
     return totals.select(
@@ -339,10 +345,10 @@ def region_share_of_total(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def panel_yoy_change(spark: SparkSession, folder: str, metric: str = "CO2_Total") -> DataFrame:
+def panel_yoy_change(spark: SparkSession, folder: str, metric: str = "CO2_Total", stored: DataFrame | None = None) -> DataFrame:
     """Change of the metric against the same economy's value one year earlier."""
     m = _metric(metric)
-    panel = build_panel(spark, folder)
+    panel = panel_of(spark, folder, stored)
     prev = F.max(m).over(Window.partitionBy("ISO3").orderBy("Year").rangeBetween(-1, -1))
     out = panel.select("ISO3", "Year", F.col(m).alias("value"), prev.alias("previous"))
     change = F.col("value") - F.col("previous")
@@ -356,23 +362,24 @@ def panel_yoy_change(spark: SparkSession, folder: str, metric: str = "CO2_Total"
     )
 
 
-def panel_rank_by_year(spark: SparkSession, folder: str, metric: str = "CO2_Total") -> DataFrame:
-    """Rank of every reporting country within its year; ties share a rank."""
+def panel_rank_by_year(
+    spark: SparkSession, folder: str, metric: str = "CO2_Total", stored: DataFrame | None = None
+) -> DataFrame:
+    """Rank of every reporting country within its year; ties share a rank.
+
+    A year with many countries is ranked in several tasks.
+    """
     m = _metric(metric)
-    rows = build_panel(spark, folder).where(F.col(m).isNotNull())
-    by_year = Window.partitionBy("Year")
-    return rows.select(
-        "Year",
-        "ISO3",
-        F.col(m).alias("value"),
-        F.rank().over(by_year.orderBy(F.col(m).desc())).cast("int").alias("rank"),
-        F.count(F.lit(1)).over(by_year).alias("n"),
-    )
+    rows = panel_of(spark, folder, stored).where(F.col(m).isNotNull()).select("Year", "ISO3", F.col(m).alias("value"))
+    largest_first = [F.col("value").desc()]
+    split = split_groups(rows, "Year", largest_first, F.lit(1))
+    rank = F.col(BEFORE) + F.rank().over(within_part("Year", largest_first))
+    return split.select("Year", "ISO3", "value", rank.cast("int").alias("rank"), F.col(WHOLE).alias("n"))
 
 
-def panel_missing_years(spark: SparkSession, folder: str) -> DataFrame:
+def panel_missing_years(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """First and last year of each economy and how many years between lack a row."""
-    per = build_panel(spark, folder).groupBy("ISO3").agg(
+    per = panel_of(spark, folder, stored).groupBy("ISO3").agg(
         F.min("Year").alias("first_year"), F.max("Year").alias("last_year"), F.count(F.lit(1)).alias("n_years")
     )
     return per.withColumn(
@@ -380,17 +387,17 @@ def panel_missing_years(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cumulative_emissions(spark: SparkSession, folder: str) -> DataFrame:
+def cumulative_emissions(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Running total of emissions of each economy over its years."""
     w = Window.partitionBy("ISO3").orderBy("Year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return build_panel(spark, folder).select(
+    return panel_of(spark, folder, stored).select(
         "ISO3", "Year", "CO2_Total", F.sum("CO2_Total").over(w).alias("cumulative")
     )
 
 
-def latest_reported_values(spark: SparkSession, folder: str) -> DataFrame:
+def latest_reported_values(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Most recent year reporting each metric per economy, with that value."""
-    panel = build_panel(spark, folder)
+    panel = panel_of(spark, folder, stored)
 
     def latest(m: str):
         year = F.when(F.col(m).isNotNull(), F.col("Year"))
@@ -407,9 +414,9 @@ def latest_reported_values(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def emission_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
+def emission_trend_slope(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Least-squares line of total emissions on year per economy (two years at least)."""
-    rows = build_panel(spark, folder).where(F.col("CO2_Total").isNotNull())
+    rows = panel_of(spark, folder, stored).where(F.col("CO2_Total").isNotNull())
     y, x = F.col("CO2_Total"), F.col("Year").cast("double")
     fit = rows.groupBy("ISO3").agg(
         F.count(F.lit(1)).alias("n"),
@@ -422,7 +429,7 @@ def emission_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_metric_quantiles(
-    spark: SparkSession, folder: str, metric: str = "CO2_PerCapita", accuracy: int = 10000
+    spark: SparkSession, folder: str, metric: str = "CO2_PerCapita", accuracy: int = 10000, stored: DataFrame | None = None
 ) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of the metric across countries per year.
 
@@ -431,7 +438,7 @@ def approx_metric_quantiles(
     ``n / accuracy``.
     """
     m = _metric(metric)
-    rows = build_panel(spark, folder).where(F.col(m).isNotNull())
+    rows = panel_of(spark, folder, stored).where(F.col(m).isNotNull())
     q = F.percentile_approx(m, [0.1, 0.5, 0.9], accuracy)
     return rows.groupBy("Year").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "Year", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90")
@@ -441,14 +448,14 @@ def approx_metric_quantiles(
 ROLLUP_LEVELS = {0: "region_income", 1: "region", 2: "income", 3: "all"}
 
 
-def region_income_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def region_income_rollup(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Per year: totals by region and income group, by region, by income group and overall.
 
     One grouping-sets aggregate (each row is expanded once per level before
     the partial aggregation).  ``level`` tells the levels apart, so a null
     Region of unknown economies is not confused with the all-regions total.
     """
-    rows = build_panel(spark, folder)
+    rows = panel_of(spark, folder, stored)
     sets = [["Year", "Region", "IncomeGroup"], ["Year", "Region"], ["Year", "IncomeGroup"], ["Year"]]
     level = F.grouping_id("Year", "Region", "IncomeGroup")
     names = F.create_map(*[x for k, v in ROLLUP_LEVELS.items() for x in (F.lit(k), F.lit(v))])

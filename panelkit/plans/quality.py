@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.functions.names import quote
+from panelkit.functions.text import sql_literal
 from panelkit.operators.repeats import repeated_rows
 from panelkit.plans.cases import load_cases
 from panelkit.plans.indicators import (
@@ -234,6 +235,25 @@ def period_label_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def case_keying_errors(spark: SparkSession, folder: str, factor: int = 100) -> DataFrame:
+    """Counts above ``factor`` times the median of their country code and measure, and above 100.
+
+    All medians of a code come from one aggregate that counts equal cells in
+    each task first.
+    """
+    wide = load_cases(spark, folder)
+    measures = wide.columns[4:]
+    medians = wide.groupBy(F.col("iso3").alias("_iso3")).agg(
+        *[F.expr(f"median({quote(m)}) AS {quote('_' + m)}") for m in measures]
+    )
+    cells = ", ".join(
+        f"struct({sql_literal(m)} AS measure, CAST({quote(m)} AS BIGINT) AS cases, {quote('_' + m)} AS typical)" for m in measures
+    )
+    suspect = f"filter(array({cells}), c -> c.cases > 100 AND c.cases > {factor} * c.typical)"
+    joined = wide.join(medians, wide["iso3"].eqNullSafe(medians["_iso3"]))
+    return joined.selectExpr("iso3", "country", "CAST(year AS INT) AS year", f"inline({suspect})")
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 CASE_DUPLICATE_RETURNS_SQL = """
@@ -335,3 +355,10 @@ SELECT e.series, COUNT(*) AS n_rows, COUNT(DISTINCT e.economy) AS n_economies,
        ANY_VALUE(c.first_year) AS first_year, ANY_VALUE(c.last_year) AS last_year
 FROM indicator_extract e LEFT JOIN cells c ON c.series = e.series GROUP BY e.series
 """
+
+CASE_KEYING_ERRORS_SQL = """
+WITH long AS (UNPIVOT case_wide ON COLUMNS(* EXCLUDE (country, iso2, iso3, year)) INTO NAME measure VALUE cases),
+t AS (SELECT iso3, measure, median(cases) AS typical FROM long GROUP BY ALL)
+SELECT l.iso3, country, year, l.measure, cases, typical
+FROM long l JOIN t ON t.iso3 = l.iso3 AND t.measure = l.measure WHERE cases > 100 AND cases > 100 * typical
+"""

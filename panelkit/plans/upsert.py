@@ -5,9 +5,11 @@ date by :func:`panelkit.streaming.observations.latest_observations_stream`
 (whose checkpoint is the saved progress).  A non-null feed value replaces
 that metric of the panel row ``(ISO3 = economy, Year)``; null feed values
 change nothing; feed keys missing from the panel are inserted with the
-dimension's attributes unless the economy is an aggregate.  The merge is a
-pure function of the stored panel and the feed, so running it again with
-the same feed writes the same table.
+dimension's attributes unless the economy is an aggregate.
+
+The stored panel is a log of changed rows (see
+:mod:`panelkit.streaming.changelog`): a merge adds a batch and rewrites
+nothing, so a panel handed out earlier stays readable.
 """
 
 from __future__ import annotations
@@ -17,12 +19,26 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.plans.indicators import DECODED_DIMENSION_SQL, INDICATOR_PANEL_SQL, decoded_dimension
-from panelkit.plans.ingest import indicator_panel, spark_read
-from panelkit.plans.observations import LATEST_OBSERVATIONS_SQL
+from panelkit.plans.indicators import (
+    DECODED_DIMENSION_SQL,
+    INDICATOR_PANEL_SQL,
+    build_panel,
+    decoded_dimension,
+)
+from panelkit.plans.observations import KEY, LATEST_OBSERVATIONS_SQL
 from panelkit.session import job_folder
 from panelkit.sources import schemas
-from panelkit.streaming.observations import latest_observations_stream
+from panelkit.streaming.changelog import (
+    changed_rows,
+    changelog_writer,
+    current_rows,
+    maintained_rows,
+    newest_batch,
+)
+from panelkit.streaming.observations import LATEST_SCHEMA, latest_observations_stream
+
+PANEL_KEY = ["ISO3", "Year"]
+SEED = 0  # batch holding the panel as first built
 
 
 def feed_values(feed: DataFrame, series: Mapping[str, str] = schemas.CO2_SERIES) -> DataFrame:
@@ -36,13 +52,14 @@ def feed_values(feed: DataFrame, series: Mapping[str, str] = schemas.CO2_SERIES)
 def merge_feed(
     panel: DataFrame, feed: DataFrame, dimension: DataFrame, series: Mapping[str, str] = schemas.CO2_SERIES
 ) -> DataFrame:
-    """The panel with feed values merged in (one full outer join on ISO3 and Year).
+    """The panel rows that the feed changes or adds, as they read after the merge.
 
-    New keys take their attributes from ``dimension`` (joined to the feed
-    side only); new keys of aggregate economies are not inserted.
+    New keys take their attributes from ``dimension``; new keys of aggregate
+    economies are not inserted.
     """
     metrics = list(series.values())
     vals = feed_values(feed, series)
+    vals = vals.where(" OR ".join(f"{m} IS NOT NULL" for m in metrics))
     vals = vals.join(dimension, vals["economy"] == dimension["id"], "left").select(
         F.col("economy").alias("f_iso3"),
         F.col("year").alias("f_year"),
@@ -52,34 +69,39 @@ def merge_feed(
         F.col("IncomeGroup").alias("f_income"),
         F.col("aggregate").alias("f_aggregate"),
     )
-    joined = panel.join(
-        vals, (panel["ISO3"] == vals["f_iso3"]) & (panel["Year"] == vals["f_year"]), "full_outer"
-    ).where(F.col("ISO3").isNotNull() | ~F.coalesce(F.col("f_aggregate"), F.lit(False)))
+    same = (panel["ISO3"] == vals["f_iso3"]) & (panel["Year"] == vals["f_year"])
     known = F.col("ISO3").isNotNull()
+    joined = vals.join(panel, same, "left").where(known | ~F.coalesce(F.col("f_aggregate"), F.lit(False)))
     return joined.select(
-        F.coalesce("ISO3", "f_iso3").alias("ISO3"),
+        F.col("f_iso3").alias("ISO3"),
         F.when(known, F.col("Country")).otherwise(F.col("f_country")).alias("Country"),
         F.when(known, F.col("Region")).otherwise(F.col("f_region")).alias("Region"),
         F.when(known, F.col("IncomeGroup")).otherwise(F.col("f_income")).alias("IncomeGroup"),
-        F.coalesce("Year", "f_year").cast("int").alias("Year"),
+        F.col("f_year").cast("int").alias("Year"),
         *[F.coalesce(f"f_{m}", m).cast("double").alias(m) for m in metrics],
     )
 
 
 def panel_upsert_from_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge the streamed latest indicator values into the stored panel and store the result.
+    """Merge newly released indicator values into the stored panel and return it.
 
-    The stored panel is written first (see
-    :func:`panelkit.plans.ingest.indicator_panel`); the feed stream resumes
-    from its checkpoint; the merged panel is written with overwrite, so a
-    rerun with the same feed leaves the same table.
+    The first run stores the panel as built from the extract.  Every run then
+    reads the feed on from where it stopped and adds the panel rows that
+    changed.  Without new releases a run writes nothing.
     """
     output = output or job_folder(spark, "panel_upsert_from_feed", folder)
-    panel = indicator_panel(spark, folder)
-    feed = latest_observations_stream(spark, folder)
-    merged = merge_feed(panel, feed, decoded_dimension(spark, folder))
-    merged.write.mode("overwrite").parquet(output)
-    return spark_read(spark, output)
+    table, feed = f"{output}/panel", f"{output}/feed"
+    merged = newest_batch(spark, table)
+    if merged is None:
+        merged = SEED
+        changelog_writer(table)(build_panel(spark, folder), SEED)
+    latest_observations_stream(spark, folder, state=feed)
+    newest = newest_batch(spark, f"{feed}/table")
+    if newest is not None and newest + 1 > merged:  # feed batch n becomes panel batch n + 1
+        news = changed_rows(spark, f"{feed}/table", KEY, LATEST_SCHEMA, after=merged - 1)
+        stored = current_rows(spark, table, PANEL_KEY, schemas.PANEL)
+        changelog_writer(table)(merge_feed(stored, news, decoded_dimension(spark, folder)), newest + 1)
+    return maintained_rows(spark, table, PANEL_KEY, schemas.PANEL).select(*schemas.PANEL_COLUMNS)
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

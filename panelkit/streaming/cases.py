@@ -11,7 +11,7 @@ from panelkit.plans.cases import CASE_TABLE
 from panelkit.session import job_folder
 from panelkit.sources import schemas
 from panelkit.sources.tables import stream_table
-from panelkit.streaming.changelog import current_rows, run_available
+from panelkit.streaming.changelog import maintained_rows, run_available
 
 TOTALS_SCHEMA = T.StructType(
     [T.StructField("country", T.StringType()), T.StructField("cases", T.LongType())]
@@ -46,4 +46,4 @@ def case_totals_stream(
     state = state or job_folder(spark, "case_totals_stream", folder)
     stream = stream_table(spark, folder, CASE_TABLE, schemas.CASE_WIDE, max_files_per_trigger)
     run_available(country_totals_stream(stream), f"{state}/table", f"{state}/checkpoint")
-    return current_rows(spark, f"{state}/table", ["country"], TOTALS_SCHEMA)
+    return maintained_rows(spark, f"{state}/table", ["country"], TOTALS_SCHEMA)

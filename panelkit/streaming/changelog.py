@@ -4,10 +4,9 @@ A streaming aggregation in update mode emits, in each micro-batch, the
 current value of every key that changed.  The sink writes that batch as its
 own folder ``batch=<id>`` of a change-log table, overwriting the folder if
 the batch is replayed after a failure, so a batch lands exactly once.  The
-current table is the row of the latest batch per key; :func:`compact` folds
-the log into a snapshot, after which readers skip the batches it covers.
-Progress (offsets
-and aggregation state) lives in the query's checkpoint folder, so a stopped
+current table is the row of the latest batch per key.  Every so many batches
+:func:`maintained_rows` folds the log into a snapshot, after which readers
+skip the batches it covers.  Progress (offsets and aggregation state) lives in the query's checkpoint folder, so a stopped
 query resumes where it left off without losing or recounting records.
 
 This needs nothing beyond Spark and Parquet.  With a table format that
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 
 BATCH = "batch"
 UPTO = "upto"
+COMPACT_EVERY = 20  # batches
 
 
 def changelog_writer(table: str):
@@ -73,22 +73,45 @@ def current_rows(spark: SparkSession, table: str, keys: Sequence[str], schema) -
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_row")
-    )
+    return _latest_per_key(rows, keys, values)
+
+
+def changed_rows(spark: SparkSession, table: str, keys: Sequence[str], schema, after: int) -> DataFrame:
+    """The latest row of every key that changed in a batch later than ``after``."""
+    log = spark.read.schema(_with_batch(schema)).parquet(table).where(F.col(BATCH) > after)
+    return _latest_per_key(log, keys, [c for c in schema.fieldNames() if c not in keys])
+
+
+def _latest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def newest_batch(spark: SparkSession, table: str) -> int | None:
+    """Id of the newest batch that holds rows, or None."""
+    try:
+        return spark.read.parquet(table).select(F.max(BATCH)).first()[0]
+    except AnalysisException:
+        return None
+
+
+def maintained_rows(
+    spark: SparkSession, table: str, keys: Sequence[str], schema, every: int = COMPACT_EVERY
+) -> DataFrame:
+    """The latest row per key, after folding the log if ``every`` batches have come since the last time."""
+    newest = newest_batch(spark, table)
+    if newest is not None and newest - (latest_snapshot(spark, table) or 0) >= every:
+        compact(spark, table, keys, schema)
+    return current_rows(spark, table, keys, schema)
+
+
 def compact(spark: SparkSession, table: str, keys: Sequence[str], schema) -> int | None:
     """Fold the change log into a snapshot of the current rows; return the batch id it covers.
 
     The snapshot is written as a new folder ``upto=<batch id>`` next to the
     log (overwritten if that id is compacted again); nothing is deleted.
     """
-    try:
-        newest = spark.read.schema(_with_batch(schema)).parquet(table).select(F.max(BATCH)).first()[0]
-    except AnalysisException:
-        return None
+    newest = newest_batch(spark, table)
     if newest is None or newest == latest_snapshot(spark, table):
         return newest
     current = current_rows(spark, table, keys, schema)

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelkit.operators.enrich import decode_dimension
+from panelkit.plans.indicators import ECONOMY_TABLE
 from panelkit.plans.observations import (
     KEY,
+    LATEST_OBSERVATIONS_SQL,
     OBS_TABLE,
     clean_records,
     is_late,
@@ -21,8 +24,11 @@ from panelkit.plans.observations import (
 )
 from panelkit.session import job_folder
 from panelkit.sources import schemas
-from panelkit.sources.tables import stream_table
-from panelkit.streaming.changelog import current_rows, run_available
+from panelkit.sources.loaders import load_code_labels
+from panelkit.sources.tables import read_table, stream_table
+from panelkit.streaming.changelog import maintained_rows, run_available
+
+TOTAL_SERIES = "EN.GHG.CO2.MT.CE.AR5"
 
 LATEST_SCHEMA = T.StructType(
     [
@@ -84,7 +90,7 @@ def latest_observations_stream(
     state = state or job_folder(spark, "latest_observations_stream", folder)
     stream = stream_table(spark, folder, OBS_TABLE, schemas.INDICATOR_OBS, max_files_per_trigger)
     run_available(latest_values_stream(stream), f"{state}/table", f"{state}/checkpoint")
-    return current_rows(spark, f"{state}/table", KEY, LATEST_SCHEMA)
+    return maintained_rows(spark, f"{state}/table", KEY, LATEST_SCHEMA)
 
 
 def release_counts_by_day(
@@ -97,4 +103,35 @@ def release_counts_by_day(
     state = state or job_folder(spark, "release_counts_by_day", folder)
     stream = stream_table(spark, folder, OBS_TABLE, schemas.INDICATOR_OBS, max_files_per_trigger)
     run_available(day_counts_stream(stream), f"{state}/table", f"{state}/checkpoint")
-    return current_rows(spark, f"{state}/table", ["series", "day"], DAY_COUNTS_SCHEMA)
+    return maintained_rows(spark, f"{state}/table", ["series", "day"], DAY_COUNTS_SCHEMA)
+
+
+def live_region_totals(
+    spark: SparkSession,
+    folder: str,
+    state: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Yearly emission total and reporting economies of each region, as released so far.
+
+    The stream keeps the latest value of every economy and year, and the
+    totals are added up from those.  So a revision replaces the earlier value
+    and a withdrawn value leaves its total.
+    """
+    state = state or job_folder(spark, "live_region_totals", folder)
+    latest = latest_observations_stream(spark, folder, state, max_files_per_trigger)
+    totals = latest.where((F.col("series") == TOTAL_SERIES) & F.col("value").isNotNull())
+    dimension = read_table(spark, folder, ECONOMY_TABLE, schemas.ECONOMY_META).select("id", "aggregate", "region")
+    labels = load_code_labels(spark, folder, {"region": "region_label"})
+    regions = decode_dimension(dimension, labels, {"Region": ("region", "region")}).select("id", "aggregate", "Region")
+    joined = totals.join(regions, F.col("economy") == F.col("id"), "left").where("aggregate IS NOT TRUE")
+    return joined.groupBy("Region", "year").agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("reporting"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+LIVE_REGION_TOTALS_SQL = f"""
+SELECT CASE WHEN region = '' THEN '' ELSE COALESCE(label, region) END AS Region, year, SUM(value) AS total, COUNT(*) AS reporting
+FROM ({LATEST_OBSERVATIONS_SQL}) o LEFT JOIN economy_meta e ON e.id = o.economy LEFT JOIN region_label r ON r.code = e.region
+WHERE series = '{TOTAL_SERIES}' AND value IS NOT NULL AND aggregate IS NOT TRUE GROUP BY 1, 2
+"""

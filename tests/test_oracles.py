@@ -9,7 +9,21 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck, rows
-from panelkit.plans import cases, catalog, indicators, ingest, loading, observations, panel, quality, trends, upsert
+from panelkit.plans import (
+    cases,
+    catalog,
+    indicators,
+    ingest,
+    loading,
+    observations,
+    panel,
+    population,
+    profiles,
+    quality,
+    releases,
+    trends,
+    upsert,
+)
 from panelkit.plans.indicators import INDICATOR_PANEL_SQL
 from panelkit.streaming import cases as stream_cases
 from panelkit.streaming import observations as stream_observations
@@ -36,6 +50,9 @@ CASES = (
     + _pairs(loading, skip=("load_economy_dim",))
     + _pairs(upsert)
     + _pairs(indicators)
+    + _pairs(population)
+    + _pairs(profiles, skip=("default_year", "indicator_panel"))
+    + _pairs(releases)
     + [
         ("indicator_panel", ingest.indicator_panel, INDICATOR_PANEL_SQL),
         ("materialized_panel", ingest.materialized_panel, INDICATOR_PANEL_SQL),
@@ -44,6 +61,7 @@ CASES = (
         ("release_counts_by_day_batch", observations.release_counts_by_day_batch, observations.RELEASE_COUNTS_BY_DAY_SQL),
         ("latest_observations_stream", stream_observations.latest_observations_stream, observations.LATEST_OBSERVATIONS_SQL),
         ("release_counts_by_day", stream_observations.release_counts_by_day, observations.RELEASE_COUNTS_BY_DAY_SQL),
+        ("live_region_totals", stream_observations.live_region_totals, stream_observations.LIVE_REGION_TOTALS_SQL),
         ("case_totals_stream", stream_cases.case_totals_stream, cases.COUNTRY_CASE_TOTALS_CASES_SQL),
         (
             "approx_reporting_economies",

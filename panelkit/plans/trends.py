@@ -7,7 +7,7 @@ records feed the panel, and no economy's rows leave its task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.plans.indicators import INDICATOR_PANEL_SQL, build_panel
@@ -42,51 +42,80 @@ def gap_fill(panel: DataFrame, metric: str = "CO2_Total") -> DataFrame:
     )
 
 
-def linear_fits(panel: DataFrame, metric: str = "CO2_Total") -> DataFrame:
-    """Least-squares line of ``metric`` on year per economy, with its residual spread.
+HALF_LIFE = 4  # years after which an observation weighs half
+_ORIGIN = 2000  # years count from here, which keeps the weights in range
 
-    One aggregate gives slope, intercept and the sums of squares; the
-    residual standard error follows from them without a second pass.
+
+def trend_fits(known: DataFrame) -> DataFrame:
+    """Weighted least-squares line per economy, in which recent years count more.
+
+    ``known`` has ``ISO3, Year`` and ``y`` (not null).  An observation's weight
+    halves every ``HALF_LIFE`` years, and every year keeps some.  The weighted
+    means and the sums around them share one shuffle.  Economies need two
+    different years.
     """
-    rows = panel.where(F.col(metric).isNotNull())
-    y, x = F.col(metric), F.col("Year").cast("double")
-    fit = rows.groupBy("ISO3").agg(
-        F.max("Country").alias("Country"),
+    x = (F.col("Year") - _ORIGIN).cast("double")
+    points = known.select("ISO3", "Year", "y", x.alias("x"), F.pow(F.lit(2.0), x / HALF_LIFE).alias("w"))
+    economy = Window.partitionBy("ISO3")
+
+    def mean(column: str) -> Column:
+        return F.sum(F.col("w") * F.col(column)).over(economy) / F.sum("w").over(economy)
+
+    centred = points.withColumns({"xbar": mean("x"), "ybar": mean("y")})
+    dx, dy = F.col("x") - F.col("xbar"), F.col("y") - F.col("ybar")
+    sums = centred.groupBy("ISO3").agg(
         F.count(F.lit(1)).alias("n"),
         F.max("Year").alias("last_year"),
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("intercept"),
-        F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
-        F.regr_avgx(y, x).alias("xbar"),
+        F.max_by("y", "Year").alias("last"),
+        F.max("xbar").alias("xbar"),
+        F.max("ybar").alias("ybar"),
+        (F.sum("w") ** 2 / F.sum(F.col("w") ** 2)).alias("points"),  # how many equal weights these are worth
+        (F.sum(F.col("w") * dx * dx) / F.sum("w")).alias("sxx"),
+        (F.sum(F.col("w") * dx * dy) / F.sum("w")).alias("sxy"),
+        (F.sum(F.col("w") * dy * dy) / F.sum("w")).alias("syy"),
+        (F.min("Year") < F.max("Year")).alias("sloped"),
+    )
+    unexplained = F.greatest(F.col("syy") - F.col("sxy") ** 2 / F.col("sxx"), F.lit(0.0))
+    return sums.where("sloped").select(
+        "ISO3",
+        "n",
+        "last_year",
+        "last",
+        "xbar",
+        "ybar",
+        "sxx",
+        "points",
+        (F.col("sxy") / F.col("sxx")).alias("slope"),
+        F.when(F.col("points") > 2, F.sqrt(unexplained * F.col("points") / (F.col("points") - 2))).alias("resid_se"),
     )
-    sse = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
-    se = F.when(F.col("n") > 2, F.sqrt(sse / (F.col("n") - 2)))
-    return fit.where(F.col("sxx") > 0).withColumn("resid_se", se)
+
+
+def trend_at(year: Column) -> Column:
+    """The fitted value in ``year``, never below 0."""
+    return F.greatest(F.lit(0.0), F.col("ybar") + F.col("slope") * (year - _ORIGIN - F.col("xbar")))
 
 
 def forecast(panel: DataFrame, horizon: int = 3, metric: str = "CO2_Total", z: float = 1.96) -> DataFrame:
-    """Next ``horizon`` years per economy from its linear trend, with a prediction band.
+    """Next ``horizon`` years per economy from its recent trend, with a prediction band.
 
     The band is ``forecast ± z * s * sqrt(1 + 1/n + (x - xbar)^2 / Sxx)``
-    (normal approximation), null with fewer than three points.  Forecasts
-    are not clipped at zero.
+    (normal approximation, weighted), null with too few points.  Neither the
+    forecast nor the band goes below 0.
     """
-    fits = linear_fits(panel, metric)
-    ahead = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    known = panel.where(F.col(metric).isNotNull()).select("ISO3", "Country", "Year", F.col(metric).alias("y"))
+    names = known.groupBy("ISO3").agg(F.max("Country").alias("Country"))
+    ahead = trend_fits(known).join(names, "ISO3").select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     year = F.col("last_year") + F.col("step")
-    point = F.col("intercept") + F.col("slope") * year.cast("double")
-    spread = F.col("resid_se") * F.sqrt(
-        1 + 1 / F.col("n") + (year.cast("double") - F.col("xbar")) ** 2 / F.col("sxx")
-    )
+    away = (year - _ORIGIN - F.col("xbar")) ** 2 / F.col("sxx")
+    band = z * F.col("resid_se") * F.sqrt(1 + (1 + away) / F.col("points"))
+    point = trend_at(year)
     return ahead.select(
         "ISO3",
         "Country",
         year.cast("int").alias("Year"),
         point.alias("forecast"),
-        (point - z * spread).alias("lower"),
-        (point + z * spread).alias("upper"),
+        F.when(band.isNotNull(), F.greatest(F.lit(0.0), point - band)).alias("lower"),
+        (point + band).alias("upper"),
         "n",
     )
 
@@ -149,34 +178,27 @@ def cluster_trajectories(features: DataFrame, k: int = 4, seed: int = 7) -> Data
 
 
 def backtest(panel: DataFrame, holdout: int = 3, metric: str = "CO2_Total") -> DataFrame:
-    """Held-out accuracy of the linear-trend forecast per economy.
+    """Held-out accuracy of the forecast per economy, beside that of repeating the last value.
 
     Each economy's last ``holdout`` reported years are held out; the line is
     fitted on the earlier ones (two distinct years at least) and scored on
-    the held-out ones.  Columns ``ISO3, n_train, n_test, mae, mape, bias``;
-    ``mape`` skips actual values of 0 and is null if none remain.
+    the held-out ones.  ``mape`` skips actual values of 0 and is null if none
+    remain; ``mae_last_value`` is the error of the last value before them.
     """
     known = panel.where(F.col(metric).isNotNull()).select("ISO3", "Year", F.col(metric).alias("y"))
     recent = F.row_number().over(Window.partitionBy("ISO3").orderBy(F.col("Year").desc()))
     split = known.withColumn("_recent", recent)
-    train = split.where(F.col("_recent") > holdout)
-    test = split.where(F.col("_recent") <= holdout)
-    x = F.col("Year").cast("double")
-    fits = train.groupBy("ISO3").agg(
-        F.count(F.lit(1)).alias("n_train"),
-        F.regr_slope("y", x).alias("slope"),
-        F.regr_intercept("y", x).alias("intercept"),
-        F.countDistinct("Year").alias("_years"),
-    ).where(F.col("_years") >= 2)
-    scored = test.join(fits, "ISO3").select(
-        "ISO3", "n_train", "y", (F.col("intercept") + F.col("slope") * x - F.col("y")).alias("err")
+    fits = trend_fits(split.where(F.col("_recent") > holdout))
+    scored = split.where(F.col("_recent") <= holdout).join(fits, "ISO3").select(
+        "ISO3", "n", "y", "last", (trend_at(F.col("Year")) - F.col("y")).alias("err")
     )
     return scored.groupBy("ISO3").agg(
-        F.max("n_train").alias("n_train"),
+        F.max("n").alias("n_train"),
         F.count(F.lit(1)).alias("n_test"),
         F.avg(F.abs("err")).alias("mae"),
         F.avg(F.when(F.col("y") != 0, F.abs(F.col("err") / F.col("y")))).alias("mape"),
         F.avg("err").alias("bias"),
+        F.avg(F.abs(F.col("last") - F.col("y"))).alias("mae_last_value"),
     )
 
 
@@ -189,7 +211,7 @@ def panel_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def emission_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
-    """Linear-trend forecast of total emissions for the next years of each economy."""
+    """Forecast of total emissions for the next years of each economy."""
     return forecast(build_panel(spark, folder), horizon, "CO2_Total")
 
 
@@ -238,14 +260,19 @@ WITH k AS (
   SELECT ISO3, Year, CO2_Total AS y,
          ROW_NUMBER() OVER (PARTITION BY ISO3 ORDER BY Year DESC) AS recent
   FROM ({INDICATOR_PANEL_SQL}) WHERE CO2_Total IS NOT NULL
+), w AS (SELECT *, pow(2, (Year - 2000) / 4.0) AS w, Year - 2000.0::DOUBLE AS x FROM k WHERE recent > 3),
+m AS (
+  SELECT ISO3, COUNT(*) AS n_train, SUM(w * x) / SUM(w) AS xb, SUM(w * y) / SUM(w) AS yb, arg_max(y, Year) AS last
+  FROM w GROUP BY ISO3 HAVING COUNT(DISTINCT Year) >= 2
 ), fits AS (
-  SELECT ISO3, COUNT(*) AS n_train, regr_slope(y, Year) AS slope, regr_intercept(y, Year) AS intercept
-  FROM k WHERE recent > 3 GROUP BY ISO3 HAVING COUNT(DISTINCT Year) >= 2
+  SELECT m.*, s.slope FROM m JOIN (
+    SELECT ISO3, SUM(w * (x - xb) * (y - yb)) / SUM(w * (x - xb) * (x - xb)) AS slope FROM w JOIN m USING (ISO3) GROUP BY ISO3
+  ) s ON s.ISO3 = m.ISO3
 ), scored AS (
-  SELECT k.ISO3, f.n_train, k.y, f.intercept + f.slope * k.Year - k.y AS err
+  SELECT k.ISO3, f.n_train, k.y, f.last, greatest(0, f.yb + f.slope * (k.Year - 2000 - f.xb)) - k.y AS err
   FROM k JOIN fits f ON f.ISO3 = k.ISO3 WHERE k.recent <= 3
 )
 SELECT ISO3, MAX(n_train) AS n_train, COUNT(*) AS n_test, AVG(abs(err)) AS mae,
-       AVG(CASE WHEN y <> 0 THEN abs(err / y) END) AS mape, AVG(err) AS bias
+       AVG(CASE WHEN y <> 0 THEN abs(err / y) END) AS mape, AVG(err) AS bias, AVG(abs(last - y)) AS mae_last_value
 FROM scored GROUP BY ISO3
 """

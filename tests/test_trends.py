@@ -86,3 +86,21 @@ def test_gap_fill_against_brute_force(spark):
     assert got.keys() == expected.keys()
     for k, (v, filled) in expected.items():
         assert got[k][1] == filled and got[k][0] == pytest.approx(v)
+
+
+def test_forecast_follows_recent_years_and_stays_above_zero(spark):
+    bent = [("B", y, 100.0 if y < 2010 else 100.0 + 10.0 * (y - 2009), None) for y in range(1990, 2020)]
+    falling = [("F", y, max(0.0, 50.0 - 10.0 * (y - 2000)), None) for y in range(2000, 2006)]
+    out = {(r[0], r[2]): r for r in rows(forecast(_panel(spark, bent + falling), horizon=3))}
+    assert 190.0 < out[("B", 2020)][3] < 210.0  # a line through equal weights gives 162
+    assert all(r[3] >= 0 and r[4] >= 0 for r in out.values())
+
+
+def test_forecast_beats_the_last_value(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from panelkit.plans.trends import emission_forecast_backtest
+
+    scores = emission_forecast_backtest(spark, f"{data_root}/sf0.1")
+    ours, last = scores.agg(F.sum("mae"), F.sum("mae_last_value")).first()
+    assert ours < last

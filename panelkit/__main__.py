@@ -20,6 +20,9 @@ MODULES = [
     "panelkit.plans.catalog",
     "panelkit.plans.observations",
     "panelkit.plans.trends",
+    "panelkit.plans.population",
+    "panelkit.plans.profiles",
+    "panelkit.plans.releases",
     "panelkit.plans.ingest",
     "panelkit.plans.loading",
     "panelkit.plans.upsert",

@@ -1,36 +1,14 @@
 """Column expressions shared by the operators."""
 
 from panelkit.functions.names import col, quote
-from panelkit.functions.numbers import (
-    default_period,
-    format_metric,
-    is_nan_or_null,
-    nan_to_null,
-    parse_period,
-)
-from panelkit.functions.text import (
-    count_text,
-    decode_measure,
-    leading_words,
-    replace_literal,
-    split_first_char,
-    split_parts,
-    strip_whitespace,
-)
+from panelkit.functions.numbers import default_period, format_metric, nan_to_null
+from panelkit.functions.text import decode_measure
 
 __all__ = [
     "col",
-    "count_text",
     "decode_measure",
     "default_period",
     "format_metric",
-    "is_nan_or_null",
-    "leading_words",
     "nan_to_null",
-    "parse_period",
     "quote",
-    "replace_literal",
-    "split_first_char",
-    "split_parts",
-    "strip_whitespace",
 ]

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelkit.functions.text import replace_literal
-
 
 def nan_to_null(value: Column) -> Column:
     """NaN becomes null.
@@ -17,20 +15,6 @@ def nan_to_null(value: Column) -> Column:
     return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
 
 
-def is_nan_or_null(value: Column) -> Column:
-    return value.isNull() | F.isnan(value)
-
-
-def parse_period(label: Column | str) -> Column:
-    """Year label to integer year: ``'YR1990'`` and ``'1990'`` both give 1990.
-
-    The cast is strict, so a malformed label fails the job instead of
-    silently becoming null.  Given a literal label it folds to a constant.
-    """
-    text = label if isinstance(label, Column) else F.lit(label)
-    return replace_literal(text, "YR", "").cast("int")
-
-
 def try_parse_period(label: Column) -> Column:
     """Year of a label that is ``YR`` plus four digits or four digits; else null."""
     digits = F.regexp_extract(label, r"^(?:YR)?([0-9]{4})$", 1)

@@ -10,35 +10,6 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _EDGE_SPACE_SQL = _EDGE_SPACE.replace("\\", "\\\\")
 
 
-def _as_col(value: Column | str) -> Column:
-    return value if isinstance(value, Column) else F.lit(value)
-
-
-def replace_literal(value: Column | str, search: str, replacement: str) -> Column:
-    """Replace every literal occurrence of ``search`` (no regex meaning)."""
-    return F.replace(_as_col(value), F.lit(search), F.lit(replacement))
-
-
-def strip_whitespace(value: Column | str) -> Column:
-    """Strip white space of any kind at both ends; ``F.trim`` strips only spaces."""
-    return F.regexp_replace(_as_col(value), _EDGE_SPACE, "")
-
-
-def split_parts(value: Column | str, sep: str, max_splits: int) -> Column:
-    """Split on a literal separator at most ``max_splits`` times.
-
-    The last piece keeps the rest of the text.  Pick pieces with ``F.get``,
-    which gives null past the end instead of failing.
-    """
-    return F.split(_as_col(value), _regex_literal(sep), max_splits + 1)
-
-
-def split_first_char(value: Column | str) -> tuple[Column, Column]:
-    """First character and the rest of the text (``'m014'`` gives ``'m'``, ``'014'``)."""
-    text = _as_col(value)
-    return F.substring(text, 1, 1), F.substr(text, F.lit(2))
-
-
 def decode_measure_sql(name_sql: str) -> dict[str, str]:
     """SQL expressions decoding a count column name such as ``new_sp_m014``.
 
@@ -68,25 +39,3 @@ def decode_measure(column: str) -> dict[str, Column]:
 def sql_literal(text: str) -> str:
     """Quote text as an SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def leading_words(title: Column, n: int, sep: str = " ") -> Column:
-    """The first ``n`` pieces of ``title`` split at each ``sep``, rejoined.
-
-    Empty pieces count as words, as with a plain split; a title with fewer
-    pieces is returned whole.
-    """
-    return F.substring_index(title, sep, n)
-
-
-def count_text(n: Column, singular: str, plural: str | None = None) -> Column:
-    """``'1 link'`` for one, ``'<n> links'`` otherwise (``'0 links'``)."""
-    plural = plural or singular + "s"
-    return F.concat(
-        n.cast("string"), F.lit(" "), F.when(n == 1, F.lit(singular)).otherwise(F.lit(plural))
-    )
-
-
-def _regex_literal(text: str) -> str:
-    special = set(r"\^$.|?*+()[]{}")
-    return "".join("\\" + ch if ch in special else ch for ch in text)

@@ -1,8 +1,8 @@
-"""Column-level steps: drop, rename by mapping, conform to a schema."""
+"""Column-level steps: rename by mapping, conform to a schema."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,6 @@ from pyspark.sql import types as T
 from panelkit.functions.names import col
 
 
-def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Remove helper columns; names that are absent are ignored."""
-    return df.drop(*[n for n in names if n in df.columns])
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename all at once by mapping (old -> new); absent names are ignored.
 

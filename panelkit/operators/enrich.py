@@ -30,24 +30,6 @@ def exclude_keys(df: DataFrame, key: str, keys: DataFrame, keys_col: str | None
     return df.join(other, col(key) == F.col("_excluded"), "left_anti")
 
 
-def lookup(
-    df: DataFrame, key: str, dim: DataFrame, dim_key: str, columns: dict[str, str]
-) -> DataFrame:
-    """Many-to-one left lookup; unmatched rows get nulls.
-
-    ``columns`` maps dimension columns to output names.  ``dim_key`` must be
-    unique, or the join would multiply rows.
-    """
-    side = dim.select(
-        col(dim_key).alias("_dim_key"), *[col(c).alias(o) for c, o in columns.items()]
-    )
-    return df.join(side, col(key) == F.col("_dim_key"), "left").drop("_dim_key")
-
-
-def lookup_name(df: DataFrame, key: str, dim: DataFrame, dim_key: str, name: str, out: str) -> DataFrame:
-    return lookup(df, key, dim, dim_key, {name: out})
-
-
 def decode_with_fallback(
     df: DataFrame, code: str, labels: DataFrame, out: str, blank: str = ""
 ) -> DataFrame:
@@ -78,8 +60,3 @@ def decode_dimension(dim: DataFrame, code_labels: DataFrame, decodes: dict[str,
         labels = code_labels.where(F.col("kind") == kind).select("code", "label")
         dim = decode_with_fallback(dim, code, labels, out)
     return dim
-
-
-def attach_attributes(facts: DataFrame, key: str, dim: DataFrame, dim_key: str, columns: dict[str, str]) -> DataFrame:
-    """Carry decoded dimension attributes to the facts with one join."""
-    return lookup(facts, key, dim, dim_key, columns)

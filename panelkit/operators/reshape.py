@@ -34,28 +34,6 @@ def melt(
     return df.selectExpr(*[quote(c) for c in ids], f"inline(array({items}))")
 
 
-def melt_by_position(
-    df: DataFrame,
-    id_positions: Sequence[int],
-    first_measure: int,
-    var_name: str = "key",
-    value_name: str = "value",
-) -> DataFrame:
-    """Wide to long with ids and measures chosen by column position (0-based).
-
-    Columns that are neither ids nor at or after ``first_measure`` are dropped.
-    """
-    names = df.columns
-    return melt(df, [names[i] for i in id_positions], names[first_measure:], var_name, value_name)
-
-
-def melt_other_columns(
-    df: DataFrame, ids: Sequence[str], var_name: str = "key", value_name: str = "value"
-) -> DataFrame:
-    """Wide to long over every column that is not an id."""
-    return melt(df, ids, [c for c in df.columns if c not in ids], var_name, value_name)
-
-
 def melt_decoded(
     df: DataFrame,
     ids: Sequence[str],

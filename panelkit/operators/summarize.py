@@ -15,54 +15,12 @@ from pyspark.sql import functions as F
 from panelkit.functions.names import col
 
 
-def sum_by_keys(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
-    """Exact grouped sum; null keys are dropped first and an all-null group sums to 0."""
-    clean = df
-    for k in keys:
-        clean = clean.where(col(k).isNotNull())
-    return clean.groupBy(*[col(k) for k in keys]).agg(
-        F.coalesce(F.sum(col(value)), F.lit(0)).alias(out)
-    )
-
-
-def distinct_sorted(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of one column as one sorted array (nulls last).
-
-    The distinct step is a distributed aggregate; only the distinct values
-    are gathered into the array, which suits option lists such as countries
-    or region names.
-    """
-    return df.select(col(column).alias("v")).distinct().agg(
-        F.sort_array(F.collect_list("v")).alias("values"),
-        F.max(F.col("v").isNull().cast("int")).alias("has_null"),
-    ).select(
-        F.when(F.col("has_null") == 1, F.concat(F.col("values"), F.array(F.lit(None).cast("string"))))
-        .otherwise(F.col("values"))
-        .alias(column)
-    )
-
-
-def distinct_labels(df: DataFrame, column: str) -> Column:
+def distinct_labels(column: str) -> Column:
     """Aggregate: sorted distinct values of ``column`` without null or ``''``."""
     v = col(column)
     return F.sort_array(F.collect_set(F.when(v != F.lit(""), v)))
 
 
-def period_bounds(df: DataFrame, column: str) -> DataFrame:
-    """First and last value of a period column as a one-row frame."""
-    return df.agg(F.min(col(column)).alias("min_year"), F.max(col(column)).alias("max_year"))
-
-
-def has_rows(df: DataFrame) -> DataFrame:
-    """One row holding whether ``df`` has any row; reads at most one row."""
-    return df.limit(1).agg((F.count(F.lit(1)) > 0).alias("has_rows"))
-
-
-def any_prefix(column: Column, prefix: str) -> Column:
-    """Aggregate: whether any value (as text) starts with ``prefix``."""
-    return F.coalesce(F.bool_or(column.cast("string").startswith(prefix)), F.lit(False))
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based rank.
 

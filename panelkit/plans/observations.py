@@ -146,14 +146,6 @@ def late_record_report(spark: SparkSession, folder: str, days: int = LATE_AFTER_
     )
 
 
-def release_counts(records: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Records and late records per series and UTC release day."""
-    return records.groupBy("series", release_day(F.col("last_updated")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_if(is_late(F.col("loaded_at"), F.col("last_updated"), days)).alias("n_late"),
-    )
-
-
 def release_counts_by_day_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form of the per-day release counts (exact repeats once)."""
     records = load_records(spark, folder).withColumn("day", release_day(F.col("last_updated")))

@@ -27,7 +27,7 @@ from panelkit.functions.numbers import default_period, format_metric
 from panelkit.operators.filters import filter_optional
 from panelkit.operators.ordering import with_position
 from panelkit.operators.sorted_groups import BEFORE, WHOLE, split_groups, within_part
-from panelkit.operators.summarize import bar_order, top_k
+from panelkit.operators.summarize import bar_order, distinct_labels, top_k
 from panelkit.plans.indicators import INDICATOR_PANEL_SQL, build_panel
 
 METRICS = ("CO2_Total", "CO2_PerCapita")
@@ -39,12 +39,7 @@ METRIC_OPTIONS = {
 }
 
 
-def select_metric(choice: str) -> str:
-    """Panel column for a metric given by its dashboard label or column name."""
-    return _metric(choice)
-
-
-def _metric(metric: str) -> str:
+def select_metric(metric: str) -> str:
     """Panel column for a metric given by column name or dashboard label."""
     column = METRIC_OPTIONS.get(metric, metric)
     if column not in METRICS:
@@ -83,7 +78,7 @@ def snapshot(
     income_groups: Sequence[str] = (),
 ) -> DataFrame:
     """Rows in scope reporting ``metric`` in ``year`` (default: the panel's default year)."""
-    scoped = in_scope(panel, regions, income_groups).where(col(_metric(metric)).isNotNull())
+    scoped = in_scope(panel, regions, income_groups).where(col(select_metric(metric)).isNotNull())
     return scoped.where(F.col("Year") == _year_or_default(panel, year))
 
 
@@ -101,7 +96,7 @@ def top_in_year(
     ties, nulls included, go to the smaller ISO3.  Columns ``rank, ISO3,
     Country, value``.
     """
-    m = _metric(metric)
+    m = select_metric(metric)
     scoped = in_scope(panel, regions, income_groups)
     scoped = scoped.where(F.col("Year") == _year_or_default(panel, year))
     ranked = top_k(
@@ -119,7 +114,7 @@ def trends(panel: DataFrame, metric: str, names: DataFrame | Sequence[str] | Non
     joined as a semi join that Spark broadcasts when it is small) or None for
     every named economy.  Null metric values stay.
     """
-    m = _metric(metric)
+    m = select_metric(metric)
     rows = panel.select("Country", "ISO3", "Year", F.col(m).alias("value"))
     if names is None:
         return rows.where(F.col("Country").isNotNull())
@@ -140,10 +135,7 @@ def panel_of(spark: SparkSession, folder: str, stored: DataFrame | None, year: i
 def panel_scope_options(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Region and income-group choices without null or blank values, sorted."""
     panel = panel_of(spark, folder, stored)
-    return panel.agg(
-        F.sort_array(F.collect_set(F.when(F.col("Region") != "", F.col("Region")))).alias("regions"),
-        F.sort_array(F.collect_set(F.when(F.col("IncomeGroup") != "", F.col("IncomeGroup")))).alias("income_groups"),
-    )
+    return panel.agg(distinct_labels("Region").alias("regions"), distinct_labels("IncomeGroup").alias("income_groups"))
 
 
 def default_year(spark: SparkSession, folder: str, cutoff: int = 2020, lag: int = 3, stored: DataFrame | None = None) -> DataFrame:
@@ -187,7 +179,7 @@ def kpi_summary(
     separators; ``CO2_PerCapita`` is an unweighted mean over countries shown
     with two decimals.  An empty snapshot gives no row.
     """
-    m = _metric(metric)
+    m = select_metric(metric)
     snap = snapshot(panel_of(spark, folder, stored, year=year), m, year, regions, income_groups)
     reducer = F.sum(m) if m == "CO2_Total" else F.avg(m)
     scope = "Filtered" if (regions or income_groups) else "Global"
@@ -215,7 +207,7 @@ def choropleth_layer(
     stored: DataFrame | None = None,
 ) -> DataFrame:
     """Economy code, name and metric of every reporting country in scope for the map."""
-    m = _metric(metric)
+    m = select_metric(metric)
     snap = snapshot(panel_of(spark, folder, stored, year=year), m, year, regions, income_groups)
     return snap.select("ISO3", "Country", F.col(m).alias("value"))
 
@@ -245,7 +237,7 @@ def top_reporting_ranked(
     stored: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` largest reporting countries with their bar order by ascending total."""
-    m = _metric(metric)
+    m = select_metric(metric)
     snap = snapshot(panel_of(spark, folder, stored, year=year), m, year, regions, income_groups)
     ranked = top_k(
         snap.select("ISO3", "Country", F.col(m).alias("value")),
@@ -347,7 +339,7 @@ def region_share_of_total(spark: SparkSession, folder: str, stored: DataFrame |
 
 def panel_yoy_change(spark: SparkSession, folder: str, metric: str = "CO2_Total", stored: DataFrame | None = None) -> DataFrame:
     """Change of the metric against the same economy's value one year earlier."""
-    m = _metric(metric)
+    m = select_metric(metric)
     panel = panel_of(spark, folder, stored)
     prev = F.max(m).over(Window.partitionBy("ISO3").orderBy("Year").rangeBetween(-1, -1))
     out = panel.select("ISO3", "Year", F.col(m).alias("value"), prev.alias("previous"))
@@ -369,7 +361,7 @@ def panel_rank_by_year(
 
     A year with many countries is ranked in several tasks.
     """
-    m = _metric(metric)
+    m = select_metric(metric)
     rows = panel_of(spark, folder, stored).where(F.col(m).isNotNull()).select("Year", "ISO3", F.col(m).alias("value"))
     largest_first = [F.col("value").desc()]
     split = split_groups(rows, "Year", largest_first, F.lit(1))
@@ -437,7 +429,7 @@ def approx_metric_quantiles(
     aggregation before the shuffle); its rank error is at most
     ``n / accuracy``.
     """
-    m = _metric(metric)
+    m = select_metric(metric)
     rows = panel_of(spark, folder, stored).where(F.col(m).isNotNull())
     q = F.percentile_approx(m, [0.1, 0.5, 0.9], accuracy)
     return rows.groupBy("Year").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.operators.enrich import exclude_keys
+from panelkit.operators.filters import flagged_keys
 from panelkit.operators.nearest import nearest_on_sphere
 from panelkit.operators.summarize import top_k_per_group
 from panelkit.plans.indicators import (
@@ -109,9 +111,8 @@ def series_emission_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of every other series with per-capita emissions over economies and years."""
     extract = load_extract(spark, folder)
     dimension = read_table(spark, folder, ECONOMY_TABLE, schemas.ECONOMY_META)
-    groups = dimension.where("aggregate").select(F.col("id").alias("economy"))
     means = (
-        long_values(extract.join(groups, "economy", "left_anti").select(*extract.columns))
+        long_values(exclude_keys(extract, "economy", flagged_keys(dimension, "id", "aggregate"), "id"))
         .groupBy("economy", "year", "series")
         .agg(F.avg("value").alias("value"))
     )

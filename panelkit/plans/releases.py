@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelkit.operators.enrich import exclude_keys
+from panelkit.operators.filters import flagged_keys
 from panelkit.plans.indicators import ECONOMY_TABLE, INDICATOR_PANEL_SQL, build_panel
 from panelkit.plans.observations import (
     _CLEAN_SQL,
@@ -52,13 +54,13 @@ def panel_feed_reconciliation(spark: SparkSession, folder: str, tolerance: float
     metrics = list(schemas.CO2_SERIES.values())
     items = ", ".join(f"struct('{m}' AS metric, {m} AS stored)" for m in metrics)
     stored = build_panel(spark, folder).selectExpr("ISO3 AS economy", "Year AS year", f"inline(array({items}))")
-    groups = read_table(spark, folder, ECONOMY_TABLE, schemas.ECONOMY_META).where("aggregate")
+    dimension = read_table(spark, folder, ECONOMY_TABLE, schemas.ECONOMY_META)
     names = F.create_map(*[F.lit(x) for pair in schemas.CO2_SERIES.items() for x in pair])
-    feed = (
-        latest_observations(spark, folder)
-        .where(F.col("series").isin(list(schemas.CO2_SERIES)) & F.col("value").isNotNull())
-        .join(groups.select(F.col("id").alias("economy")), "economy", "left_anti")
-        .select("economy", "year", names[F.col("series")].alias("metric"), F.col("value").alias("released"))
+    latest = latest_observations(spark, folder).where(
+        F.col("series").isin(list(schemas.CO2_SERIES)) & F.col("value").isNotNull()
+    )
+    feed = exclude_keys(latest, "economy", flagged_keys(dimension, "id", "aggregate"), "id").select(
+        "economy", "year", names[F.col("series")].alias("metric"), F.col("value").alias("released")
     )
     both = stored.where("stored IS NOT NULL").join(feed, ["economy", "year", "metric"], "full_outer")
     gap = F.abs(F.col("released") - F.col("stored"))

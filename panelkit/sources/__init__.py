@@ -8,7 +8,7 @@ from panelkit.sources.loaders import (
     load_or_empty,
     unique_key,
 )
-from panelkit.sources.tables import read_table, stream_folder, stream_table, table_path
+from panelkit.sources.tables import read_table, stream_table, table_path
 
 __all__ = [
     "NA_TOKENS",
@@ -19,7 +19,6 @@ __all__ = [
     "read_table",
     "scan_csv",
     "scan_csv_inferred",
-    "stream_folder",
     "stream_table",
     "table_path",
     "unique_key",

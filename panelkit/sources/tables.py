@@ -53,13 +53,3 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(glob)
-
-
-def stream_folder(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Open a landing folder of Parquet files as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

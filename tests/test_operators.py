@@ -4,53 +4,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpers import rows
-from panelkit.operators.columns import conform_schema, drop_columns, rename_columns
-from panelkit.operators.filters import drop_incomplete, filter_all, filter_period, filter_range
+from panelkit.operators.columns import conform_schema, rename_columns
 from panelkit.operators.nested import array_preview, child_count, find_first
-from panelkit.operators.summarize import (
-    any_prefix,
-    distinct_labels,
-    distinct_sorted,
-    has_rows,
-    period_bounds,
-    sum_by_keys,
-)
+from panelkit.operators.summarize import distinct_labels
 
 
-def test_distinct_lists(spark):
+def test_distinct_labels(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("",), ("a",)], "r string")
-    assert rows(distinct_sorted(df, "r")) == [(["", "a", "b", None],)]
-    assert df.agg(distinct_labels(df, "r")).first()[0] == ["a", "b"]
-
-
-def test_bounds_rows_and_prefix(spark):
-    df = spark.createDataFrame([(1990, "YR1990"), (2023, "2023")], "y int, t string")
-    assert rows(period_bounds(df, "y")) == [(1990, 2023)]
-    assert rows(has_rows(df)) == [(True,)]
-    assert rows(has_rows(df.where("y > 3000"))) == [(False,)]
-    assert df.agg(any_prefix(F.col("t"), "YR")).first()[0] is True
-    assert df.where("y > 3000").agg(any_prefix(F.col("t"), "YR")).first()[0] is False
+    assert df.agg(distinct_labels("r")).first()[0] == ["a", "b"]
 
 
 def test_column_steps(spark):
     df = spark.createDataFrame([(1, 2, 3)], ["a", "b", "c.d"])
     swapped = rename_columns(df, {"a": "b", "b": "a", "missing": "x"})
     assert swapped.columns == ["b", "a", "c.d"] and rows(swapped) == [(1, 2, 3)]
-    assert drop_columns(df, ["b", "nope"]).columns == ["a", "c.d"]
     schema = T.StructType([T.StructField("c.d", T.LongType()), T.StructField("z", T.DoubleType())])
     conformed = conform_schema(df, schema)
     assert conformed.schema == schema and rows(conformed) == [(3, None)]
 
 
-def test_row_filters(spark):
-    df = spark.createDataFrame([(1, "a"), (None, "b"), (3, None), (0, "d")], "n int, s string")
-    assert sorted(rows(drop_incomplete(df))) == [(0, "d"), (1, "a")]
-    assert rows(filter_range(df, "n", 0, 1).orderBy("n")) == [(0, "d"), (1, "a")]
-    assert rows(filter_period(df, "n", 3)) == [(3, None)]
-    assert rows(filter_all(df, F.col("n") > 0, F.col("s").isNotNull())) == [(1, "a")]
-    assert sorted(rows(sum_by_keys(df, ["s"], "n", "total"))) == [("a", 1), ("b", 0), ("d", 0)]
-
-
 def test_nested_helpers(spark):
     df = spark.createDataFrame(
         [(1, ["x", "y", "z"]), (2, []), (3, None)], "id int, a array<string>"

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpers import rows, write_tables
-from panelkit.functions import default_period, format_metric, nan_to_null, parse_period, quote
+from panelkit.functions import default_period, format_metric, nan_to_null, quote
 from panelkit.functions.text import decode_measure, decode_measure_sql, sql_literal
-from panelkit.operators.enrich import decode_with_fallback, exclude_keys, lookup
-from panelkit.operators.filters import filter_members, filter_optional, flagged_keys
+from panelkit.operators.enrich import decode_with_fallback, exclude_keys
+from panelkit.operators.filters import filter_optional, flagged_keys
 from panelkit.operators.reshape import melt, pivot_mean
-from panelkit.operators.summarize import sum_by_keys, top_k
+from panelkit.operators.summarize import top_k
+from panelkit.plans.indicators import year_of_label_sql
 from panelkit.sources.csv import NA_TOKENS, scan_csv, write_csv
 
 
@@ -56,11 +57,6 @@ def test_pivot_averages_and_drops_null_values(spark):
     assert wide == [("A", 1, 2.0, None)]
 
 
-def test_grouped_sum_drops_null_keys_and_sums_all_null_to_zero(spark):
-    df = spark.createDataFrame([("a", None), ("a", None), (None, 5), ("b", 2)], "k string, v bigint")
-    assert sorted(rows(sum_by_keys(df, ["k"], "v", "s"))) == [("a", 0), ("b", 2)]
-
-
 def test_measure_decoding(spark):
     df = spark.createDataFrame([("newrel_f65",), (" new_sp_m014 ",), ("new_ep_f1524",)], "k string")
     d = decode_measure("k")
@@ -71,10 +67,9 @@ def test_measure_decoding(spark):
 
 
 def test_year_labels_prefixed_or_bare_and_strict(spark):
-    df = spark.createDataFrame([("YR1990",), ("2015",)], "t string")
-    assert [r[0] for r in rows(df.select(parse_period(F.col("t"))))] == [1990, 2015]
+    assert spark.range(1).selectExpr(year_of_label_sql("YR1990"), year_of_label_sql("2015")).first() == (1990, 2015)
     with pytest.raises(Exception):
-        spark.createDataFrame([("YRxx",)], "t string").select(parse_period(F.col("t"))).collect()
+        spark.range(1).selectExpr(year_of_label_sql("YRxx")).collect()
 
 
 def test_anti_join_keeps_null_and_unknown_keys(spark):
@@ -84,16 +79,6 @@ def test_anti_join_keeps_null_and_unknown_keys(spark):
     assert sorted(kept, key=str) == [("AAA",), ("ZZZ",), (None,)]
 
 
-def test_lookup_keeps_row_count_and_unknowns(spark):
-    facts = spark.createDataFrame([("A",), ("A",), ("Z",)], "k string")
-    dim = spark.createDataFrame([("A", "Alpha")], "id string, name string")
-    assert sorted(rows(lookup(facts, "k", dim, "id", {"name": "Name"})), key=str) == [
-        ("A", "Alpha"),
-        ("A", "Alpha"),
-        ("Z", None),
-    ]
-
-
 def test_decode_falls_back_to_code_and_keeps_blank(spark):
     df = spark.createDataFrame([("R1",), ("R9",), ("",), (None,)], "r string")
     labels = spark.createDataFrame([("R1", "North"), ("", "Blank label")], "code string, label string")
@@ -110,7 +95,6 @@ def test_top_k_breaks_ties_by_key_and_puts_nulls_last(spark):
 
 def test_membership_filters(spark):
     df = spark.createDataFrame([("x",), (None,)], "r string")
-    assert rows(filter_members(df, "r", [])) == []
     assert len(rows(filter_optional(df, {"r": []}))) == 2
     assert rows(filter_optional(df, {"r": ["x"]})) == [("x",)]
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from panelkit.llm import exchange
 from panelkit.llm.wordhash import SPACES, TextBlock, blocks, mix
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.7
 HELD_OUT_PART = 10
 _END = np.uint64(0x656E64)

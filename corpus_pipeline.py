@@ -29,23 +29,29 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return with_quality(docs, net).where(F.col("score") >= THRESHOLD).select(*docs.columns)
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not listed; a null id is never listed."""
-    return docs.join(small_side(kept(ids.where("doc_id IS NOT NULL").distinct())), "doc_id", "left_anti").select(*docs.columns)
-
-
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of every group of near-duplicates, the document with the smallest id.
+    """Of every group of near-duplicates one row: that with the smallest id, null last.
 
-    Groups share 80 % of their runs of five words.  Rows repeated under one id stay together.
+    Groups share 80 % of their runs of five words.  Rows count one by one,
+    whatever their ids; those without words belong to no group.
     """
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id").select("doc_id"))
+    keyed = docs.withColumn("_key", F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns]))  # only equal rows share a key
+    found = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).where("n_shingles > 0")
+    found = kept(found.groupBy(F.col("doc_id").alias("_key"), F.col("component_id").alias("_group")).agg(F.count(F.lit(1)).alias("_n")))
+    groups = small_side(kept(found.groupBy("_group").agg(F.sum("_n").alias("_rows")).where("_rows > 1").select("_group")))
+    members = kept(found.join(groups, "_group"))
+    ids = keyed.select("_key", "doc_id").join(small_side(members), "_key")
+    first = ids.groupBy("_group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key", "_n")).alias("_first"))
+    first = kept(first.select("_first._key", "_first._n"))
+    others = members.select("_key").join(small_side(first.where("_n = 1")), "_key", "left_anti")
+    single = keyed.join(small_side(kept(others)), "_key", "left_anti")
+    repeated = keyed.join(small_side(first.where("_n > 1").select("_key")), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.select(*docs.columns).union(repeated.select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    found = contamination(docs.select("doc_id", "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(docs, found.where("n_hit > 0").select("doc_id"))
+    return contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit = 0").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

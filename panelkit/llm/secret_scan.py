@@ -43,8 +43,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=18),
     Rule("hex", r"[0-9a-f]+", least=16),
 )
+_GAP = r"""(?:[\x20\t\r\n"'+>#*,]|\\[nrt])"""  # between the lines of a key, also of one quoted in code or mail
+#: A key up to its END line, with no other such line between; without one, its headers and lines of base64.
+#: The last piece may be short if it looks unlike a word or nothing else stands on its line.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}++(?:Proc-Type|DEK-Info):\x20?[^\x20\t\r\n\\]++)*+(?:{_GAP}++[A-Za-z0-9+/=]{{40,}}+)*+"
+    rf"(?:{_GAP}++(?:(?=[A-Za-z]*+[0-9+/=]|[A-Za-z]+?[A-Z])[A-Za-z0-9+/=]++"
+    r"""|[A-Za-z]++(?![\x20\t]*+[^\x20\t\r\n"'\\])))?+)"""
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]*"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),

@@ -14,6 +14,9 @@ one, so a text falls into runs of strings with one anchor.
 * Different runs with one anchor may still share some strings.  These runs, a
   small part of the collection, go to shards by anchor, where a suffix array
   and its common prefixes find every shared string.
+* An anchor with more than ``MANY_RUNS`` runs, such as a passage in a third of
+  all texts, would overfill its shard.  Its runs are taken apart into their
+  strings, which meet by their own hashes and so spread over all shards.
 
 Texts are shuffled once, into blocks; everything else that travels is small.
 """
@@ -35,6 +38,7 @@ from panelkit.llm.wordhash import TextBlock, blocks, gram_hashes, mix, range_has
 LENGTH = 100
 PIECE = 50
 BLOCK_BYTES = 6 << 20
+MANY_RUNS = 4096
 _RUN = np.dtype([("gram", "<u8"), ("run", "<u8"), ("doc", "<i8"), ("row", "<i4"), ("start", "<i4"), ("n", "<i4")])
 _SPAN = np.dtype([("row", "<i4"), ("start", "<i4"), ("n", "<i4")])
 _LAST = np.iinfo(np.int64).max
@@ -114,18 +118,44 @@ def _table(block: list[int], bucket: list[int], **packed: list[bytes]) -> pa.Tab
     )
 
 
-def _repeated_runs(length: int, piece: int, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Runs whose anchor occurs again; of equal ones in the block only the first, the others are repeats already."""
+def _strings(texts: pa.Table, runs: np.ndarray, length: int) -> np.ndarray:
+    """Every string of the runs as a run of its own, with its hash for an anchor."""
+    block, n = TextBlock(texts.column("text").combine_chunks()), runs["n"].astype(np.int64)
+    out = np.repeat(runs, n)
+    out["start"] += (np.arange(len(out)) - np.repeat(np.cumsum(n) - n, n)).astype(np.int32)
+    begin = block.bounds[out["row"]] + out["start"]
+    out["gram"] = out["run"] = range_hash(block.prefix_sums(), begin, begin + length)
+    out["n"] = 1
+    return out
+
+
+def _sorted_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs by anchor and content, and which of them repeat an earlier one."""
+    runs = runs[np.lexsort((runs["start"], runs["row"], runs["run"], runs["gram"]))]
+    again = np.zeros(len(runs), bool)
+    again[1:] = (runs["gram"][1:] == runs["gram"][:-1]) & (runs["run"][1:] == runs["run"][:-1])
+    return runs, again
+
+
+def _repeated_runs(length: int, piece: int, buckets: int, many_runs: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Runs whose anchor occurs again, those of frequent anchors as single strings.
+
+    Of equal ones in the block only the first goes on; the others are repeats already.
+    """
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return _table([], [], runs=[], repeats=[])
-        runs = _runs(_ordered(texts), length, piece)
+        texts = _ordered(texts)
+        runs = _runs(texts, length, piece)
         totals, _, _ = exchange.received(answers, 1)
-        runs = runs[totals[np.unique(runs["gram"], return_inverse=True)[1]] > 1]
-        runs = runs[np.lexsort((runs["start"], runs["row"], runs["run"], runs["gram"]))]
-        again = np.zeros(len(runs), bool)
-        again[1:] = (runs["gram"][1:] == runs["gram"][:-1]) & (runs["run"][1:] == runs["run"][:-1])
+        total = totals[np.unique(runs["gram"], return_inverse=True)[1]]
+        many, again = _sorted_runs(runs[total > many_runs])
+        runs = runs[(total > 1) & (total <= many_runs)]
+        known = _spans(many[again]).tobytes()
+        if len(many):
+            runs = np.concatenate([runs, _strings(texts, many[~again], length)])
+        runs, again = _sorted_runs(runs)
         bucket = (runs["gram"].astype(np.float64) / 2.0**64 * buckets).astype(np.int64).clip(0, buckets - 1)
         edges = np.searchsorted(bucket, np.arange(buckets + 1))
         parts = [(runs[a:b], again[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
@@ -133,7 +163,7 @@ def _repeated_runs(length: int, piece: int, buckets: int) -> Callable[[pa.Table,
             [texts.column("block")[0].as_py()] * buckets,
             list(range(buckets)),
             runs=[part[~later].tobytes() for part, later in parts],
-            repeats=[_spans(part[later]).tobytes() for part, later in parts],
+            repeats=[known * (k == 0) + _spans(part[later]).tobytes() for k, (part, later) in enumerate(parts)],
         )
 
     return run
@@ -252,7 +282,7 @@ def _remove(length: int, texts_too: bool) -> Callable[[pa.Table, pa.Table], pa.T
     return run
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, texts_too: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, texts_too: bool = True, block_bytes: int = BLOCK_BYTES, many_runs: int = MANY_RUNS) -> DataFrame:
     """Per document how many bytes in how many runs were removed, the SHA-256 of the rest and, with ``texts_too``, the rest (``kept``).
 
     Earlier means a smaller document id (null last) or an earlier place in the
@@ -265,7 +295,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, t
     by_block = texts.groupBy("block")
     answers = exchange.added_up(by_block.applyInArrow(_count_anchors(length, piece, n), exchange.SENT))
     place = "block int, bucket int"
-    runs = by_block.cogroup(answers.groupBy("block")).applyInArrow(_repeated_runs(length, piece, n), f"{place}, runs binary, repeats binary")
+    runs = by_block.cogroup(answers.groupBy("block")).applyInArrow(_repeated_runs(length, piece, n, many_runs), f"{place}, runs binary, repeats binary")
     compared = runs.groupBy("bucket").applyInArrow(_compare_runs, f"{place}, repeats binary, wanted binary")
     cut = by_block.cogroup(compared.groupBy("block")).applyInArrow(_cut_out(length), f"{place}, runs binary, bytes binary")
     shared = cut.groupBy("bucket").applyInArrow(_shared_strings(length), f"{place}, repeats binary")

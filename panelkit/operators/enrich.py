@@ -30,6 +30,21 @@ def exclude_keys(df: DataFrame, key: str, keys: DataFrame, keys_col: str | None
     return df.join(other, col(key) == F.col("_excluded"), "left_anti")
 
 
+def one_row_each(df: DataFrame, key: str) -> DataFrame:
+    """A lookup table for a many-to-one join: the job that joins it fails, naming the key, if a key is repeated.
+
+    Rows are counted per key before the shuffle, so even a key that fills
+    the table stays cheap.  Rows with a null key match nothing and are left out.
+    """
+    rest = [c for c in df.columns if c != key]
+    rows = df.where(col(key).isNotNull()).groupBy(col(key)).agg(
+        F.count(F.lit(1)).alias("_n"), F.any_value(F.struct(*map(col, rest))).alias("_row")
+    )
+    repeated = F.raise_error(F.concat(F.lit(f"{key} must not repeat in a lookup table, got "), col(key).cast("string")))
+    once = rows.where(F.when(F.col("_n") > 1, repeated).isNull())
+    return once.select(col(key), *[F.col("_row")[c].alias(c) for c in rest])
+
+
 def decode_with_fallback(
     df: DataFrame, code: str, labels: DataFrame, out: str, blank: str = ""
 ) -> DataFrame:

@@ -27,7 +27,8 @@ from pyspark.sql import types as T
 from panelkit.functions.names import quote
 from panelkit.functions.text import sql_literal
 from panelkit.operators.columns import conform_schema, rename_columns
-from panelkit.operators.enrich import decode_dimension
+from panelkit.operators.enrich import decode_dimension, exclude_keys, one_row_each
+from panelkit.operators.filters import flagged_keys
 from panelkit.operators.reshape import pivot_mean
 from panelkit.sources import schemas
 from panelkit.sources.loaders import load_code_labels
@@ -35,6 +36,7 @@ from panelkit.sources.tables import read_table
 
 EXTRACT_TABLE = "indicator_extract"
 ECONOMY_TABLE = "economy_meta"
+PANEL_TABLES = (EXTRACT_TABLE, ECONOMY_TABLE, "region_label", "income_label")
 ID_COLUMNS = ("economy", "series")
 
 
@@ -80,6 +82,20 @@ def long_values(extract: DataFrame) -> DataFrame:
     return long.where("value IS NOT NULL")
 
 
+def latest_year(spark: SparkSession, folder: str, series: Sequence[str] = tuple(schemas.CO2_SERIES)) -> DataFrame:
+    """One row with the last year (``year``) in which a real economy has a value in one of the series; null if none has.
+
+    It is found per row of the wide extract, so no cell becomes a row of its own.
+    """
+    extract = load_extract(spark, folder, list(series))
+    aggregates = flagged_keys(read_table(spark, folder, ECONOMY_TABLE), "id", "aggregate")
+    valued = ", ".join(
+        f"CASE WHEN {quote(c)} IS NOT NULL AND NOT isnan({quote(c)}) THEN {year_of_label_sql(c)} END" for c in year_columns(extract)
+    )
+    per_row = exclude_keys(extract, "economy", aggregates, "id").selectExpr(f"greatest(NULL, NULL, {valued}) AS year")
+    return per_row.agg(F.max("year").alias("year"))
+
+
 def series_values(extract: DataFrame, series: Mapping[str, str] = schemas.CO2_SERIES) -> DataFrame:
     """Per economy and year, the mean value of each series over its extract rows.
 
@@ -114,9 +130,11 @@ def assemble_panel(values: DataFrame, dimension: DataFrame, metrics: Sequence[st
     """Attach the decoded dimension and drop aggregate economies in one join.
 
     Economies missing from the dimension stay, with null attributes; a null
-    aggregate flag is not true.  Metrics absent from ``values`` are added as
+    aggregate flag is not true.  An economy that the dimension holds more than
+    once fails the job with its id.  Metrics absent from ``values`` are added as
     null doubles so the output always has the panel's columns.
     """
+    dimension = one_row_each(dimension, "id")
     joined = values.join(dimension, values["economy"] == dimension["id"], "left").where(
         ~F.coalesce(dimension["aggregate"], F.lit(False))
     )

@@ -1,9 +1,10 @@
 """Landing jobs: write tidy and long tables and the stored panel.
 
-Every job writes below an output folder (by default its own folder under
-the session's shared folder, see :mod:`panelkit.session`) with
-``mode('overwrite')``, so running it again over the same input leaves the
-same table.  Each job returns the table as read back from storage.
+Every job writes below an output folder (by default its own folder under the
+session's shared folder, see :mod:`panelkit.session`) and returns the table as
+read back from storage.  Each state of the input gets a version of its own
+(see :mod:`panelkit.sources.versions`): running a job again over unchanged
+input serves the stored table, and tables returned earlier stay readable.
 
 Partitioned writes sort rows by the partition column within each task
 instead of shuffling them: each task then keeps one open file at a time
@@ -21,15 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.names import quote
-from panelkit.plans.cases import tidy
-from panelkit.plans.indicators import build_panel, load_extract, long_values
-from panelkit.session import job_folder
+from panelkit.plans.cases import CASE_TABLE, tidy
+from panelkit.plans.indicators import EXTRACT_TABLE, PANEL_TABLES, build_panel, load_extract, long_values
 from panelkit.sources import schemas
 from panelkit.sources.tables import read_table
+from panelkit.sources.versions import served
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    df.sortWithinPartitions(column).write.mode("overwrite").partitionBy(column).parquet(path)
+    df.sortWithinPartitions(column).write.partitionBy(column).parquet(path)
 
 
 def quarantine_cases(wide: DataFrame) -> DataFrame:
@@ -45,22 +46,34 @@ def quarantine_cases(wide: DataFrame) -> DataFrame:
     )
 
 
+def _landed_cases(spark: SparkSession, folder: str, output: str | None) -> str:
+    wide = read_table(spark, folder, CASE_TABLE, schemas.CASE_WIDE)
+
+    def write(path: str) -> None:
+        quarantine_cases(wide).write.parquet(f"{path}/quarantine")
+        by_year = wide.hint("rebalance", "year")  # few files per year; heavy years are split
+        write_partitioned(tidy(by_year), f"{path}/tidy", "year")
+
+    return served(spark, "ingest_case_wide", folder, [CASE_TABLE], write, output)
+
+
 def ingest_case_wide(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Land the wide case table as a tidy long table, partitioned by year.
 
-    Reads with the declared schema (4 ids, then bigint counts), writes rows
-    without country or year to ``<output>/quarantine`` with the reason, and
-    the tidy rows to ``<output>/tidy``.  Returns the tidy table.
+    Reads with the declared schema (4 ids, then bigint counts) and sets rows
+    without country or year aside (see :func:`rejected_cases`).  Returns the
+    tidy table.
     """
-    output = output or job_folder(spark, "ingest_case_wide", folder)
-    wide = read_table(spark, folder, "case_wide", schemas.CASE_WIDE)
-    quarantine_cases(wide).write.mode("overwrite").parquet(f"{output}/quarantine")
-    by_year = wide.hint("rebalance", "year")  # few files per year; heavy years are split
-    write_partitioned(tidy(by_year), f"{output}/tidy", "year")
-    stored = spark.read.schema(schemas.TIDY_CASES).parquet(f"{output}/tidy")
+    path = _landed_cases(spark, folder, output)
+    stored = spark.read.schema(schemas.TIDY_CASES).parquet(f"{path}/tidy")
     return stored.select(*schemas.TIDY_CASES.fieldNames())
 
 
+def rejected_cases(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The rows that the landing of the case table set aside, with the reason."""
+    return spark.read.parquet(f"{_landed_cases(spark, folder, output)}/quarantine")
+
+
 def ingest_indicator_extract(
     spark: SparkSession,
     folder: str,
@@ -72,43 +85,48 @@ def ingest_indicator_extract(
     One row per input row and year cell holding a value; NaN counts as
     missing.  Only the chosen series are read from storage.
     """
-    output = output or job_folder(spark, "ingest_indicator_extract", folder)
-    long = long_values(load_extract(spark, folder, list(series)).hint("rebalance", "series"))
-    write_partitioned(long.select("economy", "series", F.col("year").cast("int"), "value"), output, "series")
-    return spark.read.parquet(output).select("economy", "series", F.col("year").cast("int"), "value")
+
+    def write(path: str) -> None:
+        long = long_values(load_extract(spark, folder, list(series)).hint("rebalance", "series"))
+        write_partitioned(long.select("economy", "series", F.col("year").cast("int"), "value"), path, "series")
+
+    path = served(spark, "ingest_indicator_extract", folder, [EXTRACT_TABLE], write, output, sorted(series))
+    schema = "economy string, series string, year int, value double"
+    return spark.read.schema(schema).parquet(path).select("economy", "series", "year", "value")
 
 
-def write_panel(panel: DataFrame, path: str) -> DataFrame:
-    """Write the panel sorted by Country (nulls last), then Year and ISO3; read it back.
+def write_panel(panel: DataFrame, path: str) -> None:
+    """Write the panel sorted by Country (nulls last), then Year and ISO3.
 
     The sort is a distributed range sort, so the files hold the panel in
     order without any single task seeing all of it.
     """
-    ordered = panel.orderBy(F.col("Country").asc_nulls_last(), F.col("Year").asc(), F.col("ISO3").asc())
-    ordered.write.mode("overwrite").parquet(path)
-    return spark_read(panel.sparkSession, path)
+    panel.orderBy(F.col("Country").asc_nulls_last(), F.col("Year").asc(), F.col("ISO3").asc()).write.parquet(path)
 
 
-def spark_read(spark: SparkSession, path: str) -> DataFrame:
+def read_panel(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.PANEL).parquet(path).select(*schemas.PANEL_COLUMNS)
 
 
+def panel_version(spark: SparkSession, folder: str, output: str | None = None) -> str:
+    """Folder of the stored panel for the present input, built if there is none yet."""
+    return served(spark, "panel", folder, PANEL_TABLES, lambda path: write_panel(build_panel(spark, folder), path), output)
+
+
 def indicator_panel(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the annual emissions panel and write it as a table; return the stored table."""
-    output = output or job_folder(spark, "indicator_panel", folder)
-    return write_panel(build_panel(spark, folder), output)
+    return materialized_panel(spark, folder, output)
 
 
 @contextmanager
 def stored_panel(spark: SparkSession, folder: str, output: str | None = None):
-    """Store the panel once and serve questions from that copy until the block ends.
+    """Serve questions from one stored and cached copy of the panel until the block ends.
 
-    The panel is written as a table (so executors that are lost can re-read
-    it rather than rebuild it from the extract) and its read-back is cached;
-    the cache is released when the block ends.  The extract is scanned once.
+    The panel is a written table, so executors that are lost can re-read it
+    rather than rebuild it from the extract; the cache is released when the
+    block ends.
     """
-    output = output or job_folder(spark, "stored_panel", folder)
-    panel = write_panel(build_panel(spark, folder), output).persist(StorageLevel.MEMORY_AND_DISK)
+    panel = materialized_panel(spark, folder, output).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield panel
     finally:
@@ -116,13 +134,13 @@ def stored_panel(spark: SparkSession, folder: str, output: str | None = None):
 
 
 def materialized_panel(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The panel computed once and stored; later questions read the stored copy.
+    """The panel, computed once for each state of its input and then served from storage.
 
-    Returns the stored table.  Use :func:`stored_panel` to keep it cached
-    while several questions are asked of it.
+    Only the first call after a change of the input reads the extract.  Use
+    :func:`stored_panel` to keep the table cached while several questions are
+    asked of it.
     """
-    output = output or job_folder(spark, "materialized_panel", folder)
-    return write_panel(build_panel(spark, folder), output)
+    return read_panel(spark, panel_version(spark, folder, output))
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

@@ -28,7 +28,7 @@ from panelkit.operators.filters import filter_optional
 from panelkit.operators.ordering import with_position
 from panelkit.operators.sorted_groups import BEFORE, WHOLE, split_groups, within_part
 from panelkit.operators.summarize import bar_order, distinct_labels, top_k
-from panelkit.plans.indicators import INDICATOR_PANEL_SQL, build_panel
+from panelkit.plans.indicators import INDICATOR_PANEL_SQL, build_panel, latest_year
 
 METRICS = ("CO2_Total", "CO2_PerCapita")
 
@@ -132,6 +132,19 @@ def panel_of(spark: SparkSession, folder: str, stored: DataFrame | None, year: i
     return build_panel(spark, folder, year=year) if stored is None else stored
 
 
+def panel_in_year(spark: SparkSession, folder: str, stored: DataFrame | None, year: int | None) -> tuple[DataFrame, int | None]:
+    """A panel for a question about one year, and that year.
+
+    Without a stored panel the default year is found first, from the wide
+    extract, so that the panel is then built from that year's column alone.
+    """
+    if stored is None and year is None:
+        last = latest_year(spark, folder).where("year IS NOT NULL")
+        found = last.select(default_period(F.col("year")).cast("int")).first()
+        year = found[0] if found else None
+    return panel_of(spark, folder, stored, year), year
+
+
 def panel_scope_options(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Region and income-group choices without null or blank values, sorted."""
     panel = panel_of(spark, folder, stored)
@@ -161,7 +174,8 @@ def period_snapshot(
     stored: DataFrame | None = None,
 ) -> DataFrame:
     """Panel rows in scope that report the metric in one year."""
-    return snapshot(panel_of(spark, folder, stored, year=year), metric, year, regions, income_groups)
+    panel, year = panel_in_year(spark, folder, stored, year)
+    return snapshot(panel, metric, year, regions, income_groups)
 
 
 def kpi_summary(
@@ -180,7 +194,8 @@ def kpi_summary(
     with two decimals.  An empty snapshot gives no row.
     """
     m = select_metric(metric)
-    snap = snapshot(panel_of(spark, folder, stored, year=year), m, year, regions, income_groups)
+    panel, year = panel_in_year(spark, folder, stored, year)
+    snap = snapshot(panel, m, year, regions, income_groups)
     reducer = F.sum(m) if m == "CO2_Total" else F.avg(m)
     scope = "Filtered" if (regions or income_groups) else "Global"
     summary = snap.agg(
@@ -208,7 +223,8 @@ def choropleth_layer(
 ) -> DataFrame:
     """Economy code, name and metric of every reporting country in scope for the map."""
     m = select_metric(metric)
-    snap = snapshot(panel_of(spark, folder, stored, year=year), m, year, regions, income_groups)
+    panel, year = panel_in_year(spark, folder, stored, year)
+    snap = snapshot(panel, m, year, regions, income_groups)
     return snap.select("ISO3", "Country", F.col(m).alias("value"))
 
 
@@ -223,7 +239,8 @@ def top_emitters(
     stored: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` largest countries in scope for a year by the metric: the default comparison set."""
-    return top_in_year(panel_of(spark, folder, stored, year=year), metric, year, regions, income_groups, k)
+    panel, year = panel_in_year(spark, folder, stored, year)
+    return top_in_year(panel, metric, year, regions, income_groups, k)
 
 
 def top_reporting_ranked(
@@ -238,7 +255,8 @@ def top_reporting_ranked(
 ) -> DataFrame:
     """The ``k`` largest reporting countries with their bar order by ascending total."""
     m = select_metric(metric)
-    snap = snapshot(panel_of(spark, folder, stored, year=year), m, year, regions, income_groups)
+    panel, year = panel_in_year(spark, folder, stored, year)
+    snap = snapshot(panel, m, year, regions, income_groups)
     ranked = top_k(
         snap.select("ISO3", "Country", F.col(m).alias("value")),
         [F.col("value").desc(), F.col("ISO3").asc()],
@@ -269,9 +287,9 @@ def default_comparison(
     stored: DataFrame | None = None,
 ) -> DataFrame:
     """Trends of the five top countries in scope at the panel's default year."""
-    panel = panel_of(spark, folder, stored)
-    top = top_in_year(panel, metric, None, regions, income_groups, 5).select("Country")
-    return trends(panel, metric, top)
+    panel, year = panel_in_year(spark, folder, stored, None)
+    top = top_in_year(panel, metric, year, regions, income_groups, 5).select("Country")
+    return trends(panel_of(spark, folder, stored), metric, top)
 
 
 def panel_smoke_report(spark: SparkSession, folder: str, n: int = 5, stored: DataFrame | None = None) -> DataFrame:

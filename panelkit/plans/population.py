@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.names import quote
 from panelkit.operators.sorted_groups import BEFORE, WHOLE, split_groups, within_part
-from panelkit.plans.cases import load_cases
+from panelkit.plans.cases import CASE_TABLE, load_cases
 from panelkit.plans.indicators import INDICATOR_PANEL_SQL, build_panel
-from panelkit.session import job_folder
 from panelkit.sources.tables import read_table
+from panelkit.sources.versions import served
+
+POPULATION_TABLE = "population"
 
 
 def load_population(spark: SparkSession, folder: str) -> DataFrame:
     """Columns ``_economy, _year, population``."""
-    return read_table(spark, folder, "population").select(
+    return read_table(spark, folder, POPULATION_TABLE).select(
         F.col("economy").alias("_economy"), F.col("year").alias("_year"), F.col("population").cast("long")
     )
 
@@ -34,16 +36,26 @@ def case_rate_panel(spark: SparkSession, folder: str, output: str | None = None)
     """New cases per 100,000 people for every country code and year.
 
     Returns that repeat another in every column count once.  Returns without
-    a year or without any count go to ``<output>/quarantine`` with the
-    reason; the panel is written to ``<output>/panel`` and read back.
+    a year or without any count are stored beside the panel, under
+    ``quarantine``, with the reason.
     """
-    output = output or job_folder(spark, "case_rate_panel", folder)
+
+    def write(path: str) -> None:
+        rejected, panel = case_rates(spark, folder)
+        rejected.write.parquet(f"{path}/quarantine")
+        panel.write.parquet(f"{path}/panel")
+
+    path = served(spark, "case_rate_panel", folder, [CASE_TABLE, POPULATION_TABLE], write, output)
+    return spark.read.parquet(f"{path}/panel")
+
+
+def case_rates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Returns that count for nothing, with the reason, and the cases per 100,000 people of all others."""
     wide = load_cases(spark, folder)
     measures = [quote(m) for m in wide.columns[4:]]
     counted = f"coalesce({', '.join(measures)}) IS NOT NULL"
     reason = "CASE WHEN year IS NULL THEN 'no_year' ELSE 'no_count' END AS reason"
     rejected = wide.where(f"year IS NULL OR NOT ({counted})").distinct()
-    rejected.selectExpr(reason, "*").write.mode("overwrite").parquet(f"{output}/quarantine")
 
     cases = " + ".join(f"coalesce({m}, 0)" for m in measures)
     per_year = (
@@ -57,8 +69,7 @@ def case_rate_panel(spark: SparkSession, folder: str, output: str | None = None)
     panel = with_population(per_year, load_population(spark, folder), "iso3", "year").select(
         "iso3", "year", "returns", "cases", "population", rate.alias("rate")
     )
-    panel.write.mode("overwrite").parquet(f"{output}/panel")
-    return spark.read.parquet(f"{output}/panel")
+    return rejected.selectExpr(reason, "*"), panel
 
 
 def per_capita_with_population(spark: SparkSession, folder: str) -> DataFrame:

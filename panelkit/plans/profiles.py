@@ -19,7 +19,7 @@ from panelkit.plans.indicators import (
     long_values,
 )
 from panelkit.plans.ingest import materialized_panel
-from panelkit.plans.panel import DEFAULT_YEAR_SQL, snapshot
+from panelkit.plans.panel import DEFAULT_YEAR_SQL, panel_in_year, snapshot
 from panelkit.sources import schemas
 from panelkit.sources.tables import read_table
 
@@ -85,7 +85,8 @@ def emission_peaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbour_emission_gap(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Each economy's per-capita emissions against its ``k`` nearest on the map, in the default year."""
-    reporting = snapshot(build_panel(spark, folder), "CO2_PerCapita").select("ISO3", "CO2_PerCapita")
+    panel, year = panel_in_year(spark, folder, None, None)
+    reporting = snapshot(panel, "CO2_PerCapita", year).select("ISO3", "CO2_PerCapita")
     places = read_table(spark, folder, ECONOMY_TABLE, schemas.ECONOMY_META).where(
         "longitude IS NOT NULL AND latitude IS NOT NULL AND NOT isnan(longitude) AND NOT isnan(latitude)"
     )

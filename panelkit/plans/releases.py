@@ -12,15 +12,16 @@ from panelkit.plans.observations import (
     _CLEAN_SQL,
     KEY,
     LATEST_OBSERVATIONS_SQL,
+    OBS_TABLE,
     clean_records,
     latest_observations,
     load_records,
     release_day,
     release_order,
 )
-from panelkit.session import job_folder
 from panelkit.sources import schemas
 from panelkit.sources.tables import read_table
+from panelkit.sources.versions import served
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
 
@@ -44,9 +45,8 @@ def value_periods(records: DataFrame) -> DataFrame:
 
 def indicator_value_periods(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the history of current values, so that an earlier report can be reproduced as known then."""
-    output = output or job_folder(spark, "indicator_value_periods", folder)
-    value_periods(load_records(spark, folder)).write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    write = lambda path: value_periods(load_records(spark, folder)).write.parquet(path)
+    return spark.read.parquet(served(spark, "indicator_value_periods", folder, [OBS_TABLE], write, output))
 
 
 def panel_feed_reconciliation(spark: SparkSession, folder: str, tolerance: float = 0.01) -> DataFrame:

@@ -7,9 +7,9 @@ that metric of the panel row ``(ISO3 = economy, Year)``; null feed values
 change nothing; feed keys missing from the panel are inserted with the
 dimension's attributes unless the economy is an aggregate.
 
-The stored panel is a log of changed rows (see
-:mod:`panelkit.streaming.changelog`): a merge adds a batch and rewrites
-nothing, so a panel handed out earlier stays readable.
+The panel as built from the extract stays stored beside the merged one, and
+every merge starts from it.  So a value that is withdrawn later gives way to the
+panel's own again, and the result does not depend on when the runs happened.
 """
 
 from __future__ import annotations
@@ -19,30 +19,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.plans.indicators import (
-    DECODED_DIMENSION_SQL,
-    INDICATOR_PANEL_SQL,
-    build_panel,
-    decoded_dimension,
-)
-from panelkit.plans.observations import KEY, LATEST_OBSERVATIONS_SQL
+from panelkit.plans.indicators import DECODED_DIMENSION_SQL, INDICATOR_PANEL_SQL, decoded_dimension
+from panelkit.plans.ingest import panel_version, read_panel, write_panel
+from panelkit.plans.observations import LATEST_OBSERVATIONS_SQL
 from panelkit.session import job_folder
 from panelkit.sources import schemas
-from panelkit.streaming.changelog import (
-    changed_rows,
-    changelog_writer,
-    current_rows,
-    maintained_rows,
-    newest_batch,
-)
-from panelkit.streaming.observations import LATEST_SCHEMA, latest_observations_stream
-
-PANEL_KEY = ["ISO3", "Year"]
-SEED = 0  # batch holding the panel as first built
+from panelkit.sources.versions import stored_version
+from panelkit.streaming.observations import LATEST_SCHEMA, latest_table
+from panelkit.streaming.tables import current_rows, newest_version
 
 
 def feed_values(feed: DataFrame, series: Mapping[str, str] = schemas.CO2_SERIES) -> DataFrame:
-    """Per economy and year, the non-null feed value of each metric (null where none)."""
+    """Per economy and year, the feed value of each metric (null where none); pairs without any are absent."""
     valued = feed.where(F.col("value").isNotNull() & F.col("series").isin(list(series)))
     return valued.groupBy("economy", "year").agg(
         *[F.max(F.when(F.col("series") == s, F.col("value"))).alias(m) for s, m in series.items()]
@@ -52,56 +40,39 @@ def feed_values(feed: DataFrame, series: Mapping[str, str] = schemas.CO2_SERIES)
 def merge_feed(
     panel: DataFrame, feed: DataFrame, dimension: DataFrame, series: Mapping[str, str] = schemas.CO2_SERIES
 ) -> DataFrame:
-    """The panel rows that the feed changes or adds, as they read after the merge.
+    """The panel with the feed's values in place of its own, and with the feed's new economy-years.
 
-    New keys take their attributes from ``dimension``; new keys of aggregate
+    New keys take their attributes from ``dimension``; those of aggregate
     economies are not inserted.
     """
-    metrics = list(series.values())
-    vals = feed_values(feed, series)
-    vals = vals.where(" OR ".join(f"{m} IS NOT NULL" for m in metrics))
-    vals = vals.join(dimension, vals["economy"] == dimension["id"], "left").select(
-        F.col("economy").alias("f_iso3"),
-        F.col("year").alias("f_year"),
-        *[F.col(m).alias(f"f_{m}") for m in metrics],
-        F.col("name").alias("f_country"),
-        F.col("Region").alias("f_region"),
-        F.col("IncomeGroup").alias("f_income"),
-        F.col("aggregate").alias("f_aggregate"),
+    released = feed_values(feed, series).select(
+        F.col("economy").alias("ISO3"), F.col("year").cast("int").alias("Year"), *[F.col(m).alias(f"_{m}") for m in series.values()]
     )
-    same = (panel["ISO3"] == vals["f_iso3"]) & (panel["Year"] == vals["f_year"])
-    known = F.col("ISO3").isNotNull()
-    joined = vals.join(panel, same, "left").where(known | ~F.coalesce(F.col("f_aggregate"), F.lit(False)))
-    return joined.select(
-        F.col("f_iso3").alias("ISO3"),
-        F.when(known, F.col("Country")).otherwise(F.col("f_country")).alias("Country"),
-        F.when(known, F.col("Region")).otherwise(F.col("f_region")).alias("Region"),
-        F.when(known, F.col("IncomeGroup")).otherwise(F.col("f_income")).alias("IncomeGroup"),
-        F.col("f_year").cast("int").alias("Year"),
-        *[F.coalesce(f"f_{m}", m).cast("double").alias(m) for m in metrics],
+    own = panel.withColumn("_own", F.lit(True))
+    both = own.join(released, ["ISO3", "Year"], "full_outer").select(
+        *[c for c in panel.columns if c not in series.values()], *[F.coalesce(f"_{m}", m).alias(m) for m in series.values()], "_own"
     )
+    known = both.where("_own").select(*panel.columns)
+    attributes = dimension.select(F.col("id").alias("ISO3"), F.col("name").alias("Country"), "Region", "IncomeGroup", "aggregate")
+    new = both.where("_own IS NULL").drop("Country", "Region", "IncomeGroup").join(attributes, "ISO3", "left")
+    return known.unionByName(new.where("aggregate IS NOT TRUE").select(*panel.columns))
 
 
 def panel_upsert_from_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge newly released indicator values into the stored panel and return it.
 
-    The first run stores the panel as built from the extract.  Every run then
-    reads the feed on from where it stopped and adds the panel rows that
-    changed.  Without new releases a run writes nothing.
+    Every run reads the feed on from where it stopped.  Without new releases and
+    with an unchanged extract it serves the merged panel that is stored already.
     """
     output = output or job_folder(spark, "panel_upsert_from_feed", folder)
-    table, feed = f"{output}/panel", f"{output}/feed"
-    merged = newest_batch(spark, table)
-    if merged is None:
-        merged = SEED
-        changelog_writer(table)(build_panel(spark, folder), SEED)
-    latest_observations_stream(spark, folder, state=feed)
-    newest = newest_batch(spark, f"{feed}/table")
-    if newest is not None and newest + 1 > merged:  # feed batch n becomes panel batch n + 1
-        news = changed_rows(spark, f"{feed}/table", KEY, LATEST_SCHEMA, after=merged - 1)
-        stored = current_rows(spark, table, PANEL_KEY, schemas.PANEL)
-        changelog_writer(table)(merge_feed(stored, news, decoded_dimension(spark, folder)), newest + 1)
-    return maintained_rows(spark, table, PANEL_KEY, schemas.PANEL).select(*schemas.PANEL_COLUMNS)
+    own = panel_version(spark, folder, f"{output}/own")
+    feed = latest_table(spark, folder, f"{output}/feed")
+
+    def write(path: str) -> None:
+        merged = merge_feed(read_panel(spark, own), current_rows(spark, feed, LATEST_SCHEMA), decoded_dimension(spark, folder))
+        write_panel(merged, path)
+
+    return read_panel(spark, stored_version(spark, f"{output}/merged", f"{own} {newest_version(spark, feed)}", write))
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

@@ -49,6 +49,9 @@ _DIALECT = {
 }
 
 
+_MALFORMED = "_malformed_line"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Land a table as headed CSV part files; nulls become empty cells."""
     df.write.mode("overwrite").options(**_DIALECT).option("nullValue", "").csv(path)
@@ -59,28 +62,56 @@ def null_tokens(value, tokens: list[str] = NA_TOKENS):
     return F.when(value.isin(tokens), F.lit(None).cast("string")).otherwise(value)
 
 
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text cell holds a line break, which rules out reading the table's CSV line by line."""
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    found = [col(c).contains("\n") | col(c).contains("\r") for c in texts]
+    return bool(texts) and bool(df.where(F.coalesce(*[F.when(x, True) for x in found], F.lit(False))).take(1))
+
+
+def _as_text(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+
+
 def scan_csv(
-    spark: SparkSession, path: str, schema: T.StructType, tokens: list[str] = NA_TOKENS
+    spark: SparkSession, path: str, schema: T.StructType, tokens: list[str] = NA_TOKENS, line_breaks: bool = True
 ) -> DataFrame:
     """Read headed CSV into ``schema``: tokens become null, then cells are cast.
 
-    Quoted text may hold line breaks, so a file is read by one task; land large
-    tables as many part files.  Columns are taken by position from the declared schema, which must list
-    them in header order.  Text other than the tokens is kept exactly,
-    white space included.
+    Quoted text may hold line breaks, so a file is read by one task.  Where it
+    holds none, ``line_breaks=False`` lets several tasks share a file.  Columns
+    are taken by position from the declared schema, which must list them in
+    header order.  Text other than the tokens is kept exactly, white space
+    included.  A malformed line fails the job; :func:`scan_csv_lines` sets such
+    lines aside instead.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
-    raw = (
-        spark.read.options(**_DIALECT)
-        .option("multiLine", "true").option("mode", "FAILFAST")
-        .schema(text_schema)
-        .csv(path)
-    )
+    reader = spark.read.options(**_DIALECT).option("multiLine", line_breaks).option("mode", "FAILFAST")
+    raw = reader.option("columnPruning", "false").schema(_as_text(schema)).csv(path)
     return raw.select(
         [null_tokens(col(f.name), tokens).cast(f.dataType).alias(f.name) for f in schema]
     )
 
 
+def scan_csv_lines(
+    spark: SparkSession, path: str, schema: T.StructType, tokens: list[str] = NA_TOKENS
+) -> tuple[DataFrame, DataFrame]:
+    """Read headed CSV without quoted line breaks: the rows, and the lines that don't fit the schema.
+
+    Large files are split over tasks.  A line is set aside (column ``line``) if it
+    has too few or too many cells, or a cell that its column's type can't hold;
+    in the latter case its text is put together again from the cells.
+    """
+    text_schema = _as_text(schema).add(_MALFORMED, "string")
+    reader = spark.read.options(**_DIALECT).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _MALFORMED)
+    raw = reader.option("columnPruning", "false").schema(text_schema).csv(path)
+    cells = {f.name: null_tokens(col(f.name), tokens) for f in schema}
+    unfit = [cells[f.name].isNotNull() & cells[f.name].try_cast(f.dataType).isNull() for f in schema]
+    bad = col(_MALFORMED).isNotNull() | F.exists(F.array(*unfit), lambda x: x)
+    text = F.to_csv(F.struct(*[col(f.name) for f in schema]), {"quote": '"', "escape": '"'})
+    rows = raw.where(~bad).select([cells[f.name].cast(f.dataType).alias(f.name) for f in schema])
+    return rows, raw.where(bad).select(F.coalesce(col(_MALFORMED), text).alias("line"))
+
+
 def scan_csv_inferred(spark: SparkSession, path: str, tokens: list[str] = NA_TOKENS) -> DataFrame:
     """Read headed CSV whose types are not declared.
 

@@ -11,20 +11,18 @@ from panelkit.plans.cases import CASE_TABLE
 from panelkit.session import job_folder
 from panelkit.sources import schemas
 from panelkit.sources.tables import stream_table
-from panelkit.streaming.changelog import maintained_rows, run_available
+from panelkit.streaming.tables import current_rows, keep_current
 
 TOTALS_SCHEMA = T.StructType(
     [T.StructField("country", T.StringType()), T.StructField("cases", T.LongType())]
 )
 
 
-def country_totals_stream(returns: DataFrame) -> DataFrame:
-    """Running all-years case total per country over a stream of wide returns.
+def country_totals(returns: DataFrame) -> DataFrame:
+    """All-years case total per country of some wide returns.
 
     Follows the tidy rules: rows without country or year add nothing, nor do
-    rows without any count; repeated rows count each time.  Each return is
-    reduced to its row total first, so the state holds one number per
-    country.
+    rows without any count; repeated rows count each time.
     """
     quoted = [quote(m) for m in returns.columns[4:]]
     total = " + ".join(f"coalesce({q}, 0)" for q in quoted)
@@ -43,7 +41,11 @@ def case_totals_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read case returns as a stream with the declared schema and keep country totals."""
+
+    def merge(current: DataFrame, returns: DataFrame, _: int) -> DataFrame:
+        return current.union(country_totals(returns)).groupBy("country").agg(F.sum("cases").alias("cases"))
+
     state = state or job_folder(spark, "case_totals_stream", folder)
     stream = stream_table(spark, folder, CASE_TABLE, schemas.CASE_WIDE, max_files_per_trigger)
-    run_available(country_totals_stream(stream), f"{state}/table", f"{state}/checkpoint")
-    return maintained_rows(spark, f"{state}/table", ["country"], TOTALS_SCHEMA)
+    keep_current(stream, f"{state}/table", f"{state}/checkpoint", TOTALS_SCHEMA, merge)
+    return current_rows(spark, f"{state}/table", TOTALS_SCHEMA)

@@ -1,8 +1,8 @@
 """Streaming jobs over the indicator release records.
 
-The records arrive as Parquet files in ``loaded_at`` order.  Both jobs read
+The records arrive as Parquet files in ``loaded_at`` order.  The jobs read
 them with the declared schema as a file stream and keep a keyed result
-table up to date (see :mod:`panelkit.streaming.changelog`).
+table up to date (see :mod:`panelkit.streaming.tables`).
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from panelkit.session import job_folder
 from panelkit.sources import schemas
 from panelkit.sources.loaders import load_code_labels
 from panelkit.sources.tables import read_table, stream_table
-from panelkit.streaming.changelog import maintained_rows, run_available
+from panelkit.streaming.tables import current_rows, keep_current
 
 TOTAL_SERIES = "EN.GHG.CO2.MT.CE.AR5"
 
@@ -37,6 +37,7 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("year", T.IntegerType()),
         T.StructField("value", T.DoubleType()),
         T.StructField("last_updated", T.TimestampType()),
+        T.StructField("loaded_at", T.TimestampType()),
     ]
 )
 
@@ -50,29 +51,18 @@ DAY_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def latest_values_stream(records: DataFrame) -> DataFrame:
-    """Streaming latest value per economy, series and year.
+def _merge_latest(current: DataFrame, records: DataFrame, _: int) -> DataFrame:
+    """The latest record of every key, with its arrival, which decides between releases of one moment."""
+    both = current.unionByName(clean_records(records).select(*LATEST_SCHEMA.fieldNames()))
+    return both.groupBy(*KEY).agg(F.max(release_order()).alias("_latest")).select(*KEY, "_latest.value", "_latest.last_updated", "_latest.loaded_at")
 
-    A stateful aggregation keeps, per key, the latest record by release
-    order; the state store holds one small struct per key, whatever the
-    number of records, and exact repeats change nothing.
-    """
-    latest = clean_records(records).groupBy(*KEY).agg(F.max(release_order()).alias("w"))
-    return latest.select(*KEY, F.col("w.value").alias("value"), F.col("w.last_updated").alias("last_updated"))
-
-
-def day_counts_stream(records: DataFrame) -> DataFrame:
-    """Streaming record and late-record counts per series and UTC release day.
 
-    Exact repeats count once and no record is ever too late, so there is no
-    watermark: the state keeps a 128-bit fingerprint of every record seen.
-    """
-    fingerprint = {f"_print{seed}": F.xxhash64(F.lit(seed), *records.columns) for seed in (1, 2)}
-    distinct = records.withColumns(fingerprint).dropDuplicates(list(fingerprint))
-    return distinct.groupBy("series", release_day(F.col("last_updated")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_if(is_late(F.col("loaded_at"), F.col("last_updated"))).alias("n_late"),
-    )
+def latest_table(spark: SparkSession, folder: str, state: str | None = None, max_files_per_trigger: int | None = None) -> str:
+    """Read the records that have arrived since the last run; return the folder of the table of latest values."""
+    state = state or job_folder(spark, "latest_observations_stream", folder)
+    stream = stream_table(spark, folder, OBS_TABLE, schemas.INDICATOR_OBS, max_files_per_trigger)
+    keep_current(stream, f"{state}/table", f"{state}/checkpoint", LATEST_SCHEMA, _merge_latest)
+    return f"{state}/table"
 
 
 def latest_observations_stream(
@@ -87,10 +77,8 @@ def latest_observations_stream(
     (default: this job's folder under the session's shared folder).  The
     call processes all available records, then returns the current table.
     """
-    state = state or job_folder(spark, "latest_observations_stream", folder)
-    stream = stream_table(spark, folder, OBS_TABLE, schemas.INDICATOR_OBS, max_files_per_trigger)
-    run_available(latest_values_stream(stream), f"{state}/table", f"{state}/checkpoint")
-    return maintained_rows(spark, f"{state}/table", KEY, LATEST_SCHEMA)
+    table = latest_table(spark, folder, state, max_files_per_trigger)
+    return current_rows(spark, table, LATEST_SCHEMA).drop("loaded_at")
 
 
 def release_counts_by_day(
@@ -99,11 +87,32 @@ def release_counts_by_day(
     state: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Per series and release day: records published and records that arrived late."""
+    """Per series and release day: records published and records that arrived late.
+
+    Exact repeats count once, however late they come, and no record is ever
+    too late.  So the records are kept, by month of release, and a batch has
+    the months that it touches counted again; the counts of others stay.
+    """
     state = state or job_folder(spark, "release_counts_by_day", folder)
+    records = f"{state}/records"
+    day = release_day(F.col("last_updated"))
+
+    def merge(current: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        month = F.date_format(day, "yyyy-MM")
+        by_month = batch.distinct().withColumn("month", month).hint("rebalance", "month")
+        by_month.sortWithinPartitions("month").write.mode("overwrite").partitionBy("month").parquet(f"{records}/batch={batch_id}")
+        schema = T.StructType([*schemas.INDICATOR_OBS, T.StructField("batch", T.IntegerType()), T.StructField("month", T.StringType())])
+        landed = spark.read.schema(schema).parquet(records).where(F.col("batch") <= batch_id)
+        touched = [row["month"] for row in landed.where(F.col("batch") == batch_id).select("month").distinct().collect()]
+        again = landed.where(F.col("month").isin(touched)).select(*schemas.INDICATOR_OBS.fieldNames()).distinct()
+        counts = again.groupBy("series", day.alias("day")).agg(
+            F.count(F.lit(1)).alias("n_records"), F.count_if(is_late(F.col("loaded_at"), F.col("last_updated"))).alias("n_late")
+        )
+        return current.where(~F.date_format("day", "yyyy-MM").isin(touched)).union(counts)
+
     stream = stream_table(spark, folder, OBS_TABLE, schemas.INDICATOR_OBS, max_files_per_trigger)
-    run_available(day_counts_stream(stream), f"{state}/table", f"{state}/checkpoint")
-    return maintained_rows(spark, f"{state}/table", ["series", "day"], DAY_COUNTS_SCHEMA)
+    keep_current(stream, f"{state}/table", f"{state}/checkpoint", DAY_COUNTS_SCHEMA, merge)
+    return current_rows(spark, f"{state}/table", DAY_COUNTS_SCHEMA)
 
 
 def live_region_totals(

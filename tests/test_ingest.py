@@ -1,27 +1,30 @@
-"""Landing jobs: quarantine, idempotent reruns, the stored panel and CSV type choice."""
+"""Landing jobs: quarantine, idempotent reruns, the stored panel and reading CSV."""
 
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from helpers import assert_same_rows, rows
 from panelkit.plans import ingest
 from panelkit.plans.cases import tidy_cases
-from panelkit.sources.csv import scan_csv_inferred
+from panelkit.sources import schemas
+from panelkit.sources.csv import has_line_breaks, scan_csv, scan_csv_inferred, scan_csv_lines, write_csv
 
 
 def test_case_ingest_quarantines_and_reruns_to_the_same_table(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     out = f"{scratch}/cases"
-    first = rows(ingest.ingest_case_wide(spark, folder, out))
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    landed = ingest.ingest_case_wide(spark, folder, out)
+    first = rows(landed)
+    quarantine = ingest.rejected_cases(spark, folder, out)
     wide = spark.read.parquet(f"{folder}/case_wide.parquet")
     assert quarantine.count() == wide.where("country IS NULL OR year IS NULL").count()
     assert set(r[0] for r in rows(quarantine.select("reason").distinct())) <= {"no_country", "no_year", "no_country_no_year"}
     second = rows(ingest.ingest_case_wide(spark, folder, out))
     assert_same_rows(first, second)
     assert_same_rows(first, rows(tidy_cases(spark, folder)))
-    assert all(d.startswith("year=") for d in os.listdir(f"{out}/tidy") if not d.startswith(("_", ".")))
+    assert all("/year=" in path for path in landed.inputFiles())
 
 
 def test_stored_panel_is_written_sorted_and_released(spark, data_root, scratch):
@@ -31,8 +34,10 @@ def test_stored_panel_is_written_sorted_and_released(spark, data_root, scratch):
         n = panel.count()
         first = panel.orderBy(F.col("Country").asc_nulls_last(), "Year", "ISO3").first()
     assert not panel.is_cached
-    stored = spark.read.parquet(f"{scratch}/panel")
+    stored = ingest.materialized_panel(spark, folder, f"{scratch}/panel")
     assert stored.count() == n
+    in_order = [(r["Country"] is None, r["Country"] or "", r["Year"]) for r in stored.collect()]
+    assert in_order == sorted(in_order)
     assert tuple(first) == tuple(stored.orderBy(F.col("Country").asc_nulls_last(), "Year", "ISO3").first())
 
 
@@ -48,3 +53,32 @@ def test_csv_types_are_inferred_after_nulling_tokens(spark, scratch):
     df = scan_csv_inferred(spark, path)
     assert [f.dataType.simpleString() for f in df.schema] == ["double", "int", "string", "int"]
     assert rows(df) == [(0.2, 15, "France", 44), (3.0, None, "Spain", None), (5.1, 16, "Germany, West", 27)]
+
+
+def _typed(*fields):
+    return T.StructType([T.StructField(name, kind) for name, kind in fields])
+
+
+def test_csv_lines_are_shared_out_and_bad_ones_set_aside(spark, scratch):
+    # made-up rows: a short line, a long one and a number that isn't one
+    with open(f"{scratch}/t.csv", "w") as out:
+        out.write("name,n\n" + "".join(f'"a ""{k}""",{k}\n' for k in range(2000)) + 'short\n"x, y",1,2\nz,many\nNA,NULL\n')
+    schema = _typed(("name", T.StringType()), ("n", T.IntegerType()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found, malformed = scan_csv_lines(spark, f"{scratch}/t.csv", schema)
+        assert found.rdd.getNumPartitions() > 3
+        assert sorted(r["line"] for r in malformed.collect()) == ['"x, y",1,2', "short", "z,many"]
+        assert_same_rows(rows(found), [(f'a "{k}"', k) for k in range(2000)] + [(None, None)])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_csv_read_line_by_line_equals_the_whole_read(spark, data_root, scratch):
+    cases = spark.read.parquet(f"{data_root}/sf0.001/case_wide.parquet")
+    write_csv(cases, f"{scratch}/cases")
+    assert not has_line_breaks(cases)
+    whole = scan_csv(spark, f"{scratch}/cases", schemas.CASE_WIDE)
+    assert_same_rows(rows(scan_csv(spark, f"{scratch}/cases", schemas.CASE_WIDE, line_breaks=False)), rows(whole))
+    assert has_line_breaks(spark.createDataFrame([("a", None), (None, "b\rc")], "x string, y string"))

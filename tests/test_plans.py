@@ -65,3 +65,13 @@ def test_a_given_year_gives_the_same_rows(spark, folder):
     whole = panel.snapshot(build_panel(spark, folder), "CO2_Total", 2010).collect()
     assert whole and sorted(panel.period_snapshot(spark, folder, year=2010).collect()) == sorted(whole)
     assert panel.period_snapshot(spark, folder, year=1800).collect() == []
+
+
+@pytest.mark.parametrize(
+    "question", [panel.period_snapshot, panel.kpi_summary, panel.choropleth_layer, panel.top_emitters, panel.top_reporting_ranked]
+)
+def test_the_default_year_reads_one_year_column(spark, folder, question):
+    year = panel.default_year(spark, folder).first()["default_year"]
+    scan = plan(question(spark, folder))
+    assert f"YR{year}" in scan and f"YR{year - 1}" not in scan and f"YR{year + 1}" not in scan
+    assert sorted(question(spark, folder).collect()) == sorted(question(spark, folder, year=year).collect())

@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+import pytest
 from helpers import assert_same_rows, rows, write_tables
-from panelkit.plans import panel
-from panelkit.plans.ingest import stored_panel
+from panelkit.plans import ingest, panel
+from panelkit.plans.indicators import build_panel
+from panelkit.plans.ingest import materialized_panel, stored_panel
+from panelkit.plans.profiles import dashboard_year_book
 from panelkit.plans.upsert import panel_upsert_from_feed
 from panelkit.sources import schemas
+from panelkit.sources.versions import stored_version
 
 QUESTIONS = [
     (panel.period_snapshot, {}),
@@ -36,20 +40,67 @@ def test_yearly_ranks_with_ties(spark):
     )
 
 
+TOTAL = "EN.GHG.CO2.MT.CE.AR5"
+ECONOMIES = [("AAA", "Aland", False, None, None, "R1", "", "", "I1", ""), ("SUM", "All", True, None, None, "", "", "", "", "")]
+
+
+def _land(spark, folder, values=(1.0, 2.0), economies=ECONOMIES):
+    """Tables of one economy with a total for 2000 and 2001, and an aggregate."""
+    tables = {
+        "indicator_extract": spark.createDataFrame([("AAA", TOTAL, *values)], schemas.indicator_extract(["YR2000", "YR2001"])),
+        "economy_meta": spark.createDataFrame(economies, schemas.ECONOMY_META),
+        "region_label": spark.createDataFrame([("R1", "North")], schemas.CODE_LABEL),
+        "income_label": spark.createDataFrame([("I1", "High")], schemas.CODE_LABEL),
+    }
+    return write_tables(spark, folder, tables)
+
+
+def _totals(df):
+    return {(r["ISO3"], r["Year"]): r["CO2_Total"] for r in df.collect()}
+
+
+def test_each_state_of_the_input_is_computed_once(spark, scratch, monkeypatch):
+    landing, output = _land(spark, f"{scratch}/landing"), f"{scratch}/panel"
+    first = materialized_panel(spark, landing, output)
+    assert _totals(first) == {("AAA", 2000): 1.0, ("AAA", 2001): 2.0}
+    with monkeypatch.context() as without:
+        without.setattr(ingest, "build_panel", None)  # an unchanged extract is not read again
+        assert materialized_panel(spark, landing, output).inputFiles() == first.inputFiles()
+    _land(spark, landing, (5.0, None))
+    assert _totals(materialized_panel(spark, landing, output)) == {("AAA", 2000): 5.0}
+    assert _totals(first) == {("AAA", 2000): 1.0, ("AAA", 2001): 2.0}
+
+
+def test_an_interrupted_version_is_not_served(spark, scratch):
+    def stop(path):
+        spark.range(3).write.parquet(path)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        stored_version(spark, f"{scratch}/t", "now", stop)
+    path = stored_version(spark, f"{scratch}/t", "now", lambda path: spark.range(5).write.parquet(path))
+    assert spark.read.parquet(path).count() == 5 and stored_version(spark, f"{scratch}/t", "now", stop) == path
+
+
+def test_a_panel_outlives_the_year_book(spark, scratch):
+    landing = _land(spark, f"{scratch}/landing")
+    kept = materialized_panel(spark, landing)
+    assert dashboard_year_book(spark, landing).count() == 4
+    _land(spark, landing, (7.0, 8.0))
+    assert {r["value"] for r in dashboard_year_book(spark, landing).collect()} == {7.0, 8.0}
+    assert kept.count() == 2
+
+
+def test_a_repeated_economy_fails_with_its_name(spark, scratch):
+    landing = _land(spark, scratch, economies=[*ECONOMIES, ECONOMIES[0]])
+    for job in (build_panel, materialized_panel, panel.kpi_summary):
+        with pytest.raises(Exception, match="id must not repeat in a lookup table, got AAA"):
+            job(spark, landing).collect()
+
+
 def test_upsert_resumes_and_leaves_earlier_panels_readable(spark, scratch):
-    total = "EN.GHG.CO2.MT.CE.AR5"
-    landing, output = f"{scratch}/landing", f"{scratch}/panel"
-    meta = [("AAA", "Aland", False, None, None, "R1", "", "", "I1", ""), ("SUM", "All", True, None, None, "", "", "", "", "")]
-    write_tables(
-        spark,
-        landing,
-        {
-            "indicator_extract": spark.createDataFrame([("AAA", total, 1.0, 2.0)], schemas.indicator_extract(["YR2000", "YR2001"])),
-            "economy_meta": spark.createDataFrame(meta, schemas.ECONOMY_META),
-            "region_label": spark.createDataFrame([("R1", "North")], schemas.CODE_LABEL),
-            "income_label": spark.createDataFrame([("I1", "High")], schemas.CODE_LABEL),
-        },
-    )
+    total = TOTAL
+    landing, output = _land(spark, f"{scratch}/landing"), f"{scratch}/panel"
 
     def release(day, *values):
         at = dt.datetime(2024, 1, day)
@@ -60,9 +111,7 @@ def test_upsert_resumes_and_leaves_earlier_panels_readable(spark, scratch):
     def merged():
         return panel_upsert_from_feed(spark, landing, output)
 
-    def totals(df):
-        return {(r["ISO3"], r["Year"]): r["CO2_Total"] for r in df.collect()}
-
+    totals = _totals
     release(1, ("AAA", 2000, 10.0), ("AAA", 2001, None), ("SUM", 2000, 99.0))
     first = merged()
     assert totals(first) == {("AAA", 2000): 10.0, ("AAA", 2001): 2.0}
@@ -73,3 +122,8 @@ def test_upsert_resumes_and_leaves_earlier_panels_readable(spark, scratch):
     assert {r["Region"] for r in second.collect()} == {"North"}
     assert totals(merged()) == expected
     assert first.count() == 2
+    release(3, ("AAA", 2000, None), ("AAA", 2002, None), ("AAA", 2001, 20.0))  # two values are withdrawn
+    assert totals(merged()) == {("AAA", 2000): 1.0, ("AAA", 2001): 20.0}
+    assert totals(second) == expected
+    _land(spark, landing, (4.0, None))
+    assert totals(merged()) == {("AAA", 2000): 4.0, ("AAA", 2001): 20.0}

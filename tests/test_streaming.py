@@ -2,13 +2,17 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from helpers import assert_same_rows, rows
 from panelkit.plans.observations import latest_observations, release_counts_by_day_batch
 from panelkit.sources import schemas
 from panelkit.streaming.cases import case_totals_stream
 from panelkit.streaming.observations import latest_observations_stream, release_counts_by_day
+from panelkit.streaming.tables import current_rows, keep_current
 
 
 def _records():
@@ -75,18 +79,33 @@ def test_case_totals_stream_matches_batch(spark, scratch, data_root):
     assert streamed.agg(F.sum("cases")).first()[0] == batch.agg(F.sum("cases")).first()[0]
 
 
-def test_compacted_log_gives_the_same_table(spark, scratch):
-    from panelkit.streaming.changelog import compact, current_rows
-    from panelkit.streaming.observations import LATEST_SCHEMA
+def test_a_replayed_batch_counts_once(spark, scratch):
+    table, checkpoint = f"{scratch}/table", f"{scratch}/checkpoint"
+    schema = "word string, n long"
+    land = lambda *words: spark.createDataFrame([(w, 1) for w in words], schema).write.mode("append").parquet(f"{scratch}/words")
 
-    data = _records()
-    landing, state = f"{scratch}/landing", f"{scratch}/state"
-    _land(spark, landing, "indicator_obs", data, schemas.INDICATOR_OBS, 0, 4)
-    latest_observations_stream(spark, landing, state=state, max_files_per_trigger=1)
-    keys = ["economy", "series", "year"]
-    assert compact(spark, f"{state}/table", keys, LATEST_SCHEMA) is not None
-    _land(spark, landing, "indicator_obs", data, schemas.INDICATOR_OBS, 4, len(data))
-    streamed = latest_observations_stream(spark, landing, state=state, max_files_per_trigger=1)
-    assert_same_rows(rows(streamed), rows(latest_observations(spark, landing)))
-    compact(spark, f"{state}/table", keys, LATEST_SCHEMA)
-    assert_same_rows(rows(current_rows(spark, f"{state}/table", keys, LATEST_SCHEMA)), rows(latest_observations(spark, landing)))
+    def merge(current, batch, _):
+        return current.union(batch).groupBy("word").agg(F.sum("n").alias("n"))
+
+    def failing(current, batch, batch_id):
+        merge(current, batch, batch_id).write.mode("overwrite").parquet(f"{table}/version={batch_id}")  # written, then stopped
+        raise RuntimeError("stopped")
+
+    def run(with_merge):
+        keep_current(spark.readStream.schema(schema).parquet(f"{scratch}/words"), table, checkpoint, T.StructType.fromDDL(schema), with_merge)
+        return {r["word"]: r["n"] for r in current_rows(spark, table, T.StructType.fromDDL(schema)).collect()}
+
+    land("a", "b", "a")
+    assert run(merge) == {"a": 2, "b": 1}
+    earlier = current_rows(spark, table, T.StructType.fromDDL(schema))
+    land("a", "c")
+    with pytest.raises(StreamingQueryException):
+        run(failing)
+    assert run(merge) == {"a": 3, "b": 1, "c": 1} == run(merge)
+    assert {r["word"]: r["n"] for r in earlier.collect()} == {"a": 2, "b": 1}
+
+
+def test_no_records_yet(spark, scratch):
+    spark.createDataFrame([], schemas.INDICATOR_OBS).write.parquet(f"{scratch}/indicator_obs.parquet")
+    for job in (latest_observations_stream, release_counts_by_day):
+        assert job(spark, scratch, state=f"{scratch}/{job.__name__}").collect() == []

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from panelkit.llm.sizes import kept
 
 SAMPLE_PAGES = 300
+SAMPLE_CHARS = 200_000
 EPOCHS = 12
 
 INLINE = frozenset(
@@ -60,6 +61,14 @@ PARTS = {
     "article": ["<article>{}</article>", "<main>{}</main>", '<div class="content">{}</div>', '<div id="main">{}</div>',
                 '<div class="post body entry">{}</div>', '<main><article class="story text">{}</article></main>', '<div role="main">{}</div>'],
 }
+#: What articles hold besides paragraphs: the element around, and each part in it.
+PASSAGES = [
+    ("<ul>{}</ul>", "<li>{}</li>"), ("<ol>{}</ol>", "<li>{}</li>"), ("<ul>{}</ul>", "<li><p>{}</p></li>"),
+    ("<ul>{}</ul>", '<li><a href="#">{}</a></li>'), ("<ol>{}</ol>", '<li>{} <a href="#">link</a></li>'),
+    ("<table>{}</table>", "<tr><th>Row</th><td>{}</td></tr>"), ("<dl>{}</dl>", "<dt>Term</dt><dd>{}</dd>"),
+    ("<blockquote>{}</blockquote>", "{}"), ("<blockquote>{}</blockquote>", "<p>{}</p>"), ("<pre>{}</pre>", "{}"),
+    ("<h2>{}</h2>", "{}"), ("<h3>{}</h3>", "{}"), ("<figure>{}</figure>", "<figcaption>{}</figcaption>"),
+]
 _OUTSIDE = [part for part in PARTS if part != "article"]
 
 
@@ -221,11 +230,19 @@ def compose_pages(texts: list[str], count: int, seed: int = 0) -> list[tuple[lis
     choose = random.Random(seed)
     texts = texts or ["Text"]
 
+    def passage(text: str) -> str:
+        """Part of an article: mostly a paragraph, else one of ``PASSAGES`` with whole or short texts."""
+        if choose.random() < 0.6:
+            return f"<p>{escape(text)}</p>"
+        outer, inner = choose.choice(PASSAGES)
+        parts = [text, *choose.choices(texts, k=choose.randint(0, 5))] if inner != "{}" else [text]
+        return outer.format("".join(inner.format(escape(t if choose.random() < 0.3 else t[: choose.randint(4, 60)])) for t in parts))
+
     def blocks(kind: str) -> str:
         many = choose.randint(1, 6)
         some = [choose.choice(texts) for _ in range(many)]
         if kind == "article":
-            return f"<h1>{escape(some[0][:60])}</h1>" * choose.randint(0, 1) + "".join(f"<p>{escape(t)}</p>" for t in some)
+            return f"<h1>{escape(some[0][:60])}</h1>" * choose.randint(0, 1) + "".join(map(passage, some))
         short = [escape(t if choose.random() < 0.3 else t[: choose.randint(4, 40)]) for t in some]
         if kind in ("menu", "sidebar", "header") and choose.random() < 0.7:
             return "<ul>" + "".join(f'<li><a href="#">{t}</a></li>' for t in short) + "</ul>"
@@ -248,8 +265,12 @@ def compose_pages(texts: list[str], count: int, seed: int = 0) -> list[tuple[lis
 
 
 def train_field(pages: DataFrame, sample: int = SAMPLE_PAGES, seed: int = 0) -> BlockField:
-    """Field trained on ``sample`` composed pages with texts of at most as many pages of the collection."""
-    ids = pages.where("html IS NOT NULL AND page_id IS NOT NULL").select("page_id").distinct()
+    """Field trained on ``sample`` composed pages with texts of at most as many pages of the collection.
+
+    Pages of over ``SAMPLE_CHARS`` characters are not learned from.
+    """
+    pages = pages.where((F.length("html") <= SAMPLE_CHARS) & F.col("page_id").isNotNull())
+    ids = pages.select("page_id").distinct()
     chosen = kept(ids.orderBy(F.xxhash64(F.lit(seed), "page_id"), "page_id").limit(sample))
     found = pages.join(F.broadcast(chosen), "page_id", "left_semi").select("html").limit(sample)
     texts = [text for row in found.collect() for text, _, _ in leaf_blocks(row["html"] or "")]

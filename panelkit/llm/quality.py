@@ -25,6 +25,7 @@ from panelkit.llm.wordhash import SPACES, TextBlock, blocks
 
 PASSAGE_WORDS = 64
 SAMPLE_DOCUMENTS = 4000
+SAMPLE_PASSAGES = 100
 THRESHOLD = 0.3
 HELD_OUT_PART = 5
 _BYTES = 129
@@ -134,9 +135,11 @@ def held_out(part: int = HELD_OUT_PART):
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % part == 0
 
 
-def train_net(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> PassageNet:
+def train_net(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS, passages: int = SAMPLE_PASSAGES) -> PassageNet:
     """Net trained on at most ``sample`` labelled documents, those with the least hash of their id.
 
+    Of a long document ``passages`` evenly spread passages are learned from, and of
+    rows with the same id one.  Scoring always uses all passages.
     Held-out documents and rows without a label are not used.  With no labelled
     document at all the net stays untrained.
     """
@@ -146,11 +149,12 @@ def train_net(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             features, first = passage_features(block.column("text"))
-            packed = [features[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+            packed = [features[np.linspace(a, b - 1, min(b - a, passages), dtype=int)].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), block.column("quality"), pa.array(packed)], names=["doc_id", "quality", "packed"])
 
     texts = docs.select("doc_id", "text").join(small_side(chosen), "doc_id").select("doc_id", F.col("quality").cast("int"), "text")
-    rows = sorted(texts.mapInArrow(run, "doc_id long, quality int, packed binary").collect())
+    found = texts.mapInArrow(run, "doc_id long, quality int, packed binary")
+    rows = sorted(found.groupBy("doc_id").agg(F.max(F.struct("quality", "packed")).alias("_one")).select("doc_id", "_one.*").collect())
     net = PassageNet()
     if rows:
         features = [np.frombuffer(row["packed"], np.float32).reshape(-1, N_FEATURES) for row in rows]

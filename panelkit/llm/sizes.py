@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelkit.session import shared_folder
 
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -16,9 +17,11 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a written table of narrow rows for broadcast if it has at most ``rows`` of them.
+def small_side(df: DataFrame, rows: int = BROADCAST_ROWS, size: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a written table for broadcast if it has at most ``rows`` rows and ``size`` bytes, as text.
 
     A larger table is returned as it is, and Spark joins it by shuffling.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    text = F.octet_length(F.to_json(F.struct(*df.columns)))
+    found = df.limit(rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(text), F.lit(0)).alias("size")).first()
+    return F.broadcast(df) if found["rows"] <= rows and found["size"] <= size else df

@@ -1,19 +1,24 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the session, the documents and the folder with the other
-tables, and returns the documents that go on.  ``run`` writes every stage's
+tables, and returns the documents that go on, with all their columns.  Columns
+besides ``doc_id, text, source`` and ``n_chars`` may have any name.  Null and empty
+texts stay unless a stage says otherwise, repeated rows count one by one, and an
+empty table gives an empty one.  ``run`` writes every stage's
 result to the session's shared folder before the next one reads it, so a lost
 executor costs one stage at most.
 """
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.names import col
 from panelkit.llm.decontaminate import contamination
 from panelkit.llm.mixing import mix, with_draws
 from panelkit.llm.quality import THRESHOLD, train_net, with_quality
@@ -22,13 +27,31 @@ from panelkit.llm.shingle_join import near_duplicates
 from panelkit.llm.sizes import kept, small_side
 from panelkit.session import shared_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+USED = ("doc_id", "text", "source", "n_chars")
 
+
+def _apart(stage: Stage) -> Stage:
+    """Give the documents' own columns names that no stage uses while ``stage`` works, and return them as they were."""
+
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        inner = {name: name if name in USED else f"_own_{place}" for place, name in enumerate(docs.columns)}
+        done = stage(spark, docs.select(*[col(name).alias(inside) for name, inside in inner.items()]), folder)
+        new = [name for name in done.columns if name not in inner.values() and name not in inner]
+        return done.select(*[F.col(inside).alias(name) for name, inside in inner.items()], *new)
+
+    return run
+
+
+@_apart
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose quality score reaches the threshold; the classifier learns from the labelled ones."""
     net = train_net(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return with_quality(docs, net).where(F.col("score") >= THRESHOLD).select(*docs.columns)
 
 
+@_apart
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of every group of near-duplicates one row: that with the smallest id, null last.
 
@@ -49,24 +72,30 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return single.select(*docs.columns).union(repeated.select(*docs.columns))
 
 
+@_apart
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     return contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit = 0").select(*docs.columns)
 
 
+@_apart
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets masked and ``n_chars`` counted anew."""
     masked = redacted(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@_apart
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training mix: a row per copy (``copy`` = 1, 2, ...) of every document taken."""
+    """The training mix: a row per copy (``copy`` = 1, 2, ...) of every document taken.
+
+    Documents that have a column ``copy`` keep it, and the copies are not numbered.
+    """
     mixed = mix(with_draws(docs)).where("copies > 0")
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns, "copy")
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality", keep_good),
     ("near_duplicates", keep_one_of_each),
     ("decontamination", drop_benchmark_leaks),

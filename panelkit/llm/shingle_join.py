@@ -69,7 +69,7 @@ class _Sets:
 def _block_counts(n: int, buckets: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         sets = _Sets(table.column("text").combine_chunks(), n)
-        return exchange.sent(table.column("block")[0].as_py(), [np.unique(sets.shingles[sets.counted], return_counts=True)], buckets)
+        return exchange.sent(table.column("block")[0].as_py(), 1, *np.unique(sets.shingles[sets.counted], return_counts=True), buckets)
 
     return run
 

@@ -72,7 +72,7 @@ def _part_runs(block: TextBlock, length: int, piece: int) -> Iterator[np.ndarray
     wide = len(hashes) > int(_PLACES)  # a single text beyond 16 MB: keep places apart from hashes
     width = length - piece + 1
     if wide:
-        anchor = np.lib.stride_tricks.sliding_window_view(hashes, width)
+        anchor = np.lib.stride_tricks.sliding_window_view(hashes & ~_PLACES, width)  # the same bits choose in all texts
         anchor = np.concatenate([a.argmin(axis=1) for a in np.array_split(anchor, len(anchor) // 100_000 + 1)]) + np.arange(len(anchor))
     else:
         least, size = (hashes & ~_PLACES) | np.arange(len(hashes), dtype=np.uint64), 1
@@ -106,7 +106,7 @@ def _spans(runs: np.ndarray) -> np.ndarray:
 def _count_anchors(length: int, piece: int, buckets: int) -> Callable[[pa.Table], pa.Table]:
     def run(texts: pa.Table) -> pa.Table:
         grams = _runs(_ordered(texts), length, piece)["gram"]
-        return exchange.sent(texts.column("block")[0].as_py(), [np.unique(grams, return_counts=True)], buckets)
+        return exchange.sent(texts.column("block")[0].as_py(), 1, *np.unique(grams, return_counts=True), buckets)
 
     return run
 

@@ -29,6 +29,7 @@ from panelkit.llm import exchange
 from panelkit.llm.wordhash import SPACES, TextBlock, blocks, mix
 
 ORDER = 3
+BLOCK_BYTES = 10 << 20
 HELD_OUT_PART = 10
 _END = np.uint64(0x656E64)
 _ADDED = 0.1
@@ -167,7 +168,7 @@ def held_out(part: int = HELD_OUT_PART) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % part == 0
 
 
-def score_texts(docs: DataFrame, learn_from: Column, order: int = ORDER, block_bytes: int = exchange.BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: Column, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every text with the model of the texts for which ``learn_from`` holds.
 
     Returns per row ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens

@@ -10,10 +10,10 @@ the state along and adds up log-probabilities.  As a state is just the last word
 numpy looks up the arcs of a block of texts together.
 
 The model is as large as the collection and is never in one place.  Documents are
-dealt into blocks.  A block sends the words it holds, with their counts in its
-training texts, to the tasks that add them up, and gets back the collection's
-counts.  Pairs and longer runs follow in turns, but only those that another block
-may hold too, as it holds both their shorter runs; a block counts the others itself.
+dealt into blocks.  A block sends the words and pairs it holds, with their counts in
+its training texts, to the tasks that add them up, and gets back the collection's
+counts.  Longer runs follow in turns, but only those that another block may hold too,
+as it holds both their shorter runs; a block counts the others itself.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ _END = np.uint64(0x656E64)
 _ADDED = 0.1
 _DISCOUNT = 0.5
 _CLASSES = 64
+_AT_ONCE = 2  # runs up to this length are sent in the first turn
 _WEIGHTS = 0  # the kind under which the numbers behind the failure arcs' weights are added up
 
 
@@ -69,14 +70,14 @@ class _Tokens:
 def _counted(texts: pa.Table, answers: pa.Table | None, order: int) -> Iterator[tuple[_Tokens, np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]]:
     """Per n: the tokens, the distinct n-grams that are sent, their counts here, the n-gram of each token, and its count everywhere.
 
-    The last is None for the first n without an answer.
+    The last is None where there is no answer yet.
     """
     tokens = _Tokens(texts.column("text").combine_chunks())
     learn = np.repeat(~texts.column("held_out").to_numpy(), tokens.counts)
     elsewhere = np.ones(len(tokens.hashes), bool)
     for n, (grams, at) in enumerate(tokens.grams(order), 1):
         own = np.bincount(at[learn], minlength=len(grams))
-        if n > 1:
+        if n > _AT_ONCE:
             before = np.roll(elsewhere, 1)
             before[tokens.first[:-1]] = True
             elsewhere &= before
@@ -84,17 +85,19 @@ def _counted(texts: pa.Table, answers: pa.Table | None, order: int) -> Iterator[
         asked[at] = elsewhere
         if answers is None or n not in answers.column("n").unique().to_pylist():
             yield tokens, grams[asked], own[asked], at, None
-            return
+            continue
         totals, known = own.astype(np.float64), np.zeros(len(grams), bool)
         totals[asked], known[asked] = exchange.received(answers, n)[0], exchange.shared(answers, n)
-        elsewhere = known[at]
+        if n >= _AT_ONCE:
+            elsewhere = known[at]
         yield tokens, grams[asked], own[asked], at, totals[at]
 
 
-def _sent(texts: pa.Table, answers: pa.Table | None, n: int, buckets: int) -> pa.Table:
-    """The block's n-grams that another block may hold, with their counts in its training texts."""
-    *_, (_, grams, own, _, _) = _counted(texts, answers, n)
-    return exchange.sent(texts.column("block")[0].as_py(), n, grams, own, buckets)
+def _sent(texts: pa.Table, answers: pa.Table | None, longest: int, buckets: int) -> pa.Table:
+    """The block's unanswered n-grams that another block may hold, with their counts in its training texts."""
+    block = texts.column("block")[0].as_py()
+    counted = enumerate(_counted(texts, answers, longest), 1)
+    return pa.concat_tables([exchange.sent(block, n, grams, own, buckets) for n, (_, grams, own, _, total) in counted if total is None])
 
 
 def _sent_next(n: int, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -180,12 +183,11 @@ def score_texts(docs: DataFrame, learn_from: Column, order: int = ORDER, block_b
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), (~learn_from).alias("held_out"))
     texts, n_blocks = exchange.in_blocks(texts, block_bytes)
     by_block = texts.groupBy("block")
-    answers = exchange.added_up(by_block.applyInArrow(lambda own: _sent(own, None, 1, n_blocks), exchange.SENT))
-    for n in range(2, order + 1):
-        rows = by_block.cogroup(answers.groupBy("block")).applyInArrow(_sent_next(n, n_blocks), exchange.SENT)
-        answers = answers.union(exchange.added_up(rows))
-    arcs = by_block.cogroup(answers.groupBy("block")).applyInArrow(_single_arcs(order), exchange.SENT)
-    answers = answers.union(exchange.added_up(arcs))
+    answered = lambda rows: exchange.added_up(rows).repartition("block")  # once; every later turn reads it again
+    answers = answered(by_block.applyInArrow(lambda own: _sent(own, None, min(order, _AT_ONCE), n_blocks), exchange.SENT))
+    for n in range(_AT_ONCE + 1, order + 1):
+        answers = answers.union(answered(by_block.cogroup(answers.groupBy("block")).applyInArrow(_sent_next(n, n_blocks), exchange.SENT)))
+    answers = answers.union(answered(by_block.cogroup(answers.groupBy("block")).applyInArrow(_single_arcs(order), exchange.SENT)))
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(
         _walk(order),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",

@@ -45,6 +45,17 @@ def one_row_each(df: DataFrame, key: str) -> DataFrame:
     return once.select(col(key), *[F.col("_row")[c].alias(c) for c in rest])
 
 
+def latest_delivery(df: DataFrame, key: str, delivery: str) -> DataFrame:
+    """Of every key the whole row that came with its latest delivery; keys missing there keep their earlier row.
+
+    The same row delivered again changes nothing.  If one delivery holds
+    different rows for a key, the largest counts, column by column.
+    """
+    rest = [c for c in df.columns if c not in (key, delivery)]
+    newest = df.groupBy(col(key)).agg(F.max(F.struct(col(delivery).alias("_delivery"), *map(col, rest))).alias("_row"))
+    return newest.select(col(key), *[F.col("_row")[c].alias(c) for c in rest])
+
+
 def decode_with_fallback(
     df: DataFrame, code: str, labels: DataFrame, out: str, blank: str = ""
 ) -> DataFrame:

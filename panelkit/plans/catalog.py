@@ -11,8 +11,12 @@ nothing is regrouped that was already grouped by row.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.operators.nested import (
     array_preview,
@@ -22,6 +26,7 @@ from panelkit.operators.nested import (
     flatten_tracks,
 )
 from panelkit.sources.tables import read_table
+from panelkit.sources.versions import served
 
 WEEK_TABLE = "course_week"
 SESSION_TABLE = "course_session"
@@ -156,6 +161,67 @@ def session_mock_formats(spark: SparkSession, folder: str) -> DataFrame:
     return steps.select("course_id", "session", F.col("position").cast("int"), F.col("item").alias("step"))
 
 
+@F.pandas_udf(T.StringType())
+def _composed(words: pd.Series) -> pd.Series:
+    return words.map(lambda word: unicodedata.normalize("NFC", word))
+
+
+def index_pages(pages: DataFrame) -> DataFrame:
+    """Word index of ``pages`` (``course_id, kind, number, text``): hits, and a score that is higher for rarer words.
+
+    Words are counted per page before their accents are put into one form, which
+    only words with letters beyond ASCII need.
+    """
+    page = ["course_id", "kind", "number"]
+    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)))
+    found = pages.select(*page, words.alias("word")).groupBy("word", *page).agg(F.count(F.lit(1)).alias("hits"))
+    plain = F.col("word").rlike("^[a-z0-9]+$")
+    composed = found.where(plain).unionByName(found.where(~plain).withColumn("word", _composed("word")))
+    hits = composed.groupBy("word", *page).agg(F.sum("hits").alias("hits"))
+    holders = hits.groupBy("word").agg(F.count(F.lit(1)).alias("_pages"))
+    everything = pages.agg(F.count(F.lit(1)).alias("n")).scalar()
+    return hits.join(holders, "word").select("word", *page, "hits", (F.col("hits") * F.log(everything / F.col("_pages"))).alias("score"))
+
+
+def catalog_search_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the word index behind a search box over the weeks and sessions of all courses."""
+    text = lambda *parts: F.concat_ws("\n", *parts).alias("text")  # a line break keeps words of two texts apart
+    links = [F.col(f"{track}.{field}") for track in ("sql", "python") for field in ("subject", "concept", "title")]
+
+    def write(path: str) -> None:
+        weeks = load_weeks(spark, folder).select(
+            "course_id", F.lit("week").alias("kind"), F.col("week").cast("int").alias("number"), text("title", "description", "topics", "problems.name")
+        )
+        sessions = load_sessions(spark, folder).select(
+            "course_id", F.lit("session").alias("kind"), F.col("session").cast("int").alias("number"),
+            text("title", "description", "sqlSummary", "pythonSummary", *links),
+        )
+        index_pages(weeks.union(sessions)).write.parquet(path)
+
+    return spark.read.parquet(served(spark, "catalog_search_index", folder, [WEEK_TABLE, SESSION_TABLE], write, output))
+
+
+def curriculum_topic_order(spark: SparkSession, folder: str) -> DataFrame:
+    """For topics that courses teach together, how many start the one before the other."""
+    starts = (
+        load_weeks(spark, folder)
+        .select("course_id", "week", F.explode("topics").alias("topic"))
+        .where("topic IS NOT NULL")
+        .groupBy("course_id", "topic")
+        .agg(F.min("week").alias("start"))
+    )
+    course = starts.groupBy("course_id").agg(F.sort_array(F.collect_list(F.struct("topic", "start"))).alias("taught"))
+    pairs = course.select("taught", F.posexplode("taught").alias("at", "a")).select(
+        "a", F.explode(F.slice("taught", F.col("at") + 2, F.size("taught"))).alias("b")
+    )
+    return pairs.groupBy(F.col("a.topic").alias("topic_a"), F.col("b.topic").alias("topic_b")).agg(
+        F.count(F.lit(1)).alias("courses"),
+        F.count_if(F.col("a.start") < F.col("b.start")).alias("a_first"),
+        F.count_if(F.col("a.start") > F.col("b.start")).alias("b_first"),
+        F.count_if(F.col("a.start") == F.col("b.start")).alias("together"),
+    )
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 CATALOG_OVERVIEW_SQL = """
@@ -226,3 +292,28 @@ SELECT course_id, session, CAST(position AS INTEGER) AS position, step FROM (
   SELECT course_id, session, unnest(mockFormat) AS step, generate_subscripts(mockFormat, 1) AS position
   FROM course_session)
 """
+
+CATALOG_SEARCH_INDEX_SQL = r"""
+WITH pages AS (
+  SELECT course_id, 'week' AS kind, CAST(week AS INTEGER) AS number,
+         concat_ws(chr(10), title, description, array_to_string(topics, chr(10)), array_to_string([p.name for p in problems], chr(10))) AS text
+  FROM course_week
+  UNION ALL
+  SELECT course_id, 'session', CAST(session AS INTEGER),
+         concat_ws(chr(10), title, description, sqlSummary, pythonSummary,
+                   array_to_string(flatten([[l.subject, l.concept, l.title] for l in sql]), chr(10)),
+                   array_to_string(flatten([[l.subject, l.concept, l.title] for l in python]), chr(10)))
+  FROM course_session
+),
+w AS (SELECT course_id, kind, number, unnest(regexp_extract_all(nfc_normalize(lower(text)), '[\p{L}\p{M}\p{Nd}]+')) AS word FROM pages),
+h AS (SELECT word, course_id, kind, number, COUNT(*) AS hits FROM w GROUP BY ALL)
+SELECT *, hits * ln((SELECT COUNT(*) FROM pages) / COUNT(*) OVER (PARTITION BY word)) AS score FROM h
+"""
+
+CURRICULUM_TOPIC_ORDER_SQL = """
+WITH t AS (SELECT course_id, week, unnest(topics) AS topic FROM course_week),
+s AS (SELECT course_id, topic, MIN(week) AS start FROM t WHERE topic IS NOT NULL GROUP BY ALL)
+SELECT a.topic AS topic_a, b.topic AS topic_b, COUNT(*) AS courses, COUNT(*) FILTER (WHERE a.start < b.start) AS a_first,
+       COUNT(*) FILTER (WHERE a.start > b.start) AS b_first, COUNT(*) FILTER (WHERE a.start = b.start) AS together
+FROM s a JOIN s b ON a.course_id = b.course_id AND a.topic < b.topic GROUP BY ALL
+"""

@@ -109,7 +109,7 @@ def series_values(extract: DataFrame, series: Mapping[str, str] = schemas.CO2_SE
     )
 
 
-def decoded_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def decoded_dimension(spark: SparkSession, folder: str, economies: DataFrame | None = None) -> DataFrame:
     """Every economy with its name, flag and decoded region and income group.
 
     Columns ``id, name, aggregate, Region, IncomeGroup``.  A code with a
@@ -117,7 +117,7 @@ def decoded_dimension(spark: SparkSession, folder: str) -> DataFrame:
     ``''``, and a code column that the table lacks reads as ``''``.  If either
     label table cannot be read, all codes stay codes.
     """
-    dim = read_table(spark, folder, ECONOMY_TABLE)
+    dim = read_table(spark, folder, ECONOMY_TABLE) if economies is None else economies
     dim = dim.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ECONOMY_DIM if f.name in dim.columns])
     labels = load_code_labels(spark, folder)
     decoded = decode_dimension(
@@ -151,13 +151,17 @@ def build_panel(
     series: Mapping[str, str] = schemas.CO2_SERIES,
     extract: DataFrame | None = None,
     year: int | None = None,
+    economies: DataFrame | None = None,
 ) -> DataFrame:
-    """The annual panel of real economies (lazy; nothing is written), or just one ``year`` of it."""
+    """The annual panel of real economies (lazy; nothing is written), or just one ``year`` of it.
+
+    ``economies`` takes the place of the folder's economy dimension.
+    """
     ext = extract if extract is not None else load_extract(spark, folder, list(series))
     if year is not None:
         ext = of_year(ext, year)
     values = series_values(ext, series)
-    return assemble_panel(values, decoded_dimension(spark, folder), list(series.values()))
+    return assemble_panel(values, decoded_dimension(spark, folder, economies), list(series.values()))
 
 
 def series_panel(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ to receive a whole (possibly very large) partition value.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
 
@@ -22,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.names import quote
+from panelkit.operators.enrich import latest_delivery
 from panelkit.plans.cases import CASE_TABLE, tidy
 from panelkit.plans.indicators import EXTRACT_TABLE, PANEL_TABLES, build_panel, load_extract, long_values
+from panelkit.session import job_folder
 from panelkit.sources import schemas
 from panelkit.sources.tables import read_table
 from panelkit.sources.versions import served
@@ -143,6 +146,16 @@ def materialized_panel(spark: SparkSession, folder: str, output: str | None = No
     return read_panel(spark, panel_version(spark, folder, output))
 
 
+def panel_from_deliveries(spark: SparkSession, folder: str, deliveries: DataFrame, number: str, output: str | None = None) -> DataFrame:
+    """The panel with an economy dimension that came in several deliveries, counted in the column ``number``.
+
+    The current dimension, one row per economy, is written first, as a version of its own.
+    """
+    path = f"{output or job_folder(spark, 'current_economies', folder)}/{uuid.uuid4().hex}"
+    latest_delivery(deliveries, "id", number).write.parquet(path)
+    return build_panel(spark, folder, economies=spark.read.parquet(path))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 INGEST_INDICATOR_EXTRACT_SQL = """

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from panelkit.functions.names import quote
 from panelkit.functions.text import sql_literal
+from panelkit.operators.ordering import with_position
 from panelkit.operators.repeats import repeated_rows
 from panelkit.plans.cases import load_cases
 from panelkit.plans.indicators import (
@@ -235,6 +236,12 @@ def period_label_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _typical_counts(wide: DataFrame) -> DataFrame:
+    """Median of every measure per country code (``_iso3``, ``_<measure>``)."""
+    medians = [F.expr(f"median({quote(m)}) AS {quote('_' + m)}") for m in wide.columns[4:]]
+    return wide.groupBy(F.col("iso3").alias("_iso3")).agg(*medians)
+
+
 def case_keying_errors(spark: SparkSession, folder: str, factor: int = 100) -> DataFrame:
     """Counts above ``factor`` times the median of their country code and measure, and above 100.
 
@@ -243,9 +250,7 @@ def case_keying_errors(spark: SparkSession, folder: str, factor: int = 100) -> D
     """
     wide = load_cases(spark, folder)
     measures = wide.columns[4:]
-    medians = wide.groupBy(F.col("iso3").alias("_iso3")).agg(
-        *[F.expr(f"median({quote(m)}) AS {quote('_' + m)}") for m in measures]
-    )
+    medians = _typical_counts(wide)
     cells = ", ".join(
         f"struct({sql_literal(m)} AS measure, CAST({quote(m)} AS BIGINT) AS cases, {quote('_' + m)} AS typical)" for m in measures
     )
@@ -254,6 +259,43 @@ def case_keying_errors(spark: SparkSession, folder: str, factor: int = 100) -> D
     return joined.selectExpr("iso3", "country", "CAST(year AS INT) AS year", f"inline({suspect})")
 
 
+def case_total_corrections(spark: SparkSession, folder: str, factor: int = 100) -> DataFrame:
+    """Per country code, what faults in the returns add to its case total or hide from it.
+
+    ``shown`` is the total of the spelling with most cases.  Cases under other
+    spellings and in returns without country or year are missing from it;
+    repeated returns and mistyped counts (see :func:`case_keying_errors`) are too much.
+    Returns are grouped by all columns once, with copies counted before the shuffle.
+    """
+    wide = load_cases(spark, folder)
+    measures = wide.columns[4:]
+    medians = _typical_counts(wide)
+    total = " + ".join(f"coalesce({quote(m)}, 0)" for m in measures)
+    mistyped = " + ".join(
+        f"CASE WHEN {quote(m)} > 100 AND {quote(m)} > {factor} * {quote('_' + m)} THEN {quote(m)} ELSE 0 END" for m in measures
+    )
+    distinct = wide.groupBy(*[F.col(quote(c)) for c in wide.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = distinct.join(medians, distinct["iso3"].eqNullSafe(medians["_iso3"])).selectExpr(
+        "iso3", "country", "country IS NOT NULL AND year IS NOT NULL AS placed", f"CAST({total} AS BIGINT) AS total", f"CAST({mistyped} AS BIGINT) AS mistyped", "_copies"
+    )
+    spellings = rows.groupBy("iso3", "placed", "country").agg(
+        F.sum(F.col("total") * F.col("_copies")).alias("total"),
+        F.sum(F.col("total") * (F.col("_copies") - 1)).alias("repeats"),
+        F.sum("mistyped").alias("suspect"),
+    )
+    placed = F.when(F.col("placed"), F.col("total"))
+    codes = spellings.groupBy("iso3").agg(
+        F.coalesce(F.max(placed), F.lit(0)).alias("shown"),
+        (F.coalesce(F.sum(placed), F.lit(0)) - F.coalesce(F.max(placed), F.lit(0))).alias("other_spellings"),
+        F.coalesce(F.sum(F.when(~F.col("placed"), F.col("total"))), F.lit(0)).alias("unplaced"),
+        F.sum("repeats").alias("repeats"),
+        F.sum("suspect").alias("suspect"),
+    )
+    corrected = F.expr("shown + other_spellings + unplaced - repeats - suspect")
+    ranked = with_position(codes.withColumn("corrected", corrected), [F.col("shown").desc(), F.col("iso3")], "rank_shown")
+    return with_position(ranked, [F.col("corrected").desc(), F.col("iso3")], "rank_corrected")
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 CASE_DUPLICATE_RETURNS_SQL = """
@@ -362,3 +404,34 @@ t AS (SELECT iso3, measure, median(cases) AS typical FROM long GROUP BY ALL)
 SELECT l.iso3, country, year, l.measure, cases, typical
 FROM long l JOIN t ON t.iso3 = l.iso3 AND t.measure = l.measure WHERE cases > 100 AND cases > 100 * typical
 """
+
+CASE_TOTAL_CORRECTIONS_SQL = """
+WITH r AS (SELECT *, row_number() OVER () AS id FROM case_wide),
+long AS (UNPIVOT r ON COLUMNS(* EXCLUDE (country, iso2, iso3, year, id)) INTO NAME measure VALUE cases),
+totals AS (SELECT id, SUM(cases) AS total FROM long GROUP BY id),
+t AS (SELECT r.iso3, r.country, r.year, COALESCE(total, 0) AS total FROM r LEFT JOIN totals USING (id)),
+spelled AS (SELECT iso3, country, SUM(total) AS total FROM t WHERE country IS NOT NULL AND year IS NOT NULL GROUP BY ALL),
+s AS (SELECT iso3, MAX(total) AS shown, SUM(total) - MAX(total) AS other_spellings FROM spelled GROUP BY iso3),
+u AS (SELECT iso3, SUM(total) AS unplaced FROM t WHERE country IS NULL OR year IS NULL GROUP BY iso3),
+once AS (SELECT DISTINCT * FROM case_wide),
+once_long AS (
+  UNPIVOT (SELECT *, row_number() OVER () AS id FROM once) ON COLUMNS(* EXCLUDE (country, iso2, iso3, year, id)) INTO NAME measure VALUE cases
+),
+o AS (SELECT iso3, SUM(cases) AS total FROM once_long GROUP BY iso3),
+everything AS (SELECT iso3, SUM(total) AS total FROM t GROUP BY iso3),
+typical AS (SELECT iso3, measure, median(cases) AS typical FROM long GROUP BY ALL),
+k AS (
+  SELECT l.iso3, SUM(cases) AS suspect FROM once_long l JOIN typical y ON y.iso3 = l.iso3 AND y.measure = l.measure
+  WHERE cases > 100 AND cases > 100 * typical GROUP BY l.iso3
+),
+c AS (
+  SELECT e.iso3, COALESCE(shown, 0) AS shown, COALESCE(other_spellings, 0) AS other_spellings, COALESCE(unplaced, 0) AS unplaced,
+         e.total - COALESCE(o.total, 0) AS repeats, COALESCE(suspect, 0) AS suspect
+  FROM everything e LEFT JOIN s USING (iso3) LEFT JOIN u USING (iso3) LEFT JOIN o USING (iso3) LEFT JOIN k USING (iso3)
+),
+d AS (SELECT *, shown + other_spellings + unplaced - repeats - suspect AS corrected FROM c)
+SELECT iso3, CAST(COLUMNS(* EXCLUDE (iso3)) AS BIGINT),
+       CAST(row_number() OVER (ORDER BY shown DESC, iso3) AS INTEGER) AS rank_shown,
+       CAST(row_number() OVER (ORDER BY corrected DESC, iso3) AS INTEGER) AS rank_corrected
+FROM d
+"""

@@ -49,6 +49,51 @@ def indicator_value_periods(spark: SparkSession, folder: str, output: str | None
     return spark.read.parquet(served(spark, "indicator_value_periods", folder, [OBS_TABLE], write, output))
 
 
+def edition_values(records: DataFrame) -> DataFrame:
+    """Per key and calendar year (UTC) of arrival, the value current at the year's end (``value``) and the one before (``old``).
+
+    Arrivals of a year are reduced to their latest release first, so a key has at
+    most one row per year.
+    """
+    arrived = F.year(release_day(F.col("loaded_at"))).alias("edition")
+    latest = clean_records(records).groupBy(*KEY, arrived).agg(F.max(release_order()).alias("w"))
+    years = Window.partitionBy(*KEY).orderBy("edition")
+    current = latest.select(*KEY, "edition", F.max("w").over(years)["value"].alias("value"))
+    return current.withColumn("old", F.lag("value").over(years)).withColumn("next", F.lead("edition").over(years))
+
+
+def _published_editions(spark: SparkSession, folder: str, output: str | None) -> str:
+    def write(path: str) -> None:
+        records = load_records(spark, folder)
+        last = records.select(F.max(F.year(release_day(F.col("loaded_at"))))).first()[0] or 0
+        edition_values(records).write.parquet(f"{path}/values")
+        values = spark.read.parquet(f"{path}/values")
+        held = F.explode(F.sequence("edition", F.coalesce(F.col("next") - 1, F.lit(last))))
+        whole = values.where("value IS NOT NULL").select(*KEY, "value", held.alias("edition"))
+        whole.hint("rebalance", "edition").sortWithinPartitions("edition").write.partitionBy("edition").parquet(f"{path}/editions")
+
+    return served(spark, "emission_data_editions", folder, [OBS_TABLE], write, output)
+
+
+def emission_data_editions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish a yearly edition of the released values and list what each one changed.
+
+    Every edition is stored as a table (see :func:`edition`).  Unchanged records
+    serve the stored editions again, and new records give new ones beside them.
+    """
+    values = spark.read.parquet(f"{_published_editions(spark, folder, output)}/values")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("value").isNull(), "withdrawn").otherwise("revised")
+    changed = values.where(~F.col("value").eqNullSafe(F.col("old")))
+    return changed.select("edition", *KEY, change.alias("change"), F.col("old").alias("old_value"), F.col("value").alias("new_value"))
+
+
+def edition(spark: SparkSession, folder: str, year: int, output: str | None = None) -> DataFrame:
+    """The values of one yearly edition, as they were known at its end."""
+    editions = spark.read.schema("economy string, series string, year int, value double, edition int")
+    stored = editions.parquet(f"{_published_editions(spark, folder, output)}/editions")
+    return stored.where(F.col("edition") == year).drop("edition")
+
+
 def panel_feed_reconciliation(spark: SparkSession, folder: str, tolerance: float = 0.01) -> DataFrame:
     """Latest released values against the panel: close, apart, or on one side only, per metric and year."""
     metrics = list(schemas.CO2_SERIES.values())
@@ -145,3 +190,18 @@ SELECT series, month, COUNT(*) AS n_records, quantile_disc(lag, 0.5) AS p50, qua
        quantile_disc(lag, 0.95) AS p95, quantile_disc(lag, 0.99) AS p99, MAX(lag) AS max_lag
 FROM l GROUP BY series, month
 """
+
+EMISSION_DATA_EDITIONS_SQL = f"""
+WITH r AS ({_CLEAN_SQL}),
+e AS (
+  SELECT unnest(range((SELECT MIN(year(loaded_at)) FROM indicator_obs), (SELECT MAX(year(loaded_at)) FROM indicator_obs) + 1)) AS edition
+),
+v AS (
+  SELECT CAST(edition AS INTEGER) AS edition, economy, series, year, value FROM r JOIN e ON year(loaded_at) <= edition
+  QUALIFY row_number() OVER (PARTITION BY edition, economy, series, year ORDER BY last_updated DESC, loaded_at DESC, value DESC NULLS LAST) = 1
+),
+c AS (SELECT *, lag(value) OVER (PARTITION BY economy, series, year ORDER BY edition) AS old_value FROM v)
+SELECT edition, economy, series, year,
+       CASE WHEN old_value IS NULL THEN 'added' WHEN value IS NULL THEN 'withdrawn' ELSE 'revised' END AS change, old_value, value AS new_value
+FROM c WHERE value IS DISTINCT FROM old_value
+"""

@@ -12,6 +12,7 @@ from helpers import assert_same_rows, duck, rows
 from panelkit.plans import (
     cases,
     catalog,
+    changes,
     indicators,
     ingest,
     loading,
@@ -53,6 +54,7 @@ CASES = (
     + _pairs(population)
     + _pairs(profiles, skip=("default_year", "indicator_panel"))
     + _pairs(releases)
+    + _pairs(changes)
     + [
         ("indicator_panel", ingest.indicator_panel, INDICATOR_PANEL_SQL),
         ("materialized_panel", ingest.materialized_panel, INDICATOR_PANEL_SQL),

@@ -18,15 +18,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.sizes import kept, small_side
-
 WORDS_PER_KMER = 3
 BINS_BITS = 6
 TUPLE = 2
 _PLACE_BITS = 31
 _PLACES = (1 << _PLACE_BITS) - 1
-_MOST_RANGES = 200_000
-_LEAST_WIDTH = 1024
+_RANGE_BYTES = 8 << 20
+_MOST_RANGES = 20_000
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -102,37 +100,41 @@ def likeness(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(bins(a), bins(b)))
 
 
+def _range_starts(docs: DataFrame, place: Column) -> Column:
+    """The first place of every range, as a constant array.  Ranges hold about as many documents each."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = min(_MOST_RANGES, size // _RANGE_BYTES + 1)
+    places = docs.select(place.alias("place")).repartitionByRange(ranges, "place")
+    starts = places.groupBy(F.spark_partition_id()).agg(F.min("place").alias("place")).select(F.to_json("place")).collect()
+    return F.sort_array(F.from_json(F.lit(f"[{','.join(row[0] for row in starts)}]"), "array<struct<no_id: boolean, id: bigint, text: bigint>>"))
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next``: the given columns of the document with the next higher ``doc_id``; the last gets the first.
 
-    Documents are grouped by ranges of ids, and the first document of a range
-    also visits the range before it, so each task looks at one range only.
-    Equal ids follow each other by text; a null id comes last.
+    Documents are grouped by ranges of ids with about as many documents each,
+    and the first document of a range also visits the range before it, so each
+    task looks at one range only.  Equal ids, and null ones, which come last,
+    follow each other by the hash of their text and may fill several ranges.
     """
     number = F.col("doc_id").cast("long")
-    bounds = docs.agg(F.min(number).alias("low"), F.max(number).alias("high")).first()
-    low, high = bounds["low"] or 0, bounds["high"] or 0
-    width = max(_LEAST_WIDTH, (high - low) // _MOST_RANGES + 1)
-    ranged = docs.withColumn("_range", F.coalesce(F.floor((number - low) / width), F.lit((high - low) // width + 1)).cast("long"))
-    firsts = ranged.groupBy("_range").agg(F.min("doc_id").alias("_first"))
-    everything = Window.orderBy("_range")
-    before = F.lag("_range").over(everything)
-    last = F.max("_range").over(Window.partitionBy())
-    firsts = kept(firsts.select(F.col("_range").alias("_own"), "_first", F.coalesce(before, last).alias("_visits")))
-    is_first = (F.col("_range") == F.col("_own")) & F.col("doc_id").eqNullSafe(F.col("_first"))
+    place = F.struct(number.isNull().alias("no_id"), F.coalesce(number, F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    starts = _range_starts(docs, place)
+    halving = F.array(*[F.lit(1 << bit) for bit in range(_MOST_RANGES.bit_length() - 1, -1, -1)])
+
+    def further(found: Column, step: Column) -> Column:
+        return F.when(F.get(starts, found + step) <= F.col("_place"), found + step).otherwise(found)
+
+    ranged = docs.withColumn("_place", place).withColumn("_range", F.aggregate(halving, F.lit(0), further))
+    before = F.when(F.col("_range") > 0, F.col("_range") - 1).otherwise(F.size(starts) - 1)
     visits = F.array(
         F.struct(F.lit(0).alias("guest"), F.col("_range").alias("range")),
-        F.when(is_first, F.struct(F.lit(1).alias("guest"), F.col("_visits").alias("range"))),
-    )
-    placed = (
-        ranged.join(small_side(firsts), F.col("_range") == F.col("_own"), "left")
-        .withColumn("_at", F.explode(F.array_compact(visits)))
-        .drop("_range", "_own", "_first", "_visits")
-        .withColumns({"_range": F.col("_at.range"), "_guest": F.col("_at.guest")})
+        F.when(F.get(starts, F.col("_range")) == F.col("_place"), F.struct(F.lit(1).alias("guest"), before.alias("range"))),
     )
-    order = Window.partitionBy("_range").orderBy("_guest", F.col("doc_id").asc_nulls_last(), "text")
+    placed = ranged.withColumn("_at", F.explode(F.array_compact(visits))).withColumns({"_range": F.col("_at.range"), "_guest": F.col("_at.guest")})
+    order = Window.partitionBy("_range").orderBy("_guest", "_place")
     following = F.lead(F.struct(*columns)).over(order)
-    return placed.withColumn("next", following).where("_guest = 0").drop("_at", "_range", "_guest")
+    return placed.withColumn("next", following).where("_guest = 0").drop("_at", "_range", "_guest", "_place")
 
 
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,12 +119,17 @@ def _table(block: list[int], bucket: list[int], **packed: list[bytes]) -> pa.Tab
 
 
 def _strings(texts: pa.Table, runs: np.ndarray, length: int) -> np.ndarray:
-    """Every string of the runs as a run of its own, with its hash for an anchor."""
+    """Every string of the runs as a run of its own, with its hash for an anchor.
+
+    The old anchor stands for its content: strings that share a hash by chance differ
+    there, and the suffix array tells them apart.
+    """
     block, n = TextBlock(texts.column("text").combine_chunks()), runs["n"].astype(np.int64)
     out = np.repeat(runs, n)
     out["start"] += (np.arange(len(out)) - np.repeat(np.cumsum(n) - n, n)).astype(np.int32)
     begin = block.bounds[out["row"]] + out["start"]
-    out["gram"] = out["run"] = range_hash(block.prefix_sums(), begin, begin + length)
+    out["run"] = out["gram"]
+    out["gram"] = range_hash(block.prefix_sums(), begin, begin + length)
     out["n"] = 1
     return out
 

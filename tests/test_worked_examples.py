@@ -7,7 +7,7 @@ import random
 from helpers import assert_same_rows, rows, write_tables
 from panelkit.operators.blocks import nearest_points
 from panelkit.operators.enrich import latest_delivery
-from panelkit.plans import catalog, quality, releases
+from panelkit.plans import catalog, panel, quality, releases
 from panelkit.plans.changes import chain_index, change_drivers, profiles
 from panelkit.sources import schemas
 
@@ -103,3 +103,29 @@ def test_topic_order(spark, scratch):
     table = spark.createDataFrame(weeks, "course_id long, week int, topics array<string>")
     got = catalog.curriculum_topic_order(spark, write_tables(spark, scratch, {"course_week": table}))
     assert_same_rows(rows(got), [("a", "b", 2, 0, 1, 1), ("C", "a", 1, 0, 1, 0), ("C", "b", 1, 0, 1, 0)])
+
+
+def test_panel_histories(spark):
+    kept = _panel(spark, [
+        ("A", "N", 2000, 10.0, 1.0), ("A", "N", 2001, None, 2.0), ("A", "N", 2002, 30.0, None), ("A", "N", 2004, 0.0, None), ("A", "N", 2005, 5.0, None),
+        ("A", "N", 2006, 8.0, None), ("B", None, 2000, 30.0, None), ("B", None, 2002, 30.0, None), ("C", "N", 2001, None, None),
+    ])
+    answer = lambda question: rows(question(spark, "", stored=kept))
+    shares = [("N", 2000, 10.0, 0.25), (None, 2000, 30.0, 0.75), ("N", 2002, 30.0, 0.5), (None, 2002, 30.0, 0.5), ("N", 2004, 0.0, None)]
+    assert_same_rows(answer(panel.region_share_of_total), [*shares, ("N", 2005, 5.0, 1.0), ("N", 2006, 8.0, 1.0)])
+    assert_same_rows(answer(panel.panel_yoy_change), [
+        ("A", 2000, 10.0, None, None, None), ("A", 2001, None, 10.0, None, None), ("A", 2002, 30.0, None, None, None), ("A", 2004, 0.0, None, None, None),
+        ("A", 2005, 5.0, 0.0, 5.0, None), ("A", 2006, 8.0, 5.0, 3.0, 0.6), ("B", 2000, 30.0, None, None, None), ("B", 2002, 30.0, None, None, None),
+        ("C", 2001, None, None, None, None),
+    ])
+    assert_same_rows(answer(panel.cumulative_emissions), [
+        ("A", 2000, 10.0, 10.0), ("A", 2001, None, 10.0), ("A", 2002, 30.0, 40.0), ("A", 2004, 0.0, 40.0), ("A", 2005, 5.0, 45.0), ("A", 2006, 8.0, 53.0),
+        ("B", 2000, 30.0, 30.0), ("B", 2002, 30.0, 60.0), ("C", 2001, None, None),
+    ])
+    latest = [("A", "A", 2006, 8.0, 2001, 2.0), ("B", "B", 2002, 30.0, None, None), ("C", "C", None, None, None, None)]
+    assert_same_rows(answer(panel.latest_reported_values), latest)
+    assert_same_rows(answer(panel.panel_missing_years), [("A", 2000, 2006, 6, 1), ("B", 2000, 2002, 2, 1), ("C", 2001, 2001, 1, 0)])
+    slope = -47.2 / 23.2
+    assert_same_rows(answer(panel.emission_trend_slope), [("A", 5, 2000, 2006, slope, 10.6 - slope * 2003.4), ("B", 2, 2000, 2002, 0.0, 30.0)])
+    coverage = [(2000, 2, 1, True), (2001, 0, 1, True), (2002, 2, 0, True), (2003, 0, 0, False), *[(year, 1, 0, True) for year in (2004, 2005, 2006)]]
+    assert_same_rows(answer(panel.panel_coverage), coverage)

@@ -9,7 +9,10 @@ components.
    else is too large cannot link and drops out.
 2. *Candidates.*  Shingles are ordered from rare to frequent, the uncounted half
    last.  Two sets that link share one of their first shingles (prefix filter).
-   Sets connected through such shingles form groups.
+   Sets that share one are compared by short sketches, which rule out most pairs
+   that don't link and none that do.  Sets connected through the other pairs form
+   groups.  Without the sketches, chance meetings would chain unrelated sets into
+   groups that outgrow the collection.
 3. *Overlaps.*  The order of hashes is cut into fragments.  For each fragment the
    partial overlaps of a group's sets are counted on their own, and summing them
    per pair gives the exact similarity.  A large group is cut into chunks whose
@@ -25,6 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +43,8 @@ FRAGMENTS = 4
 CHUNK = 512
 BLOCK_BYTES = 8 << 20
 _UNITS_A_TASK = 2000
+_LONG_LIST = 32
+_POSTINGS = "shingle long, set_id long, n long, bits int, sketch binary"
 _JUDGED = "doc_id long, n_shingles long, set_id long, prefix array<long>, shingles binary"
 
 
@@ -108,6 +114,88 @@ def _judge(n: int, percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return run
 
 
+def _sketch(shingles: np.ndarray, bits: int) -> bytes:
+    """Per bit whether an odd number of shingles falls on it; two sketches differ in no more bits than their sets in shingles."""
+    return np.packbits(np.bincount((shingles >> np.uint64(8)).astype(np.int64) & (bits - 1), minlength=bits) & 1).tobytes()
+
+
+def _postings(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row per set and shingle of its prefix, with a sketch of about a bit per shingle of the set.
+
+    Only sketches of one length compare.  A set that may link with larger sets of the
+    next length has rows for that length, too.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("set_id").to_numpy()
+            shingle, set_id, size, width, sketches = [], [], [], [], []
+            for i in np.unique(ids, return_index=True)[1]:
+                prefix = batch.column("prefix")[int(i)].values.to_numpy()
+                own = np.frombuffer(batch.column("shingles")[int(i)].as_buffer(), np.uint64)
+                bits = max(64, 1 << (len(own) - 1).bit_length())
+                for length in (bits, 2 * bits) if 100 * len(own) > percent * bits else (bits,):
+                    shingle.append(prefix)
+                    set_id.append(np.full(len(prefix), ids[i]))
+                    size.append(np.full(len(prefix), len(own)))
+                    width.append(np.full(len(prefix), length, np.int32))
+                    sketches += [_sketch(own, length)] * len(prefix)
+            if shingle:
+                columns = [pa.array(np.concatenate(c)) for c in (shingle, set_id, size, width)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(sketches, pa.binary())], names=["shingle", "set_id", "n", "bits", "sketch"])
+
+    return run
+
+
+def _alike(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Pairs (a, b) that connect all sets which share a shingle and may link by their sizes and sketches."""
+
+    def may_link(n: np.ndarray, sketch: np.ndarray, i: np.ndarray | int, j: np.ndarray) -> np.ndarray:
+        apart = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64)
+        return np.maximum(apart, np.abs(n[i] - n[j])) * (100 + percent) <= (n[i] + n[j]) * (100 - percent)
+
+    def run(table: pa.Table) -> pa.Table:
+        found = [np.empty((0, 2), np.int64)]
+        for bits in pc.unique(table.column("bits")).to_pylist():
+            rows = table.filter(pc.equal(table.column("bits"), bits))
+            shingle, ids, n = (rows.column(c).to_numpy() for c in ("shingle", "set_id", "n"))
+            order = np.lexsort((ids, shingle))
+            fresh = np.ones(len(order), bool)
+            fresh[1:] = (np.diff(shingle[order]) != 0) | (np.diff(ids[order]) != 0)
+            order = order[fresh]
+            sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(n), -1)[order]
+            shingle, ids, n = shingle[order], ids[order], n[order]
+            edges = np.flatnonzero(np.diff(shingle, prepend=shingle[0] - 1, append=shingle[-1] + 1))
+            lengths = np.diff(edges)
+            ends = np.repeat(np.where(lengths <= _LONG_LIST, edges[1:], 0), lengths)
+            left = np.arange(len(ids))
+            for step in range(1, _LONG_LIST):  # short lists, all at once: every pair
+                left = left[left + step < ends[left]]
+                near = left[may_link(n, sketch, left, left + step)]
+                found.append(np.stack([ids[near], ids[near + step]], axis=1))
+            for k in np.flatnonzero(lengths > _LONG_LIST):  # long lists: from each set to those not reached yet
+                left = np.arange(edges[k], edges[k + 1])
+                while len(left):
+                    first, waiting, left = left[0], [left[0]], left[1:]
+                    while waiting and len(left):
+                        near = may_link(n, sketch, waiting.pop(), left)
+                        reached, left = left[near], left[~near]
+                        waiting += reached.tolist()
+                        found.append(np.stack([ids[reached], np.full(len(reached), ids[first])], axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return run
+
+
+def candidate_groups(judged: DataFrame, percent: int, tasks: int) -> DataFrame:
+    """Groups (``node``, ``component``) of sets outside of which no set links with any of them."""
+    sets = judged.where("size(prefix) > 0").select("set_id", "prefix", "shingles")
+    postings = sets.mapInArrow(_postings(percent), _POSTINGS)
+    pairs = postings.groupBy(F.pmod(F.xxhash64("shingle"), F.lit(tasks))).applyInArrow(_alike(percent), "a long, b long")
+    return components(pairs)
+
+
 def _cut(fragments: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """One row per set and fragment; fragments are equal ranges of the order of hashes."""
     inner = np.array([(k << 64) // fragments for k in range(1, fragments)], dtype=np.uint64)
@@ -190,12 +278,9 @@ def _link(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return run
 
 
-def _linked_sets(judged: DataFrame, percent: int) -> DataFrame:
+def _linked_sets(judged: DataFrame, percent: int, tasks: int) -> DataFrame:
     """Set ids (a) with sets they are connected to (b) and how many links the pair's unit found."""
-    postings = judged.select("set_id", F.explode("prefix").alias("shingle")).distinct()
-    hubs = postings.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = postings.join(hubs, "shingle").where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
-    groups = components(stars.distinct())
+    groups = candidate_groups(judged, percent, tasks)
     chunks = F.ceil(F.col("n") / CHUNK).cast("int")
     sized = groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component")
     placed = sized.select(F.col("node").alias("set_id"), "component", chunks.alias("chunks")).withColumn(
@@ -236,7 +321,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     texts, n_blocks = exchange.in_blocks(texts, block_bytes)
     answers = exchange.added_up(texts.groupBy("block").applyInArrow(_block_counts(words, n_blocks), exchange.SENT))
     judged = kept(texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_judge(words, percent), _JUDGED))
-    linked = kept(_linked_sets(judged, percent))
+    linked = kept(_linked_sets(judged, percent, n_blocks))
     connected = components(linked.where("a <> b").select("a", "b")).withColumnRenamed("node", "set_id")
     counts = linked.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("n_links"))
     per_set = kept(counts.join(connected, "set_id", "left"))

@@ -38,6 +38,7 @@ EXTRACT_TABLE = "indicator_extract"
 ECONOMY_TABLE = "economy_meta"
 PANEL_TABLES = (EXTRACT_TABLE, ECONOMY_TABLE, "region_label", "income_label")
 ID_COLUMNS = ("economy", "series")
+ROWS_A_TASK = 5_000
 
 
 def load_extract(spark: SparkSession, folder: str, series: Sequence[str] | None = None) -> DataFrame:
@@ -170,10 +171,12 @@ def series_panel(spark: SparkSession, folder: str) -> DataFrame:
     One column per series id (sorted), holding the mean of that economy's
     valued cells for the year; economies and years with no value in any
     series are absent.  The series are discovered from the data by Spark's
-    pivot (one small distinct job, capped at ``spark.sql.pivotMaxValues``),
-    and rows are aggregated partially before the shuffle.
+    pivot (one small distinct job, capped at ``spark.sql.pivotMaxValues``).
+    The wide rows are dealt by economy before they are unpivoted, into tasks of
+    about ``ROWS_A_TASK`` rows, so that a task's memory does not grow with the extract.
     """
-    long = long_values(load_extract(spark, folder))
+    extract = load_extract(spark, folder)
+    long = long_values(extract.repartition(extract.count() // ROWS_A_TASK + 1, "economy"))
     wide = long.groupBy("economy", F.col("year").alias("Year")).pivot("series").agg(F.avg("value"))
     return wide
 

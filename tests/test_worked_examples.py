@@ -5,6 +5,7 @@ import math
 import random
 
 from helpers import assert_same_rows, rows, write_tables
+from panelkit.operators import blocks
 from panelkit.operators.blocks import nearest_points
 from panelkit.operators.enrich import latest_delivery
 from panelkit.plans import catalog, panel, quality, releases
@@ -47,6 +48,25 @@ def test_profiles_need_every_span(spark):
     assert_same_rows(rows(profiles(panel, 2020)), [("A", 2002.0, 2006.0, 2011.0, 2018.0)])
 
 
+def test_nearest_points_compare_few_blocks(spark, monkeypatch):
+    """However many blocks there are, a point meets its own and the few around it; half of the points share a coordinate."""
+    met = []
+    nearest = blocks._nearest
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(k):
+        run = nearest(k)
+        return lambda asking, others: compared.add(asking.num_rows * others.num_rows) or run(asking, others)
+
+    monkeypatch.setattr(blocks, "_nearest", counting)
+    for n in (1000, 4000):
+        table = spark.range(n).selectExpr("CAST(id AS STRING) AS name", "CAST(if(id % 2 = 0, 0, id) AS DOUBLE) AS x", "CAST(id AS DOUBLE) AS y")
+        before = compared.value
+        assert blocks.nearest_points(table, "name", ["x", "y"], 3, block_points=50).count() == 3 * n
+        met.append(compared.value - before)
+    assert met[1] < 6 * met[0] and met[1] < 4000 * 4000 / 5
+
+
 def test_nearest_points_match_brute_force(spark):
     draw = random.Random(4)
     points = [(f"p{k:03}", float(draw.randint(0, 6)), float(draw.randint(0, 6))) for k in range(150)]  # many ties and equal places

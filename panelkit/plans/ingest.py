@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.names import quote
+from panelkit.functions.names import col, quote
 from panelkit.operators.enrich import latest_delivery
 from panelkit.plans.cases import CASE_TABLE, tidy
 from panelkit.plans.indicators import EXTRACT_TABLE, PANEL_TABLES, build_panel, load_extract, long_values
@@ -31,11 +31,22 @@ from panelkit.sources import schemas
 from panelkit.sources.tables import read_table
 from panelkit.sources.versions import served
 
+ROWS_A_TASK = 50_000
+
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     df.sortWithinPartitions(column).write.partitionBy(column).parquet(path)
 
 
+def by_year(wide: DataFrame, rows: int = ROWS_A_TASK) -> DataFrame:
+    """Deal wide case rows by year into tasks of about ``rows`` rows, so that each can sort its tidy rows in memory.
+
+    A year has few files, and a heavy year is split.
+    """
+    valid = wide.where("country IS NOT NULL AND year IS NOT NULL")
+    return valid.repartitionByRange(valid.count() // rows + 1, "year", F.xxhash64(*map(col, wide.columns)))
+
+
 def quarantine_cases(wide: DataFrame) -> DataFrame:
     """Rows without country or year with the reason and their non-null count cells."""
     measures = wide.columns[4:]
@@ -54,8 +65,7 @@ def _landed_cases(spark: SparkSession, folder: str, output: str | None) -> str:
 
     def write(path: str) -> None:
         quarantine_cases(wide).write.parquet(f"{path}/quarantine")
-        by_year = wide.hint("rebalance", "year")  # few files per year; heavy years are split
-        write_partitioned(tidy(by_year), f"{path}/tidy", "year")
+        write_partitioned(tidy(by_year(wide)), f"{path}/tidy", "year")
 
     return served(spark, "ingest_case_wide", folder, [CASE_TABLE], write, output)
 

@@ -82,3 +82,12 @@ def test_csv_read_line_by_line_equals_the_whole_read(spark, data_root, scratch):
     whole = scan_csv(spark, f"{scratch}/cases", schemas.CASE_WIDE)
     assert_same_rows(rows(scan_csv(spark, f"{scratch}/cases", schemas.CASE_WIDE, line_breaks=False)), rows(whole))
     assert has_line_breaks(spark.createDataFrame([("a", None), (None, "b\rc")], "x string, y string"))
+
+
+def test_cases_are_dealt_by_year_into_tasks_of_bounded_size(spark):
+    """Half of the rows are of one year, which is split; the other years stay together."""
+    wide = spark.range(2000).selectExpr("concat('c', id) AS country", "'' AS iso2", "'' AS iso3", "IF(id % 2 = 0, 2000, 1990 + id % 9) AS year", "id AS new_sp_m014")
+    dealt = ingest.by_year(wide.union(wide.limit(1).selectExpr("NULL", "iso2", "iso3", "year", "new_sp_m014")), rows=200)
+    parts = dealt.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("year").alias("years")).collect()
+    assert sum(p["n"] for p in parts) == 2000
+    assert max(p["n"] for p in parts) < 500 and max(p["years"] for p in parts) <= 5

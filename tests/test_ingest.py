@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpers import assert_same_rows, rows
-from panelkit.plans import ingest
+from panelkit.plans import indicators, ingest
 from panelkit.plans.cases import tidy_cases
 from panelkit.sources import schemas
 from panelkit.sources.csv import has_line_breaks, scan_csv, scan_csv_inferred, scan_csv_lines, write_csv
@@ -91,3 +91,12 @@ def test_cases_are_dealt_by_year_into_tasks_of_bounded_size(spark):
     parts = dealt.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("year").alias("years")).collect()
     assert sum(p["n"] for p in parts) == 2000
     assert max(p["n"] for p in parts) < 500 and max(p["years"] for p in parts) <= 5
+
+
+def test_series_panel_tasks_grow_in_number_not_in_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(indicators, "ROWS_A_TASK", 10)
+    table = spark.range(400).selectExpr("concat('e', id % 200) AS economy", "IF(id < 200, 'a', 'b') AS series", "CAST(id AS DOUBLE) AS YR2000", "CAST('NaN' AS DOUBLE) AS YR2001")
+    table.write.parquet(f"{scratch}/indicator_extract.parquet")
+    panel = indicators.series_panel(spark, scratch)
+    assert panel.rdd.getNumPartitions() > 40
+    assert {tuple(r) for r in panel.collect()} == {(f"e{i}", 2000, float(i), 200.0 + i) for i in range(200)}

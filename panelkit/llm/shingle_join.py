@@ -7,12 +7,15 @@ components.
 1. *Order.*  How many documents hold a shingle is counted over the collection
    for one half of all shingles.  A document whose share of shingles found nowhere
    else is too large cannot link and drops out.
-2. *Candidates.*  Shingles are ordered from rare to frequent, the uncounted half
-   last.  Two sets that link share one of their first shingles (prefix filter).
-   Sets that share one are compared by short sketches, which rule out most pairs
-   that don't link and none that do.  Sets connected through the other pairs form
-   groups.  Without the sketches, chance meetings would chain unrelated sets into
-   groups that outgrow the collection.
+2. *Candidates.*  Sets are cut into slices of about ``SLICE`` shingles by hash.  Two
+   sets that link have a slice that is at least as similar as the whole.  Shingles
+   are ordered from rare to frequent, the uncounted half last; two such slices
+   share one of their first shingles (prefix filter).  Slices that share one are
+   compared by short sketches, which rule out most pairs that don't link and none
+   that do.  Sets connected through the other pairs form groups.  Without the
+   sketches, chance meetings would chain unrelated sets into groups that outgrow
+   the collection.  A sketch travels with every first shingle; as it covers only a
+   slice, the bytes sent grow with a text's length and not with its square.
 3. *Overlaps.*  The order of hashes is cut into fragments.  For each fragment the
    partial overlaps of a group's sets are counted on their own, and summing them
    per pair gives the exact similarity.  A large group is cut into chunks whose
@@ -40,11 +43,12 @@ from panelkit.llm.wordhash import SPACES, TextBlock, blocks, mix, ngram_hash
 QUERY_WORDS, QUERY_PERCENT = 4, 85
 WORDS, PERCENT = 5, 80
 FRAGMENTS = 4
+SLICE = 128
 CHUNK = 512
 BLOCK_BYTES = 8 << 20
 _UNITS_A_TASK = 2000
 _LONG_LIST = 32
-_POSTINGS = "shingle long, set_id long, n long, bits int, sketch binary"
+_POSTINGS = "shingle long, set_id long, n int, slices int, sketch binary"
 _JUDGED = "doc_id long, n_shingles long, set_id long, prefix array<long>, shingles binary"
 
 
@@ -72,6 +76,26 @@ class _Sets:
         self.counted = np.flatnonzero(self.shingles & np.uint64(1))
 
 
+def _slice_counts(n: int, percent: int) -> tuple[int, ...]:
+    """Into how many slices a set of ``n`` shingles is cut; also the next number if it may link with sets cut finer."""
+    slices = 1 << ((n - 1) // SLICE).bit_length()
+    return (slices, 2 * slices) if 100 * n > percent * SLICE * slices else (slices,)
+
+
+def _slice_of(shingles: np.ndarray, slices: int) -> np.ndarray:
+    return (shingles >> np.uint64(32)).astype(np.int64) & (slices - 1)
+
+
+def _first_shingles(shingles: np.ndarray, frequency: np.ndarray, slices: int, percent: int) -> np.ndarray:
+    """Places of each slice's first shingles, rare ones first, without those found nowhere else; slices that link share one."""
+    part = _slice_of(shingles, slices)
+    order = np.lexsort((shingles, frequency, part))
+    size = np.bincount(part, minlength=slices)
+    rank = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
+    spare = size - -(-percent * size // 100)
+    return order[(rank <= np.repeat(spare, size)) & (frequency[order] > 1)]
+
+
 def _block_counts(n: int, buckets: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         sets = _Sets(table.column("text").combine_chunks(), n)
@@ -101,8 +125,8 @@ def _judge(n: int, percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 shingles.append(None)
                 continue
             own, frequency = sets.shingles[a:b], known[a:b]
-            first = np.lexsort((own, frequency))[: spare[i] + 1]
-            prefixes.append(own[first[frequency[first] > 1]].view(np.int64))
+            first = [_first_shingles(own, frequency, slices, percent) for slices in _slice_counts(len(own), percent)]
+            prefixes.append(own[np.unique(np.concatenate(first))].view(np.int64))
             shingles.append(own.tobytes())
         return pa.table(
             {
@@ -114,41 +138,43 @@ def _judge(n: int, percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return run
 
 
-def _sketch(shingles: np.ndarray, bits: int) -> bytes:
-    """Per bit whether an odd number of shingles falls on it; two sketches differ in no more bits than their sets in shingles."""
-    return np.packbits(np.bincount((shingles >> np.uint64(8)).astype(np.int64) & (bits - 1), minlength=bits) & 1).tobytes()
+def _sketches(shingles: np.ndarray, slices: int) -> np.ndarray:
+    """Per slice and bit whether an odd number of shingles falls on it; two sketches differ in no more bits than their slices in shingles."""
+    bit = _slice_of(shingles, slices) * SLICE + ((shingles >> np.uint64(8)).astype(np.int64) & (SLICE - 1))
+    return np.packbits(np.bincount(bit, minlength=slices * SLICE) & 1).reshape(slices, -1)
 
 
 def _postings(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row per set and shingle of its prefix, with a sketch of about a bit per shingle of the set.
+    """A row per set and shingle of its prefix, with the size and the sketch of the shingle's slice.
 
-    Only sketches of one length compare.  A set that may link with larger sets of the
-    next length has rows for that length, too.
+    Only sets cut into the same number of slices compare.  A set that may link with
+    larger sets of the next number has rows for that number, too.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("set_id").to_numpy()
-            shingle, set_id, size, width, sketches = [], [], [], [], []
+            shingle, set_id, size, cut, sketches = [], [], [], [], []
             for i in np.unique(ids, return_index=True)[1]:
                 prefix = batch.column("prefix")[int(i)].values.to_numpy()
                 own = np.frombuffer(batch.column("shingles")[int(i)].as_buffer(), np.uint64)
-                bits = max(64, 1 << (len(own) - 1).bit_length())
-                for length in (bits, 2 * bits) if 100 * len(own) > percent * bits else (bits,):
+                for slices in _slice_counts(len(own), percent):
+                    part = _slice_of(prefix.view(np.uint64), slices)
                     shingle.append(prefix)
                     set_id.append(np.full(len(prefix), ids[i]))
-                    size.append(np.full(len(prefix), len(own)))
-                    width.append(np.full(len(prefix), length, np.int32))
-                    sketches += [_sketch(own, length)] * len(prefix)
+                    size.append(np.bincount(_slice_of(own, slices), minlength=slices)[part].astype(np.int32))
+                    cut.append(np.full(len(prefix), slices, np.int32))
+                    sketches.append(_sketches(own, slices)[part])
             if shingle:
-                columns = [pa.array(np.concatenate(c)) for c in (shingle, set_id, size, width)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(sketches, pa.binary())], names=["shingle", "set_id", "n", "bits", "sketch"])
+                columns = [pa.array(np.concatenate(c)) for c in (shingle, set_id, size, cut)]
+                sketch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SLICE // 8), len(columns[0]), [None, pa.py_buffer(np.concatenate(sketches))])
+                yield pa.RecordBatch.from_arrays([*columns, sketch.cast(pa.binary())], names=["shingle", "set_id", "n", "slices", "sketch"])
 
     return run
 
 
 def _alike(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Pairs (a, b) that connect all sets which share a shingle and may link by their sizes and sketches."""
+    """Pairs (a, b) that connect all sets which share a shingle and may link by that slice's sizes and sketches."""
 
     def may_link(n: np.ndarray, sketch: np.ndarray, i: np.ndarray | int, j: np.ndarray) -> np.ndarray:
         apart = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64)
@@ -156,8 +182,8 @@ def _alike(percent: int) -> Callable[[pa.Table], pa.Table]:
 
     def run(table: pa.Table) -> pa.Table:
         found = [np.empty((0, 2), np.int64)]
-        for bits in pc.unique(table.column("bits")).to_pylist():
-            rows = table.filter(pc.equal(table.column("bits"), bits))
+        for slices in pc.unique(table.column("slices")).to_pylist():
+            rows = table.filter(pc.equal(table.column("slices"), slices))
             shingle, ids, n = (rows.column(c).to_numpy() for c in ("shingle", "set_id", "n"))
             order = np.lexsort((ids, shingle))
             fresh = np.ones(len(order), bool)
@@ -236,7 +262,7 @@ def _partial_overlaps(table: pa.Table) -> pa.Table:
         column = np.cumsum(times > 1) - 1
         held = np.zeros((len(pieces), int((times > 1).sum())), np.float32)
         held[row[shared], column[at[shared]]] = 1
-        rows.append((unit, (held @ held.T).astype(np.uint32).tobytes()))
+        rows.append((unit, exchange.packed((held @ held.T).astype(np.uint32).ravel())))
     unit, overlap = zip(*rows, strict=True)
     fragment, task = table.column("fragment")[0].as_py(), table.column("task")[0].as_py()
     return pa.table(
@@ -257,7 +283,7 @@ def _link(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         for unit, sets in _units(members):
             n = sets.column("n_shingles").to_numpy()
             first, last = np.searchsorted(units, [unit, unit + 1])
-            overlap = sum(np.frombuffer(packed[int(i)].as_buffer(), np.uint32).astype(np.int64) for i in range(first, last)).reshape(len(n), len(n))
+            overlap = sum(exchange.unpacked(packed[int(i)], np.uint32).astype(np.int64) for i in range(first, last)).reshape(len(n), len(n))
             linked = 100 * overlap >= percent * (n[:, None] + n[None, :] - overlap)
             np.fill_diagonal(linked, False)
             chunk, counts_own = sets.column("chunk").to_numpy(), sets.column("counts_own").to_numpy()
@@ -299,14 +325,13 @@ def _linked_sets(judged: DataFrame, percent: int, tasks: int) -> DataFrame:
     chosen = judged.where("shingles IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     chosen = kept(chosen.join(units.select("set_id").distinct(), "set_id", "left_semi"))
     sets = judged.where("shingles IS NOT NULL").join(small_side(chosen), ["set_id", "doc_id"]).select("set_id", "n_shingles", "shingles")
-    members = kept(sets.dropDuplicates(["set_id"]).join(units, "set_id"))
-    pieces = members.select("task", "unit", "set_id", "shingles").mapInArrow(
+    sets = sets.dropDuplicates(["set_id"])
+    members = sets.drop("shingles").join(units, "set_id")
+    pieces = sets.join(units, "set_id").select("task", "unit", "set_id", "shingles").mapInArrow(
         _cut(FRAGMENTS), "task long, unit long, set_id long, fragment int, piece binary"
     )
     partial = pieces.groupBy("task", "fragment").applyInArrow(_partial_overlaps, "task long, unit long, fragment int, overlap binary")
-    return (
-        members.drop("shingles").groupBy("task").cogroup(partial.groupBy("task")).applyInArrow(_link(percent), "a long, b long, links long")
-    )
+    return members.groupBy("task").cogroup(partial.groupBy("task")).applyInArrow(_link(percent), "a long, b long, links long")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, block_bytes: int = BLOCK_BYTES) -> DataFrame:
